@@ -34,14 +34,19 @@ def distinct_users(exact_streaming: bool = False, approx_rsd: float | None = Non
     return F.count_distinct("usid")
 
 
+def population_std(c: str) -> Column:
+    """Population standard deviation; a single value gives 0 even when it is infinite."""
+    return F.when(F.count(c) == 1, F.lit(0.0)).otherwise(F.stddev_pop(c))
+
+
 def signal_measures(users: Column) -> list[Column]:
     mag, sma = magnitude(), signal_magnitude_area()
     return [
         F.avg(mag).alias("avg_magnitude"),
         F.avg(sma).alias("sma"),
-        F.stddev_pop("x").alias("std_x"),
-        F.stddev_pop("y").alias("std_y"),
-        F.stddev_pop("z").alias("std_z"),
+        population_std("x").alias("std_x"),
+        population_std("y").alias("std_y"),
+        population_std("z").alias("std_z"),
         (F.max("x") - F.min("x")).alias("range_x"),
         (F.max("y") - F.min("y")).alias("range_y"),
         (F.max("z") - F.min("z")).alias("range_z"),

@@ -1,0 +1,7 @@
+"""DuckDB statements that state what the jobs return (see ``sensorlake.plans``)."""
+
+from .plans import reference_sql
+
+
+def statements() -> dict[str, str]:
+    return reference_sql()
