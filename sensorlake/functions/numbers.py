@@ -46,24 +46,34 @@ def strict_double(s: Column) -> Column:
     return F.when(s.rlike(FLOAT_TEXT), special_or_double(s))
 
 
-def weather_number(cell: Column) -> Column:
-    """Weather cell (already cleaned of sentinels) to DOUBLE.
+def dotted_number(s: Column) -> Column:
+    """Weather cell whose commas are already dots, to DOUBLE.
 
-    Commas become dots. With a dot the whole cell must be a decimal; without one it must be an
-    integer. Failing that the numeric prefix is taken, and with no prefix the value is NULL.
+    With a dot the whole cell must be a decimal; without one it must be an integer. Failing
+    that the numeric prefix is taken, and with no prefix the value is NULL.
     """
-    s = F.replace(cell, F.lit(","), F.lit("."))
+    has_dot = s.contains(".")
+    whole = (F.when(has_dot & s.rlike(DOTTED_FLOAT_TEXT), try_cast(s, "double"))
+             .when(~has_dot & s.rlike(INT_TEXT), try_cast(s, "double")))
     prefix = F.regexp_extract(s, NUMERIC_PREFIX, 0)
-    whole = (F.when(s.contains(".") & s.rlike(DOTTED_FLOAT_TEXT), try_cast(s, "double"))
-             .when(~s.contains(".") & s.rlike(INT_TEXT), try_cast(s, "double")))
     return F.coalesce(whole, F.when(prefix != "", try_cast(prefix, "double")))
 
 
+def dotted_int(s: Column) -> Column:
+    """As ``dotted_number`` for an INT column: a fraction truncates toward zero, and a value
+    outside INT range is NULL."""
+    exact = F.when(~s.contains(".") & s.rlike(INT_TEXT), try_cast(s, "int"))
+    return F.coalesce(exact, try_cast(dotted_number(s), "int"))
+
+
+def weather_number(cell: Column) -> Column:
+    """Weather cell (already cleaned of sentinels) to DOUBLE; commas read as dots."""
+    return dotted_number(F.replace(cell, F.lit(","), F.lit(".")))
+
+
 def weather_int(cell: Column) -> Column:
     """Weather cell to INT, truncating a fraction toward zero; NULL outside INT range."""
-    s = F.replace(cell, F.lit(","), F.lit("."))
-    exact = F.when(~s.contains(".") & s.rlike(INT_TEXT), try_cast(s, "int"))
-    return F.coalesce(exact, try_cast(weather_number(cell), "int"))
+    return dotted_int(F.replace(cell, F.lit(","), F.lit(".")))
 
 
 def unquote_special(s: Column) -> Column:

@@ -6,7 +6,9 @@ from pyspark.sql import Column, functions as F
 
 # White space as Python's str.strip() sees it: the Unicode White_Space characters plus the
 # four information separators U+001C to U+001F.
-_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# The trailing part only starts where a run of white space starts, so a long run inside a
+# line is scanned once instead of once per position.
+_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]++|(?<![\s\x1c-\x1f])[\s\x1c-\x1f]++$"
 
 # Cell values that mean "no value" in the station files, compared in lower case.
 NULL_SENTINELS = ("", "null", "none", "nan", "-", "varias")

@@ -42,28 +42,28 @@ def classify(lines: DataFrame) -> DataFrame:
     """Add ``line_kind`` (blank, rejected or record) and the typed fields of accepted lines.
 
     The frame keeps all its columns; usid, action, ts, x, y, z are NULL unless the line is
-    a record.
+    a record. Each step is its own projection so that every regex runs once per line.
     """
-    stripped = text.strip(F.col("value"))
-    body = F.regexp_replace(stripped, ";$", "")
-    parts = F.split(body, ",", -1)
-    field = [text.strip(F.get(parts, i)) for i in range(6)]
-    usid = numbers.strict_int(field[0])
-    ts = numbers.strict_bigint(field[2])
-    xyz = [numbers.strict_double(field[i]) for i in (3, 4, 5)]
-    blank = F.length(stripped) <= 1
-    valid = ((F.size(parts) == 6) & usid.isNotNull() & ts.isNotNull()
-             & xyz[0].isNotNull() & xyz[1].isNotNull() & xyz[2].isNotNull())
-    kind = F.when(blank, F.lit(BLANK)).when(valid, F.lit(RECORD)).otherwise(F.lit(REJECTED))
-    return (lines.withColumn("line_kind", kind)
-            .withColumn("_ok", F.col("line_kind") == RECORD)
-            .withColumn("usid", F.when(F.col("_ok"), usid))
-            .withColumn("action", F.when(F.col("_ok"), field[1]))
-            .withColumn("ts", F.when(F.col("_ok"), ts))
-            .withColumn("x", F.when(F.col("_ok"), xyz[0]))
-            .withColumn("y", F.when(F.col("_ok"), xyz[1]))
-            .withColumn("z", F.when(F.col("_ok"), xyz[2]))
-            .drop("_ok"))
+    cols = lines.columns
+    df = lines.withColumn("_s", text.strip(F.col("value")))
+    df = df.withColumn("_parts", F.split(F.regexp_replace("_s", ";$", ""), ",", -1))
+    df = df.select(*cols, "_s", (F.size("_parts") == 6).alias("_six"),
+                   *[text.strip(F.get(F.col("_parts"), i)).alias(f"_f{i}") for i in range(6)])
+    f = [F.col(f"_f{i}") for i in range(6)]
+    df = df.select(*cols, "_s", "_six",
+                   numbers.strict_int(f[0]).alias("_usid"), f[1].alias("_action"),
+                   numbers.strict_bigint(f[2]).alias("_ts"),
+                   *[numbers.strict_double(f[i]).alias(f"_{a}") for i, a in zip((3, 4, 5), "xyz")])
+    valid = (F.col("_six") & F.col("_usid").isNotNull() & F.col("_ts").isNotNull()
+             & F.col("_x").isNotNull() & F.col("_y").isNotNull() & F.col("_z").isNotNull())
+    kind = F.when(F.length("_s") <= 1, F.lit(BLANK)).when(valid, F.lit(RECORD)).otherwise(F.lit(REJECTED))
+    df = df.withColumn("line_kind", kind)
+    ok = F.col("line_kind") == RECORD
+    out = [F.col(c) for c in cols] + [F.col("line_kind")] + \
+        [F.when(ok, F.col(f"_{c}")).alias(c) for c in ("usid", "action", "ts", "x", "y", "z")]
+    # Emitted through a one-row generator: a later filter on line_kind then stays above the
+    # parsing instead of being rewritten into one condition that repeats every step.
+    return df.select(F.inline(F.array(F.struct(*out))))
 
 
 def motion_records(lines: DataFrame) -> DataFrame:

@@ -55,17 +55,20 @@ def weather_records(lines: DataFrame) -> DataFrame:
         .select("path", *[_pos_col(n) for n in KEPT_COLUMNS])
     records = lines.where((F.col("line_no") > 1) & (F.col("value") != ""))
     joined = records.join(positions, "path", "inner").withColumn("_cells", csv.cells(F.col("value")))
+    picked = joined.select("path", "line_no", *[
+        text.clean_text(F.get(F.col("_cells"), F.col(_pos_col(n)) - 1)).alias(n) for n in KEPT_COLUMNS])
+    dotted = picked.select("path", "line_no", *[
+        (F.col(n) if n in schemas.WEATHER_TEXT else F.replace(F.col(n), F.lit(","), F.lit("."))).alias(n)
+        for n in KEPT_COLUMNS])
     out = [F.col("path"), F.col("line_no")]
     for name in KEPT_COLUMNS:
-        cell = text.clean_text(F.get(F.col("_cells"), F.col(_pos_col(name)) - 1))
         if name in schemas.WEATHER_TEXT:
-            value = cell
+            out.append(F.col(name))
         elif name in schemas.WEATHER_INT:
-            value = numbers.weather_int(cell)
+            out.append(numbers.dotted_int(F.col(name)).alias(name))
         else:
-            value = numbers.weather_number(cell)
-        out.append(value.alias(name))
-    return joined.select(*out)
+            out.append(numbers.dotted_number(F.col(name)).alias(name))
+    return dotted.select(*out)
 
 
 def clean_weather(lines: DataFrame) -> DataFrame:
