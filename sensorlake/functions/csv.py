@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-# One cell per match: the start of the line or a comma, then a quoted or an unquoted cell.
+# One cell per match: a cell starts at the start of the line or right after a comma, and the
+# match takes the comma that ends it, so an empty cell after a comma is still found.
 # Possessive quantifiers keep the Java regex engine from backtracking on long cells.
-_CELL = r'(?:^|,)("(?:[^"]++|"")*+(?:"[^,]*+)?|[^,]*+)'
+_CELL = r'(?:^|(?<=,))("(?:[^"]++|"")*+(?:"[^,]*+)?|[^,]*+)(?:,|$)'
 _QUOTED = r'^"((?:[^"]|"")*)"?(.*)$'
 
 
