@@ -4,7 +4,11 @@ from datetime import datetime
 
 from sensorlake.operators import windows
 
-T = lambda s: datetime.fromisoformat("2024-01-01T" + s)
+
+
+def T(s):
+    return datetime.fromisoformat("2024-01-01T" + s)
+
 
 MOTION = [
     (T("00:00:00.000"), "phone_accel", 1600, "A", 1.0, 2.0, 2.0),
