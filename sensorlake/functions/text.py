@@ -14,9 +14,17 @@ _EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]++|(?<![\s\x1c-\x1f])[\s\x1c-\x1f]++$"
 NULL_SENTINELS = ("", "null", "none", "nan", "-", "varias")
 
 
+_SPACE_CHAR = r"(?U)[\s\x1c-\x1f]"
+
+
 def strip(col: Column) -> Column:
-    """Remove white space at both ends (Spark's trim only removes spaces)."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    """Remove white space at both ends (Spark's trim only removes spaces).
+
+    Most values have none, so the end characters are looked at first and the full pattern
+    runs only when one of them is white space.
+    """
+    ends = F.concat(F.substring(col, 1, 1), F.substring(col, -1, 1))
+    return F.when(ends.rlike(_SPACE_CHAR), F.regexp_replace(col, _EDGE_SPACE, "")).otherwise(col)
 
 
 def clean_text(col: Column) -> Column:

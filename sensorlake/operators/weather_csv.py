@@ -54,9 +54,11 @@ def weather_records(lines: DataFrame) -> DataFrame:
     positions = header_positions(lines).where(F.col("kept_columns") > 0) \
         .select("path", *[_pos_col(n) for n in KEPT_COLUMNS])
     records = lines.where((F.col("line_no") > 1) & (F.col("value") != ""))
-    joined = records.join(positions, "path", "inner").withColumn("_cells", csv.cells(F.col("value")))
-    picked = joined.select("path", "line_no", *[
-        text.clean_text(F.get(F.col("_cells"), F.col(_pos_col(n)) - 1)).alias(n) for n in KEPT_COLUMNS])
+    # Only the kept cells are unquoted and cleaned, each once, in its own projection.
+    joined = records.join(positions, "path", "inner").withColumn("_cells", csv.raw_cells(F.col("value")))
+    raw = joined.select("path", "line_no", *[
+        F.get(F.col("_cells"), F.col(_pos_col(n)) - 1).alias(n) for n in KEPT_COLUMNS])
+    picked = raw.select("path", "line_no", *[text.clean_text(csv.unquote(F.col(n))).alias(n) for n in KEPT_COLUMNS])
     dotted = picked.select("path", "line_no", *[
         (F.col(n) if n in schemas.WEATHER_TEXT else F.replace(F.col(n), F.lit(","), F.lit("."))).alias(n)
         for n in KEPT_COLUMNS])
