@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
@@ -19,12 +21,23 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Batch read of ``<tables_dir>/<name>.parquet`` with its declared schema."""
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Batch read of ``<tables_dir>/<name>.parquet`` with its declared schema.
+
+    A Parquet file is split by row groups, so a small table written as one row group scans
+    in a single task. With ``spread``, a scan that yields fewer tasks than the cluster has
+    cores is spread over all cores with a round-robin exchange before the per-row parsing;
+    a large table already scans in many tasks and is left as it is.
+    """
     reader = spark.read
     if name in TABLE_SCHEMAS:
         reader = reader.schema(TABLE_SCHEMAS[name])
-    return reader.parquet(table_path(tables_dir, name))
+    df = reader.parquet(table_path(tables_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
@@ -39,7 +52,6 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    import os
     if os.path.isdir(path):
         return reader.parquet(path)
     # A single file cannot be a stream source by itself; watch its folder for that name.
