@@ -52,6 +52,12 @@ def append_once(df: DataFrame, target: str, batch_id: int, key: list[str]) -> bo
     new = df
     if existing is not None:
         seen = existing.where(F.col("batch_id") != batch_id).select(*key)
+        # Deliveries are offset ranges, so only index rows inside this batch's range of the
+        # last key column can collide; the literal bounds let the scan skip other files.
+        last = key[-1]
+        lo, hi = df.agg(F.min(last), F.max(last)).first()
+        if lo is not None:
+            seen = seen.where(F.col(last).between(lo, hi))
         new = df.join(seen, key, "left_anti")
     new.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
     fs.touch(spark, f"{target}/_commits/{batch_id}")

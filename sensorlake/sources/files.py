@@ -6,38 +6,33 @@ files: paths are relative to the dataset root and lines are numbered from 1 with
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
-def read_text_lines(spark: SparkSession, root: str, pattern: str = "**",
-                    numbered: bool = True) -> DataFrame:
-    """Every line of every file under ``root`` matching ``pattern``, as (path, line_no, value).
+def read_text_lines(spark: SparkSession, root: str, name_glob: str = "*", numbered: bool = True) -> DataFrame:
+    """Every line of every file under ``root`` whose name matches ``name_glob``, as
+    (path, line_no, value).
 
     With ``numbered`` each file is read whole and split into lines, which gives exact line
     numbers (needed for CSV headers) but keeps one file in one task. Without it the files are
     read splittably line by line and ``line_no`` is NULL, which suits the motion files, whose
     rules never look at line numbers. Undecodable bytes become U+FFFD; a trailing CR stays on
-    its line and is stripped later like other white space.
+    its line and is stripped later like other white space. Spark skips names starting with
+    '.' or '_'.
     """
     root = root.rstrip("/")
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", name_glob)
     if numbered:
-        df = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-              .option("pathGlobFilter", pattern.split("/")[-1] if pattern != "**" else "*")
-              .text(root)
-              .select(F.col("_metadata.file_path").alias("file"), "value"))
+        df = reader.text(root, wholetext=True).select(F.col("_metadata.file_path").alias("file"), "value")
         lines = F.split(F.col("value"), "\n", -1)
         # A final newline ends the last line rather than starting an empty one.
         lines = F.when(F.col("value").endswith("\n"), F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
         df = df.select("file", F.posexplode(lines).alias("pos", "value")) \
             .withColumn("line_no", (F.col("pos") + 1).cast("int")).drop("pos")
     else:
-        df = (spark.read.option("recursiveFileLookup", "true").text(root)
-              .select(F.col("_metadata.file_path").alias("file"), "value")
-              .withColumn("line_no", F.lit(None).cast("int")))
-    rel = F.regexp_replace(F.regexp_replace(F.col("file"), r"^file:", ""), r"^.*?" + _escape(root) + "/", "")
-    return df.select(rel.alias("path"), "line_no", "value")
-
-
-def _escape(path: str) -> str:
-    import re
-    return re.escape(path.removeprefix("file:"))
+        df = reader.text(root).select(F.col("_metadata.file_path").alias("file"), "value") \
+            .withColumn("line_no", F.lit(None).cast("int"))
+    prefix = "^(file:)?" + re.escape(root.removeprefix("file:")) + "/"
+    return df.select(F.regexp_replace("file", prefix, "").alias("path"), "line_no", "value")
