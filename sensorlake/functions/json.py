@@ -9,7 +9,7 @@ and a second value shows up as a second element.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 # Reader options: standard JSON except the non-numeric number tokens.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true",
@@ -23,12 +23,40 @@ def payload_text(payload: Column) -> Column:
     return payload.cast("string")
 
 
-def _single_object(payload: Column, element_type: T.DataType) -> Column:
+def parse_wrapped(payload: Column, element_type: T.DataType) -> Column:
+    """The payload read as ``[text]``: an array of ``element_type``, NULL when unparseable."""
     wrapped = F.concat(F.lit("["), payload_text(payload), F.lit("]"))
-    arr = F.from_json(wrapped, T.ArrayType(element_type), JSON_OPTIONS)
-    first = F.get(arr, 0)
-    ok = F.is_valid_utf8(payload) & (F.size(arr) == 1) & first.isNotNull()
-    return F.when(ok, first)
+    return F.from_json(wrapped, T.ArrayType(element_type), JSON_OPTIONS)
+
+
+def single_object(arr: Column, payload: Column) -> Column:
+    """``arr`` (from ``parse_wrapped``) when the payload is valid UTF-8 holding exactly one
+    object, else NULL. Exploding it yields the object once, or drops a malformed message."""
+    ok = F.is_valid_utf8(payload) & (F.size(arr) == 1) & F.get(arr, 0).isNotNull()
+    return F.when(ok, arr)
+
+
+def explode_objects(df: DataFrame, payload: str, element_type: T.DataType, alias: str) -> DataFrame:
+    """Keep the rows of ``df`` whose payload is one JSON object, adding it as ``alias``.
+
+    The payload is parsed once, in its own projection; the object is then emitted by a
+    generator, so no filter repeats the parse.
+    """
+    cols = df.columns
+    parsed = df.withColumn("_arr", parse_wrapped(F.col(payload), element_type))
+    return parsed.select(*cols, F.explode(single_object(F.col("_arr"), F.col(payload))).alias(alias))
+
+
+def malformed_rows(df: DataFrame, payload: str) -> DataFrame:
+    """Keep the rows of ``df`` whose payload is not one JSON object (parsed once, as above)."""
+    cols = df.columns
+    parsed = df.withColumn("_arr", parse_wrapped(F.col(payload), T.StructType([])))
+    bad = single_object(F.col("_arr"), F.col(payload)).isNull()
+    return parsed.select(*cols, F.explode(F.when(bad, F.array(F.lit(True)))).alias("_bad")).drop("_bad")
+
+
+def _single_object(payload: Column, element_type: T.DataType) -> Column:
+    return F.get(single_object(parse_wrapped(payload, element_type), payload), 0)
 
 
 def string_fields(names: list[str]) -> T.StructType:
@@ -43,7 +71,7 @@ def decode_object(payload: Column, names: list[str]) -> Column:
 
 def object_map(payload: Column) -> Column:
     """MAP<STRING, STRING> of all top-level fields, or NULL for a malformed payload."""
-    return _single_object(payload, T.MapType(T.StringType(), T.StringType()))
+    return _single_object(payload, MAP)
 
 
 def is_well_formed(payload: Column) -> Column:
@@ -51,11 +79,19 @@ def is_well_formed(payload: Column) -> Column:
     return F.coalesce(decode_object(payload, []).isNotNull(), F.lit(False))
 
 
+MAP = T.MapType(T.StringType(), T.StringType())
+
+
 def object_keys(payload: Column) -> Column:
     """Sorted distinct top-level key names of a well-formed payload (code point order)."""
     return F.array_sort(F.array_distinct(F.map_keys(object_map(payload))))
 
 
+def sorted_keys(obj: Column) -> Column:
+    """Sorted distinct key names of a decoded object map (code point order)."""
+    return F.array_sort(F.array_distinct(F.map_keys(obj)))
+
+
 def to_message(cols: list[str]) -> Column:
     """One JSON object per row with every named column as a key, NULLs written as null."""
     return F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})

@@ -14,8 +14,8 @@ def of_topic(messages: DataFrame, topic: str) -> DataFrame:
 
 
 def with_fields(messages: DataFrame, names: list[str]) -> DataFrame:
-    """Add ``_obj``, the named top-level fields as JSON text, NULL for a malformed payload."""
-    return messages.withColumn("_obj", json.decode_object(F.col("payload"), names))
+    """Well-formed messages only, with ``_obj``: the named top-level fields as JSON text."""
+    return json.explode_objects(messages, "payload", json.string_fields(names), "_obj")
 
 
 def decode_motion(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -25,7 +25,7 @@ def decode_motion(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     integer fields truncate toward zero; NaN and Infinity tokens are doubles; values that do
     not convert are NULL; other keys are ignored. ``keep`` names input columns to carry along.
     """
-    df = with_fields(messages, schemas.MOTION_COLUMNS).where(F.col("_obj").isNotNull())
+    df = with_fields(messages, schemas.MOTION_COLUMNS)
     o = F.col("_obj")
     return df.select(
         *keep,
@@ -42,7 +42,7 @@ def decode_motion(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def decode_weather(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Well-formed weather messages as the eleven typed weather columns (same rules as motion;
     an empty object gives an all-NULL row)."""
-    df = with_fields(messages, schemas.WEATHER_COLUMNS).where(F.col("_obj").isNotNull())
+    df = with_fields(messages, schemas.WEATHER_COLUMNS)
     o = F.col("_obj")
     cols = []
     for name in schemas.WEATHER_COLUMNS:
@@ -57,7 +57,7 @@ def decode_weather(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
 
 def malformed(messages: DataFrame) -> DataFrame:
     """Messages whose payload is not one JSON object."""
-    return messages.where(~json.is_well_formed(F.col("payload")))
+    return json.malformed_rows(messages, "payload")
 
 
 def motion_messages(messages: DataFrame) -> DataFrame:

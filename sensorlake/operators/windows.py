@@ -12,6 +12,20 @@ from pyspark.sql import Column, DataFrame, functions as F
 from ..functions.timefmt import WINDOW, iso_utc, minute_window
 
 
+def with_arrival_time(df: DataFrame, time_col: str | None = None) -> DataFrame:
+    """Give every row an ``arrival_time``: the supplied column, or the processing time of its
+    micro-batch when the source carries no time of its own."""
+    t = F.col(time_col) if time_col else F.current_timestamp()
+    return df.withColumn("arrival_time", t.cast("timestamp"))
+
+
+def closed(rows: DataFrame, as_of, size_minutes: int = 1, start_col: str = "window_start") -> DataFrame:
+    """Rows of windows already closed at ``as_of`` (window end at or before it): final rows
+    that later input cannot change. Used on keyed targets written in update mode."""
+    end = F.col(start_col) + F.expr(f"INTERVAL {size_minutes} MINUTES")
+    return rows.where(end <= F.lit(as_of))
+
+
 def magnitude() -> Column:
     return F.sqrt(F.col("x") * F.col("x") + F.col("y") * F.col("y") + F.col("z") * F.col("z"))
 

@@ -79,8 +79,7 @@ def closed_windows(spark: SparkSession, tables_dir: str, as_of: str = "2026-03-0
     cut = parse_instant(as_of)
     floor = cut.replace(second=0, microsecond=0)
     motion = msg.motion_messages(_topic(spark, tables_dir).where(F.col("arrival_time") < F.lit(floor)))
-    stats = windows.signal_stats(motion)
-    return stats.where(F.col("window_start") + F.expr("INTERVAL 1 MINUTE") <= F.lit(cut))
+    return windows.closed(windows.signal_stats(motion), cut)
 
 
 # ---- restart from committed offsets -------------------------------------------------------
