@@ -43,11 +43,14 @@ def ingest_motion(spark: SparkSession, tables_dir: str) -> DataFrame:
 def capped_ingest_motion(spark: SparkSession, tables_dir: str, max_rows: int = 10000) -> DataFrame:
     """Motion ingestion that publishes at most ``max_rows`` validated records.
 
-    The cap is a limit on the validated records: each scan task stops once it has produced
-    ``max_rows`` of them, and at most ``max_rows`` are published in total.
+    The cap is a limit on the validated records: each scan task stops reading once it has
+    produced ``max_rows`` of them, and at most ``max_rows`` are published in total. The lines
+    are read without spreading them over more tasks first, since that exchange would consume
+    the whole table before the limit could stop the scan.
     """
     target = run_folder(spark, "capped_ingest_motion")
-    publish_motion(ml.motion_records(_motion_lines(spark, tables_dir)).limit(max_rows), target)
+    lines = read_table(spark, tables_dir, "motion_lines", spread=False)
+    publish_motion(ml.motion_records(lines).limit(max_rows), target)
     return msg.decode_motion(topics.read_topic_folder(spark, target, schemas.MOTION_TOPIC))
 
 

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
+from ..sinks.fs import is_dir
 
 TABLE_SCHEMAS = {
     "motion_lines": schemas.LINES,
@@ -52,7 +51,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path):
+    if is_dir(spark, path):
         return reader.parquet(path)
     # A single file cannot be a stream source by itself; watch its folder for that name.
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
