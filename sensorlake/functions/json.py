@@ -55,36 +55,22 @@ def malformed_rows(df: DataFrame, payload: str) -> DataFrame:
     return parsed.select(*cols, F.explode(F.when(bad, F.array(F.lit(True)))).alias("_bad")).drop("_bad")
 
 
-def _single_object(payload: Column, element_type: T.DataType) -> Column:
-    return F.get(single_object(parse_wrapped(payload, element_type), payload), 0)
-
-
 def string_fields(names: list[str]) -> T.StructType:
     """Struct of STRING fields: each value is read as its JSON text, so numbers stay exact."""
     return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
 
 
-def decode_object(payload: Column, names: list[str]) -> Column:
-    """STRUCT of the named top-level fields as text, or NULL for a malformed payload."""
-    return _single_object(payload, string_fields(names))
-
-
-def object_map(payload: Column) -> Column:
-    """MAP<STRING, STRING> of all top-level fields, or NULL for a malformed payload."""
-    return _single_object(payload, MAP)
-
-
-def is_well_formed(payload: Column) -> Column:
-    """TRUE when the payload is one JSON object; FALSE otherwise (never NULL)."""
-    return F.coalesce(decode_object(payload, []).isNotNull(), F.lit(False))
-
-
+# All top-level fields of an object, values as JSON text.
 MAP = T.MapType(T.StringType(), T.StringType())
 
 
-def object_keys(payload: Column) -> Column:
-    """Sorted distinct top-level key names of a well-formed payload (code point order)."""
-    return F.array_sort(F.array_distinct(F.map_keys(object_map(payload))))
+def first_object(payload: Column, element_type: T.DataType) -> Column:
+    """The payload's object read as ``element_type``, or NULL for a malformed payload.
+
+    A column expression for ad-hoc use; the jobs use ``explode_objects`` and
+    ``malformed_rows``, which parse each payload only once.
+    """
+    return F.get(single_object(parse_wrapped(payload, element_type), payload), 0)
 
 
 def sorted_keys(obj: Column) -> Column:
@@ -92,6 +78,11 @@ def sorted_keys(obj: Column) -> Column:
     return F.array_sort(F.array_distinct(F.map_keys(obj)))
 
 
+def object_keys(payload: Column) -> Column:
+    """Sorted distinct top-level key names of a well-formed payload, else NULL."""
+    return sorted_keys(first_object(payload, MAP))
+
+
 def to_message(cols: list[str]) -> Column:
     """One JSON object per row with every named column as a key, NULLs written as null."""
     return F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})

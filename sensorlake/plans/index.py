@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import schemas
 from ..config import run_folder
-from ..operators import latest
 from ..sinks import tables as sink
 from ..sources.tables import read_table
 from .motion import STAT_ORDER, current_index
