@@ -10,12 +10,16 @@ from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC wall clock (ISO texts carry a literal Z), adaptive
 # execution so that shuffle partitions coalesce and small join sides broadcast only after
-# their real size is measured, and skew splitting for hot keys.
+# their real size is measured, skew splitting for hot keys, and a state store that keeps
+# large window state off the heap.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Window state of the continuous queries lives off the JVM heap and spills to local disk.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
