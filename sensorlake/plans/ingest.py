@@ -3,7 +3,7 @@ audits that account for every line."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from .. import schemas
 from ..config import run_folder
@@ -82,6 +82,28 @@ def motion_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def motion_clock_regressions(spark: SparkSession, tables_dir: str, chunk_lines: int = 1 << 16) -> DataFrame:
+    """Accepted motion records whose device clock ``ts`` is below that of the previous accepted
+    record of the same file, in line order: clocks that ran backwards or reordered lines.
+
+    The previous record is found per chunk of ``chunk_lines`` consecutive line numbers, and a
+    small table of each chunk's last record carries the value across chunk borders, so one
+    large file is never a single task.
+    """
+    lines = ml.classify(ml.sensor_files(_motion_lines(spark, tables_dir)))
+    recs = (lines.where(F.col("line_kind") == ml.RECORD).select("path", "line_no", "ts")
+            .withColumn("chunk", F.floor(F.col("line_no") / chunk_lines)))
+    in_chunk = Window.partitionBy("path", "chunk").orderBy("line_no")
+    local = recs.withColumn("prev_local", F.lag("ts").over(in_chunk))
+    last = recs.groupBy("path", "chunk").agg(F.max_by("ts", "line_no").alias("last_ts"))
+    before = Window.partitionBy("path").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last.withColumn("carry", F.last("last_ts", ignorenulls=True).over(before)).drop("last_ts")
+    prev = F.coalesce(F.col("prev_local"), F.col("carry"))
+    return (local.join(carry, ["path", "chunk"], "left").withColumn("prev_ts", prev)
+            .where(F.col("ts") < F.col("prev_ts"))
+            .select("path", "line_no", "ts", "prev_ts", (F.col("prev_ts") - F.col("ts")).alias("back_ns")))
+
+
 # ---- weather ------------------------------------------------------------------------------
 
 def publish_weather(records: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None) -> int:
