@@ -46,7 +46,8 @@ def classify(lines: DataFrame) -> DataFrame:
     """
     cols = lines.columns
     df = lines.withColumn("_s", text.strip(F.col("value")))
-    df = df.withColumn("_parts", F.split(F.regexp_replace("_s", ";$", ""), ",", -1))
+    body = F.when(F.col("_s").endswith(";"), F.expr("substring(_s, 1, length(_s) - 1)")).otherwise(F.col("_s"))
+    df = df.withColumn("_parts", F.split(body, ",", -1))
     df = df.select(*cols, "_s", (F.size("_parts") == 6).alias("_six"),
                    *[text.strip(F.get(F.col("_parts"), i)).alias(f"_f{i}") for i in range(6)])
     f = [F.col(f"_f{i}") for i in range(6)]
