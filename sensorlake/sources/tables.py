@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
 from ..sinks.fs import is_dir
@@ -25,7 +25,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = T
 
     A Parquet file is split by row groups, so a small table written as one row group scans
     in a single task. With ``spread``, a scan that yields fewer tasks than the cluster has
-    cores is spread over all cores with a hash exchange before the per-row parsing;
+    cores is spread over all cores with a round-robin exchange before the per-row parsing;
     a large table already scans in many tasks and is left as it is.
     """
     reader = spark.read
@@ -35,9 +35,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = T
     if spread:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
-            # Hash of the whole row: deterministic on retry without the local sort a
-            # round-robin exchange needs, and even, since rows are distinct.
-            df = df.repartition(cores, *[F.col(c) for c in df.columns])
+            # Round-robin keeps column pruning: the scan still reads only the columns the
+            # job uses, which a hash of chosen columns would not.
+            df = df.repartition(cores)
     return df
 
 
