@@ -30,7 +30,30 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (creation is atomic on every Hadoop file system)."""
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small ASCII marker file holding ``text`` unless ``path`` exists already.
+
+    Returns False when another writer created it first; creation without overwrite is atomic
+    on HDFS and local disk, so exactly one of two racing writers wins.
+    """
+    fs, p = _fs(spark, path)
+    try:
+        out = fs.create(p, False)
+    except Exception:
+        return False
+    try:
+        out.writeBytes(text)
+    finally:
+        out.close()
+    return True
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The first line of a small text file."""
+    jvm = spark.sparkContext._jvm
     fs, p = _fs(spark, path)
-    fs.create(p, True).close()
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()

@@ -1,11 +1,14 @@
-"""Index and table writers with exactly-once and latest-wins semantics.
-
-* Append index: each batch lands in ``batch_id=N/`` and becomes visible through a commit
-  marker ``_commits/N``. A batch already committed is ignored, and rows whose key already
-  sits in a committed batch are not added again, so overlapping or replayed deliveries add
-  nothing.
-* Keyed upsert log: each batch lands in ``batch_id=N/`` (overwritten on retry); readers take
-  the row of the highest batch per key.
+"""Index and table writers with exactly-once and latest-wins semantics, built on Parquet
+folders and commit markers (no table format is required).
+
+* Committed batches: each write of batch N goes to a fresh folder
+  ``batch_id=N/attempt=<id>/``; the marker ``_commits/N``, created once, names the attempt
+  that counts. A retried or replayed batch N finds the marker and adds nothing, and readers
+  see only committed attempts, so a write that died half-way is never read. Nothing is
+  overwritten or deleted.
+* Append index: committed batches, where rows whose key is already in the index are left out,
+  so overlapping deliveries add nothing.
+* Keyed upsert log: committed batches; readers take the row of the highest batch per key.
 * Versioned table: a full rewrite goes to ``version=N/``; readers take the highest version
   whose write has finished (``_SUCCESS``), so the old version serves until the new one is
   complete and no reader sees a moment of missing keys.
@@ -13,33 +16,58 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.latest import latest_per_key
 from . import fs
 
 
-def _batch_ids(spark: SparkSession, target: str, folder: str, prefix: str = "") -> list[int]:
+def _numbers(spark: SparkSession, folder: str, prefix: str = "") -> list[int]:
     ids = []
-    for name in fs.list_names(spark, f"{target}/{folder}" if folder else target):
+    for name in fs.list_names(spark, folder):
         if name.startswith(prefix) and name[len(prefix):].isdigit():
             ids.append(int(name[len(prefix):]))
     return sorted(ids)
 
 
-# ---- append index -------------------------------------------------------------------------
+# ---- committed batches --------------------------------------------------------------------
 
 def committed_batches(spark: SparkSession, target: str) -> list[int]:
-    return _batch_ids(spark, target, "_commits")
+    return _numbers(spark, f"{target}/_commits")
+
+
+def commit_batch(df: DataFrame, target: str, batch_id: int) -> bool:
+    """Write ``df`` as batch ``batch_id`` of ``target`` unless that batch is committed.
+    Returns True when this call's write is the one that counts."""
+    spark = df.sparkSession
+    marker = f"{target}/_commits/{batch_id}"
+    if fs.exists(spark, marker):
+        return False
+    attempt = f"batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(f"{target}/{attempt}")
+    return fs.create_once(spark, marker, attempt)
+
+
+def committed_paths(spark: SparkSession, target: str, up_to: int | None = None) -> list[str]:
+    ids = [i for i in committed_batches(spark, target) if up_to is None or i <= up_to]
+    return [f"{target}/{fs.read_text(spark, f'{target}/_commits/{i}')}" for i in ids]
 
 
+def read_committed(spark: SparkSession, target: str, up_to: int | None = None) -> DataFrame | None:
+    """Rows of the committed batches (with their ``batch_id``), or None when there are none."""
+    paths = committed_paths(spark, target, up_to)
+    if not paths:
+        return None
+    return spark.read.option("basePath", target).parquet(*paths).drop("attempt")
+
+
+# ---- append index -------------------------------------------------------------------------
+
 def read_append_index(spark: SparkSession, target: str) -> DataFrame | None:
     """Rows of all committed batches (``batch_id`` column included), or None when empty."""
-    ids = committed_batches(spark, target)
-    if not ids:
-        return None
-    paths = [f"{target}/batch_id={i}" for i in ids]
-    return spark.read.option("basePath", target).parquet(*paths)
+    return read_committed(spark, target)
 
 
 def append_once(df: DataFrame, target: str, batch_id: int, key: list[str]) -> bool:
@@ -48,10 +76,10 @@ def append_once(df: DataFrame, target: str, batch_id: int, key: list[str]) -> bo
     spark = df.sparkSession
     if batch_id in committed_batches(spark, target):
         return False
-    existing = read_append_index(spark, target)
+    existing = read_committed(spark, target)
     new = df
     if existing is not None:
-        seen = existing.where(F.col("batch_id") != batch_id).select(*key)
+        seen = existing.select(*key)
         # Deliveries are offset ranges, so only index rows inside this batch's range of the
         # last key column can collide; the literal bounds let the scan skip other files.
         last = key[-1]
@@ -59,20 +87,18 @@ def append_once(df: DataFrame, target: str, batch_id: int, key: list[str]) -> bo
         if lo is not None:
             seen = seen.where(F.col(last).between(lo, hi))
         new = df.join(seen, key, "left_anti")
-    new.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
-    fs.touch(spark, f"{target}/_commits/{batch_id}")
-    return True
+    return commit_batch(new, target, batch_id)
 
 
 # ---- keyed upsert log ---------------------------------------------------------------------
 
 def upsert_batch(df: DataFrame, target: str, batch_id: int) -> None:
-    """Write one batch of keyed rows; a retry of the same batch id replaces it."""
-    df.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+    """Write one batch of keyed rows; a retry of a committed batch id adds nothing."""
+    commit_batch(df, target, batch_id)
 
 
 def next_batch_id(spark: SparkSession, target: str) -> int:
-    ids = _batch_ids(spark, target, "", prefix="batch_id=")
+    ids = committed_batches(spark, target)
     return (max(ids) + 1) if ids else 0
 
 
@@ -86,16 +112,17 @@ def upsert(df: DataFrame, target: str, batch_id: int | None = None) -> int:
 
 def read_latest(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
     """The keyed table as it stands: per key (NULL equal to NULL) the row of the highest batch."""
-    log = spark.read.parquet(target)
-    latest = latest_per_key(log, keys, ["batch_id"])
-    return latest.drop("batch_id")
+    log = read_committed(spark, target)
+    if log is None:
+        raise FileNotFoundError(f"no committed batch under {target}")
+    return latest_per_key(log, keys, ["batch_id"]).drop("batch_id")
 
 
 # ---- versioned table ----------------------------------------------------------------------
 
 def _versions(spark: SparkSession, table: str) -> list[int]:
     done = []
-    for v in _batch_ids(spark, table, "", prefix="version="):
+    for v in _numbers(spark, table, prefix="version="):
         if fs.exists(spark, f"{table}/version={v}/_SUCCESS"):
             done.append(v)
     return done
@@ -104,7 +131,7 @@ def _versions(spark: SparkSession, table: str) -> list[int]:
 def write_version(df: DataFrame, table: str) -> str:
     """Write ``df`` as the next version of ``table`` and return its folder."""
     spark = df.sparkSession
-    started = _batch_ids(spark, table, "", prefix="version=")
+    started = _numbers(spark, table, prefix="version=")
     version = (max(started) + 1) if started else 0
     path = f"{table}/version={version}"
     df.write.mode("errorifexists").parquet(path)

@@ -9,7 +9,7 @@ from ..config import run_folder
 from ..operators import messages as msg, motion_lines as ml, weather_csv as wc, windows
 from ..plans.topics import documents
 from ..plans.weather import stamp
-from ..sinks import fs, tables as sink, topics
+from ..sinks import tables as sink, topics
 from ..sources.tables import stream_table
 
 # How far behind the newest arrival a record may come and still count in its window. State
@@ -172,23 +172,23 @@ def stream_ingest_motion(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weather_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Publish the records of one micro-batch of weather lines.
 
-    Headers seen so far are kept in ``_headers``; a record whose file header has not arrived
-    yet waits in ``_pending`` for the next batch. Every output of batch N lives in folders
-    named for N, so a retried batch replaces them.
+    Headers seen so far are kept as committed batches in ``_headers``; a record whose file
+    header has not arrived yet waits in ``_pending`` for the next batch. Each of the three
+    outputs of batch N is committed once, so a retried batch adds nothing twice.
     """
     spark = batch.sparkSession
-    batch.where(F.col("line_no") == 1).write.mode("overwrite").parquet(f"{root}/_headers/batch_id={batch_id}")
-    headers = (spark.read.parquet(f"{root}/_headers").where(F.col("batch_id") <= batch_id)
-               .select(*schemas.LINES.fieldNames()))
+    sink.commit_batch(batch.where(F.col("line_no") == 1), f"{root}/_headers", batch_id)
+    headers = sink.read_committed(spark, f"{root}/_headers", up_to=batch_id).select(*schemas.LINES.fieldNames())
     records = batch.where(F.col("line_no") > 1)
-    prev = f"{root}/_pending/batch_id={batch_id - 1}"
-    if batch_id > 0 and fs.exists(spark, prev):
-        records = records.unionByName(spark.read.schema(schemas.LINES).parquet(prev))
+    waiting_before = sink.read_committed(spark, f"{root}/_pending", up_to=batch_id - 1) if batch_id > 0 else None
+    if waiting_before is not None:
+        last = waiting_before.where(F.col("batch_id") == batch_id - 1).select(*schemas.LINES.fieldNames())
+        records = records.unionByName(last)
     clean = wc.clean_weather(headers.unionByName(records))
-    topics.as_messages(clean, schemas.WEATHER_TOPIC, schemas.WEATHER_COLUMNS) \
-        .write.mode("overwrite").partitionBy("topic").parquet(f"{root}/topics/batch_id={batch_id}")
+    sink.commit_batch(topics.as_messages(clean, schemas.WEATHER_TOPIC, schemas.WEATHER_COLUMNS),
+                      f"{root}/topics", batch_id)
     waiting = records.join(headers.select("path").distinct(), "path", "left_anti")
-    waiting.write.mode("overwrite").parquet(f"{root}/_pending/batch_id={batch_id}")
+    sink.commit_batch(waiting, f"{root}/_pending", batch_id)
 
 
 def stream_ingest_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,8 +198,8 @@ def stream_ingest_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = (lines.writeStream.option("checkpointLocation", f"{root}/_checkpoints/lines")
          .foreachBatch(lambda b, i: weather_batch(b, i, root)).trigger(availableNow=True).start())
     _await(q)
-    published = spark.read.parquet(f"{root}/topics").where(F.col("topic") == schemas.WEATHER_TOPIC)
-    return msg.decode_weather(published)
+    published = sink.read_committed(spark, f"{root}/topics")
+    return msg.decode_weather(published.where(F.col("topic") == schemas.WEATHER_TOPIC))
 
 
 def run_all_streams(spark: SparkSession, tables_dir: str, live: bool = False) -> DataFrame:

@@ -36,7 +36,8 @@ def test_weather_records_wait_for_their_header(spark):
     q = (lines.writeStream.option("checkpointLocation", f"{root}/_checkpoints/lines")
          .foreachBatch(lambda b, i: jobs.weather_batch(b, i, root)).trigger(availableNow=True).start())
     q.awaitTermination()
-    published = spark.read.parquet(f"{root}/topics").where(F.col("topic") == "aemet")
+    from sensorlake.sinks import tables as sink
+    published = sink.read_committed(spark, f"{root}/topics").where(F.col("topic") == "aemet")
     from sensorlake.operators import messages as msg
     got = sorted((r["indicativo"], r["tmed"]) for r in msg.decode_weather(published).collect())
     # b.csv's header puts tmed first, so its early record "S9,7" reads as indicativo 7, tmed NULL.

@@ -28,6 +28,14 @@ def test_upsert_latest_wins_with_null_keys(spark):
     assert got == sorted([("s", None, 5), ("s", "A", 1)], key=repr)
 
 
+def test_committed_batch_is_written_once(spark):
+    target = tempfile.mkdtemp(prefix="commit-", dir="/tmp")
+    first = spark.createDataFrame([(1,)], "v int")
+    assert sink.commit_batch(first, target, 0)
+    assert not sink.commit_batch(spark.createDataFrame([(2,)], "v int"), target, 0)
+    assert [r["v"] for r in sink.read_committed(spark, target).collect()] == [1]
+
+
 def test_latest_per_key_tie_breaks(spark):
     df = spark.createDataFrame([("k", 1, 5, "old"), ("k", 2, 1, "new"), ("k", 2, 0, "older"), (None, 1, 1, "n")],
                                "key string, batch long, wid long, v string")
