@@ -11,7 +11,7 @@ from __future__ import annotations
 from pathlib import Path
 
 
-def reference_sql() -> dict[str, str]:
+def duckdb_statements() -> dict[str, str]:
     """Job name to the DuckDB statement describing its result."""
     here = Path(__file__).parent
     return {p.stem: p.read_text() for p in sorted(here.glob("*.sql"))}
