@@ -77,3 +77,15 @@ def test_province_and_raw_streams_restart(spark):
     assert_same_rows(raw.collect(), msg.decode_motion(msg.of_topic(every, "smart")).collect())
     bad = spark.read.parquet(f"{root}/malformed")
     assert bad.count() == msg.malformed(msg.of_topic(every, "smart")).count()
+
+
+def test_run_all_streams_live_keeps_seven_queries(spark, root):
+    status = jobs.run_all_streams(spark, f"{root}/sf0.001", live=True)
+    try:
+        assert status.count() == 7
+        for q in spark.streams.active:
+            q.processAllAvailable()
+            assert q.exception() is None
+    finally:
+        for q in spark.streams.active:
+            q.stop()
