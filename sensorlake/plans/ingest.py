@@ -3,6 +3,8 @@ audits that account for every line."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from .. import schemas
@@ -11,6 +13,8 @@ from ..operators import messages as msg, motion_lines as ml, weather_csv as wc
 from ..sinks import topics
 from ..sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _motion_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "motion_lines")
@@ -36,7 +40,8 @@ def ingest_motion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the motion lines of the four sensor folders and publish them to topic smart.
     Returns the published messages decoded back into the seven typed columns."""
     target = run_folder(spark, "ingest_motion")
-    publish_motion(ml.motion_records(_motion_lines(spark, tables_dir)), target)
+    published = publish_motion(ml.motion_records(_motion_lines(spark, tables_dir)), target)
+    log.info("published %d motion messages to topic smart at %s", published, target)
     return msg.decode_motion(topics.read_topic_folder(spark, target, schemas.MOTION_TOPIC))
 
 
@@ -50,7 +55,8 @@ def capped_ingest_motion(spark: SparkSession, tables_dir: str, max_rows: int = 1
     """
     target = run_folder(spark, "capped_ingest_motion")
     lines = read_table(spark, tables_dir, "motion_lines", spread=False)
-    publish_motion(ml.motion_records(lines).limit(max_rows), target)
+    published = publish_motion(ml.motion_records(lines).limit(max_rows), target)
+    log.info("published %d of at most %d motion messages to topic smart at %s", published, max_rows, target)
     return msg.decode_motion(topics.read_topic_folder(spark, target, schemas.MOTION_TOPIC))
 
 
@@ -119,7 +125,8 @@ def ingest_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the weather CSV lines to the eleven whitelisted columns and publish them to topic
     aemet. Returns the published messages decoded back."""
     target = run_folder(spark, "ingest_weather")
-    publish_weather(wc.clean_weather(_weather_lines(spark, tables_dir)), target)
+    published = publish_weather(wc.clean_weather(_weather_lines(spark, tables_dir)), target)
+    log.info("published %d weather messages to topic aemet at %s", published, target)
     return msg.decode_weather(topics.read_topic_folder(spark, target, schemas.WEATHER_TOPIC))
 
 

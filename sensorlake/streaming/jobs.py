@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from .. import schemas
 from ..config import run_folder
 from ..operators import messages as msg, motion_lines as ml, weather_csv as wc, windows
-from ..plans.topics import documents
+from ..plans.topics import documents, with_body
 from ..plans.weather import stamp
 from ..sinks import tables as sink, topics
 from ..sources.tables import stream_table
@@ -146,10 +146,10 @@ def stream_archive_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_archive_documents")
     src = _topic_stream(spark, tables_dir)
     smart = msg.of_topic(src, schemas.MOTION_TOPIC)
-    _await(append_stream(documents(src), f"{root}/documents", f"{root}/_checkpoints/documents"),
+    _await(append_stream(with_body(documents(src)), f"{root}/documents", f"{root}/_checkpoints/documents"),
            append_stream(msg.malformed(smart).select("topic", "part_no", "msg_offset", "payload"),
                          f"{root}/undecodable", f"{root}/_checkpoints/undecodable"))
-    return spark.read.parquet(f"{root}/documents")
+    return spark.read.parquet(f"{root}/documents").select("part_no", "msg_offset", "doc", "keys")
 
 
 def stream_relay_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
