@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
+from .text import strip
+
 INT_TEXT = r"^[-+]?[0-9]+$"
 # A decimal number with optional exponent, or a named special value, as the motion lines allow.
 FLOAT_TEXT = r"(?i)^[-+]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[-+]?[0-9]+)?|inf|infinity|nan)$"
@@ -81,18 +83,26 @@ def unquote_special(s: Column) -> Column:
     return F.regexp_replace(s, r'^"(NaN|[-+]?Infinity)"$', "$1")
 
 
+def _json_number_text(s: Column) -> Column:
+    """Decoded JSON value text, stripped, with NaN/Infinity tokens unquoted."""
+    return strip(unquote_special(s))
+
+
 def json_int(s: Column) -> Column:
-    """Decoded JSON value text to INT: integers, numeric strings, fractions truncated toward zero."""
-    s = unquote_special(s)
-    return F.coalesce(try_cast(s, "int"), try_cast(try_cast(s, "double"), "int"))
+    """Decoded JSON value text to INT: integers, numeric strings, fractions truncated toward
+    zero; anything that is not a decimal number (such as ``1.5d`` or ``0x10``) is NULL."""
+    t = _json_number_text(s)
+    return (F.when(t.rlike(INT_TEXT), try_cast(t, "int"))
+            .when(t.rlike(FLOAT_TEXT), try_cast(special_or_double(t), "int")))
 
 
 def json_bigint(s: Column) -> Column:
     """Decoded JSON value text to BIGINT, exact for integers, fractions truncated toward zero."""
-    s = unquote_special(s)
-    return F.coalesce(try_cast(s, "bigint"), try_cast(try_cast(s, "double"), "bigint"))
+    t = _json_number_text(s)
+    return (F.when(t.rlike(INT_TEXT), try_cast(t, "bigint"))
+            .when(t.rlike(FLOAT_TEXT), try_cast(special_or_double(t), "bigint")))
 
 
 def json_double(s: Column) -> Column:
     """Decoded JSON value text to DOUBLE, NaN and infinities included."""
-    return special_or_double(unquote_special(s))
+    return strict_double(_json_number_text(s))
