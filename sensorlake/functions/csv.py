@@ -10,16 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-# One cell per match: a cell starts at the start of the line or right after a comma, and the
-# match takes the comma that ends it, so an empty cell after a comma is still found.
+# One cell per match, each taking the comma in front of it; a comma is put before the line so
+# the first cell has one too. No match is ever empty, so none is skipped or added at the end.
 # Possessive quantifiers keep the Java regex engine from backtracking on long cells.
-_CELL = r'(?:^|(?<=,))("(?:[^"]++|"")*+(?:"[^,]*+)?|[^,]*+)(?:,|$)'
+_CELL = r',("(?:[^"]++|"")*+(?:"[^,]*+)?|[^,]*+)'
 _QUOTED = r'^"((?:[^"]|"")*)"?(.*)$'
 
 
 def raw_cells(line: Column) -> Column:
     """ARRAY<STRING> of the cells of ``line`` as written, quotes included."""
-    return F.regexp_extract_all(line, F.lit(_CELL), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1)
 
 
 def unquote(cell: Column) -> Column:

@@ -1,11 +1,9 @@
 -- The eleven cleaned columns of every record line of a file whose header keeps a column.
 WITH split AS (
-  SELECT path, line_no, value, m,
-         CASE WHEN value = '' OR value LIKE '%,' THEN m ELSE m[1:len(m) - 1] END AS raw_cells
-  FROM (SELECT path, line_no, value,
-               regexp_extract_all(CASE WHEN line_no = 1 THEN regexp_replace(value, '^\x{FEFF}', '') ELSE value END,
-                                  '("(?:[^"]|"")*(?:"[^,]*)?|[^,]*)(?:,|$)', 1) AS m
-        FROM weather_lines)
+  SELECT path, line_no, value,
+         regexp_extract_all(',' || CASE WHEN line_no = 1 THEN regexp_replace(value, '^\x{FEFF}', '') ELSE value END,
+                            ',("(?:[^"]|"")*(?:"[^,]*)?|[^,]*)', 1) AS raw_cells
+  FROM weather_lines
 ), cells AS (
   SELECT path, line_no, value,
          list_transform(raw_cells, lambda c: CASE WHEN starts_with(c, '"')
