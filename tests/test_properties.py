@@ -1,6 +1,7 @@
 """Property checks against Python's own csv reader and str.strip, on generated text."""
 
 import csv
+import re
 import io
 
 from hypothesis import HealthCheck, given, settings, strategies as st
@@ -53,3 +54,47 @@ def test_cells_of_any_line_match_python_csv(spark, lines):
     got = {r["i"]: r["c"] for r in df.select("i", spark_csv.cells(F.col("line")).alias("c")).collect()}
     for i, line in enumerate(lines):
         assert got[i] == python_row(line), line
+
+
+# A plain-Python statement of the motion line rules, used as the model.
+_INT = re.compile(r"[-+]?[0-9]+")
+_FLOAT = re.compile(r"[-+]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[-+]?[0-9]+)?|inf|infinity|nan)", re.IGNORECASE)
+
+
+def model_line(line: str):
+    s = line.strip()
+    if len(s) <= 1:
+        return "blank", None
+    if s.endswith(";"):
+        s = s[:-1]
+    f = [p.strip() for p in s.split(",")]
+    if len(f) != 6:
+        return "rejected", None
+    if not (_INT.fullmatch(f[0]) and _INT.fullmatch(f[2]) and all(_FLOAT.fullmatch(v) for v in f[3:])):
+        return "rejected", None
+    usid, ts = int(f[0]), int(f[2])
+    if not (-2**31 <= usid < 2**31 and -2**63 <= ts < 2**63):
+        return "rejected", None
+    return "record", (usid, f[1], ts, *[float(v) for v in f[3:]])
+
+
+TOKENS = st.sampled_from(["1600", "+7", "-3", "3000000000", "9223372036854775808", "1.5", ".5", "5.", "1e-3",
+                          "NaN", "-inf", "Infinity", "1.5d", "0x1p3", "", " 2 ", "A", "é", "1_0", "--1", "e5"])
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.lists(TOKENS, min_size=4, max_size=7), st.sampled_from(["", ";", ";;", " ;\r"])),
+                min_size=60, max_size=60))
+def test_motion_lines_match_model(spark, drawn):
+    from sensorlake import schemas
+    from sensorlake.operators import motion_lines as ml
+    lines = [",".join(fields) + end for fields, end in drawn]
+    df = spark.createDataFrame([("raw/phone/accel/a.txt", i, v) for i, v in enumerate(lines)], schemas.LINES)
+    got = {r["line_no"]: r for r in ml.classify(df).collect()}
+    for i, line in enumerate(lines):
+        kind, values = model_line(line)
+        r = got[i]
+        assert r["line_kind"] == kind, line
+        if values:
+            actual = (r["usid"], r["action"], r["ts"], r["x"], r["y"], r["z"])
+            assert all((a == b) or (a != a and b != b) for a, b in zip(actual, values)), (line, actual)
