@@ -118,6 +118,13 @@ def read_latest(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
     return latest_per_key(log, keys, ["batch_id"]).drop("batch_id")
 
 
+def compact_log(spark: SparkSession, target: str, keys: list[str], table: str) -> str:
+    """Write the keyed log at ``target`` as it stands (one row per key) as the next version of
+    ``table``. Long-running upsert logs grow with every batch; readers of the compacted table
+    read one row per key instead of the whole log. Returns the version's folder."""
+    return write_version(read_latest(spark, target, keys), table)
+
+
 # ---- versioned table ----------------------------------------------------------------------
 
 def _versions(spark: SparkSession, table: str) -> list[int]:

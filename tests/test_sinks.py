@@ -36,6 +36,15 @@ def test_committed_batch_is_written_once(spark):
     assert [r["v"] for r in sink.read_committed(spark, target).collect()] == [1]
 
 
+def test_compacted_log_equals_latest(spark):
+    target = tempfile.mkdtemp(prefix="log-", dir="/tmp")
+    table = tempfile.mkdtemp(prefix="compact-", dir="/tmp")
+    sink.upsert(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v long"), target)
+    sink.upsert(spark.createDataFrame([("a", 2)], "k string, v long"), target)
+    sink.compact_log(spark, target, ["k"], table)
+    assert sorted(map(tuple, sink.read_current(spark, table).collect())) == [("a", 2), ("b", 1)]
+
+
 def test_latest_per_key_tie_breaks(spark):
     df = spark.createDataFrame([("k", 1, 5, "old"), ("k", 2, 1, "new"), ("k", 2, 0, "older"), (None, 1, 1, "n")],
                                "key string, batch long, wid long, v string")
