@@ -98,3 +98,35 @@ def test_motion_lines_match_model(spark, drawn):
         if values:
             actual = (r["usid"], r["action"], r["ts"], r["x"], r["y"], r["z"])
             assert all((a == b) or (a != a and b != b) for a, b in zip(actual, values)), (line, actual)
+
+
+# A plain-Python statement of the weather number rule, used as the model.
+_PREFIX = re.compile(r"[-+]?[0-9]*\.?[0-9]+")
+_DOTTED = re.compile(r"[-+]?([0-9]+\.[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?")
+_SENTINELS = {"", "null", "none", "nan", "-", "varias"}
+
+
+def model_number(cell: str):
+    s = cell.strip()
+    if s.lower() in _SENTINELS:
+        return None
+    s = s.replace(",", ".")
+    if "." in s and _DOTTED.fullmatch(s):
+        return float(s)
+    if "." not in s and _INT.fullmatch(s):
+        return float(int(s))
+    m = _PREFIX.match(s)
+    return float(m.group()) if m else None
+
+
+NUMBER_CHARS = st.sampled_from(list("0123456789,.-+eEaI p"))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.text(NUMBER_CHARS, max_size=7), min_size=60, max_size=60))
+def test_weather_numbers_match_model(spark, cells):
+    from sensorlake.functions import numbers
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, c string")
+    got = {r["i"]: r["v"] for r in df.select("i", numbers.weather_number(text.clean_text(F.col("c"))).alias("v")).collect()}
+    for i, c in enumerate(cells):
+        assert got[i] == model_number(c), repr(c)
