@@ -40,7 +40,9 @@ def create_once(spark: SparkSession, path: str, text: str) -> bool:
     try:
         out = fs.create(p, False)
     except Exception:
-        return False
+        if fs.exists(p):
+            return False
+        raise
     try:
         out.writeBytes(text)
     finally:
