@@ -1,6 +1,7 @@
 """Property checks against Python's own csv reader and str.strip, on generated text."""
 
 import csv
+import json
 import re
 import io
 
@@ -130,3 +131,39 @@ def test_weather_numbers_match_model(spark, cells):
     got = {r["i"]: r["v"] for r in df.select("i", numbers.weather_number(text.clean_text(F.col("c"))).alias("v")).collect()}
     for i, c in enumerate(cells):
         assert got[i] == model_number(c), repr(c)
+
+
+VALUES = st.sampled_from(['1', '-2.5', '1e3', 'NaN', 'Infinity', '-Infinity', '"7"', '"a"', 'null', 'true',
+                          '[1]', '{"n": 1}', '01', '1.', '+1', "'q'", '"\\u00e9"', '2E-2', '-0'])
+KEYS = st.sampled_from(['x', 'usid', 'x', 'meta', 'é'])
+TAILS = st.sampled_from(['', ' ', '\n', ' x', '}', ',{}', '  \t'])
+
+
+def model_payload(text_: str):
+    """Python's json reader: one object, NaN and Infinity allowed, nothing after it."""
+    try:
+        obj = json.loads(text_)
+    except ValueError:
+        return None
+    return obj if isinstance(obj, dict) else None
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.lists(st.tuples(KEYS, VALUES), max_size=4), TAILS, st.booleans()),
+                min_size=40, max_size=40))
+def test_payloads_match_python_json(spark, drawn):
+    from sensorlake import schemas
+    from sensorlake.operators import messages as msg
+    texts = []
+    for pairs, tail, truncate in drawn:
+        body = "{" + ", ".join(f'"{k}": {v}' for k, v in pairs) + "}" + tail
+        texts.append(body[:-1] if truncate else body)
+    rows = [("smart", 0, i, None, t.encode()) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, schemas.TOPIC_MESSAGES)
+    decoded = {r["msg_offset"]: r for r in msg.decode_motion(df, keep=("msg_offset",)).collect()}
+    for i, t in enumerate(texts):
+        obj = model_payload(t)
+        assert (i in decoded) == (obj is not None), t
+        if obj is not None and isinstance(obj.get("x"), float):
+            x = decoded[i]["x"]
+            assert x == obj["x"] or (x != x and obj["x"] != obj["x"]), t
