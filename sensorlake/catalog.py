@@ -14,7 +14,8 @@ NAMES = [
     "motion_raw", "activity_counts", "signal_stats", "approx_unique_users", "closed_windows",
     "weather_stamped", "province_stats", "province_name_variants", "archive_documents", "relay_topics",
     "resume_motion_raw", "resume_activity_counts", "resume_signal_stats", "resume_province_stats",
-    "consumer_lag", "read_latest_stats", "compact_stat_writes", "stale_writes", "backfill_signal_stats",
+    "consumer_lag", "read_latest_stats", "compact_stat_writes", "stale_writes", "index_drift",
+    "backfill_signal_stats",
     "malformed_messages", "message_key_drift", "duplicate_payloads", "late_messages", "topic_minute_counts",
     "activity_recognition",
     "stream_ingest_motion", "stream_ingest_weather", "stream_relay_topics", "stream_motion_raw",

@@ -8,7 +8,7 @@ from .. import schemas
 from ..config import run_folder
 from ..sinks import tables as sink
 from ..sources.tables import read_table
-from .motion import STAT_ORDER, current_index
+from .motion import STAT_ORDER, current_index, signal_stats_rows
 
 MEASURES = schemas.SIGNAL_MEASURES
 
@@ -50,3 +50,28 @@ def stale_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select(*schemas.SIGNAL_KEY, F.col("s.write_id").alias("survivor_write_id"),
                     F.col("s.batch_id").alias("survivor_batch_id"), F.col("l.write_id").alias("last_write_id"),
                     F.col("l.batch_id").alias("last_batch_id")))
+
+
+def index_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys where the signal statistics index disagrees with a recount from the topic: a key
+    only in the index, only in the topic, or with a different sample or distinct user count.
+
+    Both sides are aggregates keyed by (sensor, action, window_start), joined with NULL equal
+    to NULL; counts are compared exactly (a NULL count differs from any number), so rounding of
+    the stored measures does not matter.
+    """
+    index = current_index(read_table(spark, tables_dir, "stat_writes")) \
+        .select(*schemas.SIGNAL_KEY, F.col("sample_cnt").alias("index_samples"),
+                F.col("unique_users").alias("index_users"))
+    recount = signal_stats_rows(read_table(spark, tables_dir, "topic_messages")) \
+        .select(*[F.col(k).alias(f"t_{k}") for k in schemas.SIGNAL_KEY],
+                F.col("sample_cnt").alias("topic_samples"), F.col("unique_users").alias("topic_users"))
+    on = [F.col(k).eqNullSafe(F.col(f"t_{k}")) for k in schemas.SIGNAL_KEY]
+    joined = index.join(recount, on, "full_outer")
+    status = (F.when(F.col("t_window_start").isNull(), F.lit("only_in_index"))
+              .when(F.col("window_start").isNull(), F.lit("only_in_topic"))
+              .when(~F.col("index_samples").eqNullSafe(F.col("topic_samples"))
+                    | ~F.col("index_users").eqNullSafe(F.col("topic_users")), F.lit("counts_differ")))
+    keys = [F.coalesce(F.col(k), F.col(f"t_{k}")).alias(k) for k in schemas.SIGNAL_KEY]
+    return (joined.withColumn("status", status).where(F.col("status").isNotNull())
+            .select(*keys, "status", "index_samples", "topic_samples", "index_users", "topic_users"))
