@@ -29,12 +29,12 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ..config import run_folder
 from .quality import token_pairs
-from .text import mix, pair_hash, slices
+from .text import mix, pair_hash, release_memory, slices
 
 # Counts up to this are discounted after Good and Turing; larger ones give up a tenth of one count,
 # so that every context leaves something for tokens not seen after it.
 CUTOFF, LARGE = 5, 0.1
-BLOCK_TOKENS, BLOCK_DOCS = 2_000_000, 50_000
+BLOCK_TOKENS, BLOCK_DOCS = 1_000_000, 50_000
 CONTEXT_BITS = np.uint64((1 << 48) - 1)
 
 
@@ -67,8 +67,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
             if tokens > BLOCK_TOKENS or docs > BLOCK_DOCS:
                 yield tuple(pa.concat_arrays(x) if i == 3 else np.concatenate(x) for i, x in enumerate(zip(*held)))
                 held, tokens, docs = [], 0, 0
+                release_memory()
     if held:
         yield tuple(pa.concat_arrays(x) if i == 3 else np.concatenate(x) for i, x in enumerate(zip(*held)))
+    del held
+    release_memory()
 
 
 def _count_words(batches):
@@ -92,6 +95,15 @@ def _cut(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
     return ((int(keys[i]), slice(i, j)) for i, j in zip(start, [*start[1:], len(keys)]))
 
 
+def _tidy(work):
+    def run(table: pa.Table) -> pa.Table:
+        out = work(table)
+        release_memory()
+        return out
+
+    return run
+
+
 def _send_pairs(parts: int, frequent: np.ndarray):
     """Step 2, first half: every pair of a block once, to its partition."""
     def work(batches):
@@ -157,9 +169,10 @@ def _look_up(parts: int, frequent: dict[int, int], total: int, kinds: int, kept:
         value += np.where(seen == 0, np.log10(chance[of_word]), 0.0) - np.log10(np.maximum(c, 1))
         base = np.log10((c + 1) / (total + kinds + 1))
         add = lambda x: np.bincount(doc, x[place], shift[-1])
-        sums = np.stack((add(value), add(base)))
+        sums = np.stack((add(value), add(base))).astype(np.float32)  # of a few tokens each
         low = np.bincount(doc * (CUTOFF + 2) + np.where(seen > CUTOFF, CUTOFF + 1, seen)[place], minlength=shift[-1] * (CUTOFF + 2))
-        counts = np.vstack((low.reshape(-1, CUTOFF + 2).T, add((c > 0).astype(float)))).astype(np.uint32)
+        counts = np.vstack((low.reshape(-1, CUTOFF + 2).T, add((c > 0).astype(float))))
+        counts = counts.astype(np.uint16 if counts.max() < 1 << 16 else np.uint32)
         out += [_row("sums", -1, r["block"], sums[:, i:j], counts[:, i:j]) for r, i, j in zip(rows, shift, shift[1:])]
 
         # Of each context: how many pairs have each count, and the chance of its partners on their own.
@@ -170,22 +183,22 @@ def _look_up(parts: int, frequent: dict[int, int], total: int, kinds: int, kept:
         partners = np.bincount(index, chance[of_word[pairs]], len(contexts))
         target = (mix(contexts) % np.uint64(parts)).astype(np.int64)
         order = np.argsort(target, kind="stable")
-        out += [_row("contexts", p, -1, contexts[own], numbers[own].astype(np.uint32), partners[own])
+        out += [_row("contexts", p, -1, contexts[own], numbers[own].astype(np.uint32), partners[own].astype(np.float32))
                 for p, own in ((p, order[s]) for p, s in _cut(target[order]))]
         out.append(_row("numbers", -1, -1, np.bincount(np.minimum(c_pair, CUTOFF + 2), minlength=CUTOFF + 3).astype(np.int64)))
 
-        # Tokens that back off, by context and document.
-        edges = np.cumsum([0, *(len(d) for d in docs)])
-        for r, s, i, j in zip(rows, shift, edges, edges[1:]):
-            back = np.flatnonzero(seen[place[i:j]] == 0) + i
-            near = context[place[back]]
-            target = (mix(near) % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(target, kind="stable")
-            out += [_row("backoffs", p, r["block"], near[own], (doc[back[own]] - s).astype(np.uint16))
-                    for p, own in ((p, order[x]) for p, x in _cut(target[order]))]
+        # Tokens that back off: their context, block and document.
+        back = np.flatnonzero(seen[place] == 0)
+        near = context[place[back]]
+        of_block = np.searchsorted(shift, doc[back], "right") - 1
+        target = (mix(near) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(target, kind="stable")
+        blocks = np.array([r["block"] for r in rows], np.int64)
+        out += [_row("backoffs", p, -1, near[own], (doc[back[own]] - shift[of_block[own]]).astype(np.uint16), of_block[own].astype(np.uint32), blocks)
+                for p, own in ((p, order[x]) for p, x in _cut(target[order]))]
         return pa.Table.from_pylist(out, _PART)
 
-    return work
+    return _tidy(work)
 
 
 def _weigh(kept: np.ndarray):
@@ -199,18 +212,18 @@ def _weigh(kept: np.ndarray):
         contexts, index = np.unique(np.concatenate([np.frombuffer(r["a"], np.uint64) for r in known]), return_inverse=True)
         numbers = np.concatenate([np.frombuffer(r["b"], np.uint32).reshape(-1, CUTOFF + 2) for r in known])
         freed = numbers @ np.append(np.arange(CUTOFF + 1) * (1 - kept), LARGE)
-        partners = np.bincount(index, np.concatenate([np.frombuffer(r["c"], float) for r in known]))
+        partners = np.bincount(index, np.concatenate([np.frombuffer(r["c"], np.float32) for r in known]))
         # The weight times the context's count, which step 2 has divided by already.
         weight = np.log10(np.bincount(index, freed)) - np.log10(1 - partners)
-        out = []
-        for r in events:
-            near, doc = np.frombuffer(r["a"], np.uint64), np.frombuffer(r["b"], np.uint16)
-            at = np.minimum(np.searchsorted(contexts, near), len(contexts) - 1)
-            sums = np.bincount(doc, np.where(contexts[at] == near, weight[at], 0.0))
-            out.append(_row("weights", -1, r["block"], sums))
+        near, doc = (np.concatenate([np.frombuffer(r[c], kind) for r in events]) for c, kind in (("a", np.uint64), ("b", np.uint16)))
+        block = np.concatenate([np.frombuffer(r["d"], np.int64)[np.frombuffer(r["c"], np.uint32)] for r in events])
+        at = np.minimum(np.searchsorted(contexts, near), len(contexts) - 1)
+        value = np.where(contexts[at] == near, weight[at], 0.0)
+        order = np.argsort(block, kind="stable")
+        out = [_row("weights", -1, b, np.bincount(doc[order[own]], value[order[own]])) for b, own in _cut(block[order])]
         return pa.Table.from_pylist(out, _PART)
 
-    return work
+    return _tidy(work)
 
 
 def _add_up(kept: np.ndarray):
@@ -222,13 +235,15 @@ def _add_up(kept: np.ndarray):
         ids = next(r["ids"] for r in rows if r["kind"] == "docs")
         sums, counts = np.zeros((2, len(ids))), np.zeros((CUTOFF + 3, len(ids)), np.int64)
         for r in rows:
-            own = np.frombuffer(r["a"], float) if r["kind"] != "docs" else None
             if r["kind"] == "weights":
+                own = np.frombuffer(r["a"], float)
                 sums[0, :len(own)] += own
             elif r["kind"] == "sums":
-                own = own.reshape(2, -1)
-                sums[:, :own.shape[1]] += own
-                counts[:, :own.shape[1]] += np.frombuffer(r["b"], np.uint32).reshape(CUTOFF + 3, -1)
+                own = np.frombuffer(r["a"], np.float32).reshape(2, -1)
+                n = own.shape[1]
+                sums[:, :n] += own
+                width = len(r["b"]) // (CUTOFF + 3) // n
+                counts[:, :n] += np.frombuffer(r["b"], f"u{width}").reshape(CUTOFF + 3, n)
         r = np.arange(1, CUTOFF + 1)
         score = sums[0] + np.log10(r * kept[1:]) @ counts[1:CUTOFF + 1]
         return pa.table([pa.array(ids, pa.int64()), *map(pa.array, (counts[:-1].sum(axis=0), counts[-1], sums[1], score))], names)
@@ -236,7 +251,7 @@ def _add_up(kept: np.ndarray):
     return work
 
 
-def score_texts(docs: DataFrame, held_out: Column, tokens_per_part: int = 3_000_000, id_col: str = "doc_id",
+def score_texts(docs: DataFrame, held_out: Column, tokens_per_part: int = 1_000_000, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """Scores of all rows of ``docs`` by a model of those for which ``held_out`` is false.
 
