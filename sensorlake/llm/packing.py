@@ -25,7 +25,7 @@ from .text import slices
 
 TOKENIZER = "word_bpe_49k.json"
 # Words whose ids a worker keeps (about 200 bytes each); beyond that it starts afresh.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
 
 
 # Byte-level vocabularies write each byte as a printable character: itself, or one from 256 on.
@@ -55,9 +55,12 @@ class WordTokenizer:
     def _encode(self, word: str) -> bytes:
         if self.plain:
             core = word.rstrip(".,;:!?%$&*#|")
-            lowered = core.lower()
-            if core.isalpha() and lowered.isalpha() and "\u03a3" not in core and (core.isascii() or unicodedata.is_normalized("NFC", core)):
-                shown = lowered.encode().decode("latin-1").translate(_BYTE_CHARS)
+            shown = core.lower()
+            plain = core.isalpha()
+            if plain and not core.isascii():
+                plain = shown.isalpha() and "\u03a3" not in core and unicodedata.is_normalized("NFC", core)
+                shown = shown.encode().decode("latin-1").translate(_BYTE_CHARS)
+            if plain:
                 ids = [t.id for t in self.tokenizer.model.tokenize(shown)]
                 own = struct.pack(f"<{len(ids)}I", *ids)
                 if len(core) == len(word):
