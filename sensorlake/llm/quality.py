@@ -148,7 +148,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, m
     trusted = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
     order = F.xxhash64(F.lit("train"), "doc_id")
     # A third of the trusted texts at least is left to set the limits.
-    pool = (docs.join(trusted.where(F.pmod(order, F.lit(3)) > 0), "doc_id").select("doc_id", F.octet_length("text").alias("size"))
+    pool = (docs.select("doc_id", F.octet_length("text").alias("size")).join(trusted.where(F.pmod(order, F.lit(3)) > 0), "doc_id")
             .orderBy(order, "doc_id").limit(max_documents))
     running = F.sum("size").over(Window.orderBy(order, "doc_id").rowsBetween(Window.unboundedPreceding, 0))
     pool.withColumn("running", running).where(F.col("running") <= max_bytes).select("doc_id").write.parquet(f"{root}/chosen")
