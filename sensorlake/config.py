@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,8 +58,5 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared root for one run of one job."""
-    path = f"{shared_root(spark)}/sensorlake/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/"):
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new, unique folder under the shared root for one run of one job; Spark creates it."""
+    return f"{shared_root(spark)}/sensorlake/{name}-{uuid.uuid4().hex[:12]}"

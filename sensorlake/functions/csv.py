@@ -14,7 +14,7 @@ from pyspark.sql import Column, functions as F
 # the first cell has one too. No match is ever empty, so none is skipped or added at the end.
 # Possessive quantifiers keep the Java regex engine from backtracking on long cells.
 _CELL = r',("(?:[^"]++|"")*+(?:"[^,]*+)?|[^,]*+)'
-_QUOTED = r'^"((?:[^"]|"")*)"?(.*)$'
+_QUOTED = r'(?s)^"((?:[^"]++|"")*+)"?(.*)$'
 
 
 def raw_cells(line: Column) -> Column:

@@ -3,8 +3,8 @@
 A payload is well-formed when its bytes are valid UTF-8 and the text is exactly one JSON
 object with optional white space around it; NaN, Infinity and -Infinity are accepted as
 number tokens. Spark's JSON reader stops after the first value and ignores what follows, so
-the text is wrapped as ``[text]`` and read as an array: trailing text then fails the parse,
-and a second value shows up as a second element.
+the text is wrapped as ``[text,null]`` and read as an array, which must end with that null as its
+second element: trailing text fails the parse, closes the array early or adds elements.
 """
 
 from __future__ import annotations
@@ -24,16 +24,16 @@ def payload_text(payload: Column) -> Column:
 
 
 def parse_wrapped(payload: Column, element_type: T.DataType) -> Column:
-    """The payload read as ``[text]``: an array of ``element_type``, NULL when unparseable."""
-    wrapped = F.concat(F.lit("["), payload_text(payload), F.lit("]"))
+    """The payload read as ``[text,null]``: an array of ``element_type``, NULL when unparseable."""
+    wrapped = F.concat(F.lit("["), payload_text(payload), F.lit(",null]"))
     return F.from_json(wrapped, T.ArrayType(element_type), JSON_OPTIONS)
 
 
 def single_object(arr: Column, payload: Column) -> Column:
     """``arr`` (from ``parse_wrapped``) when the payload is valid UTF-8 holding exactly one
     object, else NULL. Exploding it yields the object once, or drops a malformed message."""
-    ok = F.is_valid_utf8(payload) & (F.size(arr) == 1) & F.get(arr, 0).isNotNull()
-    return F.when(ok, arr)
+    ok = F.is_valid_utf8(payload) & (F.size(arr) == 2) & F.get(arr, 0).isNotNull() & F.get(arr, 1).isNull()
+    return F.when(ok, F.slice(arr, 1, 1))
 
 
 def explode_objects(df: DataFrame, payload: str, element_type: T.DataType, alias: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -142,9 +142,10 @@ def backfill_signal_stats(spark: SparkSession, tables_dir: str, start: str = "20
     in_range = (F.col("window_start") >= F.lit(lo)) & (F.col("window_start") < F.lit(hi))
     current = current_index(read_table(spark, tables_dir, "stat_writes")).where(~in_range) \
         .select(*schemas.SIGNAL_STATS_COLUMNS)
-    # Windows are aligned to whole minutes, so "window start in range" is "arrival in range"
-    # for minute-aligned bounds; the filter reaches the Parquet scan.
-    recent = _topic(spark, tables_dir).where((F.col("arrival_time") >= F.lit(lo)) & (F.col("arrival_time") < F.lit(hi)))
+    # The last window runs to the end of its minute, so the bound on arrivals is rounded up; both
+    # bounds reach the Parquet scan.
+    until = hi + timedelta(seconds=-hi.timestamp() % 60)
+    recent = _topic(spark, tables_dir).where((F.col("arrival_time") >= F.lit(lo)) & (F.col("arrival_time") < F.lit(until)))
     recomputed = signal_stats_rows(recent).where(in_range).select(*schemas.SIGNAL_STATS_COLUMNS)
     table = f"{run_folder(spark, 'backfill_signal_stats')}/signal_stats"
     path = sink.write_version(current.unionByName(recomputed), table)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import messages as msg
 from ..operators.windows import magnitude
@@ -43,11 +43,8 @@ def window_features(motion: DataFrame) -> tuple[DataFrame, list[str]]:
 
 
 def split_subjects(features: DataFrame, holdout_every: int = 4) -> DataFrame:
-    """Add ``held_out``: True for every ``holdout_every``-th subject in hash order."""
-    subjects = features.select("usid").distinct() \
-        .withColumn("rank", F.row_number().over(Window.orderBy(F.xxhash64("usid"), "usid")))
-    subjects = subjects.withColumn("held_out", (F.col("rank") - 1) % holdout_every == 0).drop("rank")
-    return features.join(subjects, "usid")
+    """Add ``held_out``: True for about one subject in ``holdout_every``, chosen by a hash."""
+    return features.withColumn("held_out", F.pmod(F.xxhash64("usid"), F.lit(holdout_every)) == 0)
 
 
 def activity_recognition(spark: SparkSession, tables_dir: str, holdout_every: int = 4,

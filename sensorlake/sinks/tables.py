@@ -72,12 +72,12 @@ def read_append_index(spark: SparkSession, target: str) -> DataFrame | None:
 
 def append_once(df: DataFrame, target: str, batch_id: int, key: list[str]) -> bool:
     """Append ``df`` as batch ``batch_id`` unless that batch is committed; rows whose ``key``
-    is already in the index are left out. Returns True when the batch was written."""
+    is already in the index are left out, and a key that the batch repeats is added once. Returns True when the batch was written."""
     spark = df.sparkSession
     if batch_id in committed_batches(spark, target):
         return False
     existing = read_committed(spark, target)
-    new = df
+    new = df = df.dropDuplicates(key)
     if existing is not None:
         seen = existing.select(*key)
         # Deliveries are offset ranges, so only index rows inside this batch's range of the

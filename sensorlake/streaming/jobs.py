@@ -12,9 +12,8 @@ from ..plans.weather import stamp
 from ..sinks import tables as sink, topics
 from ..sources.tables import stream_table
 
-# How far behind the newest arrival a record may come and still count in its window. State
-# of windows older than this is evicted.
-LATE_AFTER = "30 minutes"
+# The window aggregates run without a watermark: a message counts in its window however late it
+# comes. Their state is one row per key and minute, kept in the state store on disk.
 
 
 def _trigger(writer, live: bool, interval: str):
@@ -56,18 +55,18 @@ def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- query builders (no I/O) --------------------------------------------------------------
 
-def activity_counts_updates(messages: DataFrame, late_after: str = LATE_AFTER) -> DataFrame:
-    motion = msg.motion_messages(messages).withWatermark("arrival_time", late_after)
+def activity_counts_updates(messages: DataFrame) -> DataFrame:
+    motion = msg.motion_messages(messages)
     return windows.activity_counts(motion)
 
 
-def signal_stats_updates(messages: DataFrame, late_after: str = LATE_AFTER) -> DataFrame:
-    motion = msg.motion_messages(messages).withWatermark("arrival_time", late_after)
+def signal_stats_updates(messages: DataFrame) -> DataFrame:
+    motion = msg.motion_messages(messages)
     return windows.signal_stats(motion, streaming=True)
 
 
-def province_stats_updates(messages: DataFrame, late_after: str = LATE_AFTER) -> DataFrame:
-    weather = msg.weather_messages(messages).withWatermark("arrival_time", late_after)
+def province_stats_updates(messages: DataFrame) -> DataFrame:
+    weather = msg.weather_messages(messages)
     return windows.province_stats(weather)
 
 

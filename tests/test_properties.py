@@ -136,7 +136,7 @@ def test_weather_numbers_match_model(spark, cells):
 VALUES = st.sampled_from(['1', '-2.5', '1e3', 'NaN', 'Infinity', '-Infinity', '"7"', '"a"', 'null', 'true',
                           '[1]', '{"n": 1}', '01', '1.', '+1', "'q'", '"\\u00e9"', '2E-2', '-0'])
 KEYS = st.sampled_from(['x', 'usid', 'x', 'meta', 'é'])
-TAILS = st.sampled_from(['', ' ', '\n', ' x', '}', ',{}', '  \t'])
+TAILS = st.sampled_from(['', ' ', '\n', ' x', '}', ',{}', '  \t', ']', '] x', '],[{}'])
 
 
 def model_payload(text_: str):

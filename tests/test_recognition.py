@@ -14,8 +14,8 @@ def test_held_out_accuracy_beats_chance(spark, root):
 
 
 def test_held_out_subjects_are_not_trained_on(spark):
-    rows = [(u, "A", None, 1.0) for u in range(1600, 1609)]
+    rows = [(u, "A", None, f) for u in range(1600, 2000) for f in (1.0, 2.0)]
     feats = spark.createDataFrame(rows, "usid int, action string, window_start timestamp, f double")
     split = recognition.split_subjects(feats, holdout_every=4).collect()
-    held = {r["usid"] for r in split if r["held_out"]}
-    assert len(held) == 3 and len(split) == 9
+    held, trained = ({r["usid"] for r in split if r["held_out"] == side} for side in (True, False))
+    assert not held & trained and len(held | trained) == 400 and 70 <= len(held) <= 130
