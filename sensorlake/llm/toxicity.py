@@ -97,7 +97,8 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, max_f
     """
     chosen = (labels.where("doc_id is not null and toxic in (0, 1)").select(F.col("doc_id").alias("id"), "toxic")
               .dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(max_documents))
-    known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null").join(chosen, "id")
+    # ``max_documents`` rows at most, so the texts stay where they are.
+    known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null").join(F.broadcast(chosen), "id")
 
     def count(batches):
         for batch in batches:
