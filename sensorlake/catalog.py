@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from .plans import index, ingest, motion, recognition, topics, weather
+from .plans import delivery, index, ingest, motion, profiles, recognition, topics, weather
 from .streaming import jobs as streaming
 
-_MODULES = (motion, weather, ingest, topics, index, recognition, streaming)
+_MODULES = (motion, weather, ingest, topics, index, profiles, delivery, recognition, streaming)
 
 NAMES = [
     "ingest_motion", "capped_ingest_motion", "motion_to_jsonl", "motion_line_rejects", "motion_ingest_audit",
@@ -17,10 +17,12 @@ NAMES = [
     "consumer_lag", "read_latest_stats", "compact_stat_writes", "stale_writes", "index_drift",
     "backfill_signal_stats",
     "malformed_messages", "message_key_drift", "duplicate_payloads", "late_messages", "topic_minute_counts",
+    "catch_up_signal_stats", "motion_session_summary", "weather_station_profile", "monthly_province_climate",
+    "split_message_keys", "reconcile_motion_topic",
     "activity_recognition",
     "stream_ingest_motion", "stream_ingest_weather", "stream_relay_topics", "stream_motion_raw",
     "stream_activity_counts", "stream_signal_stats", "stream_weather_stamped", "stream_province_stats",
-    "stream_archive_documents", "run_all_streams",
+    "stream_station_latest", "stream_archive_documents", "run_all_streams",
 ]
 
 

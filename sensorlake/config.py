@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC wall clock (ISO texts carry a literal Z), adaptive
 # execution so that shuffle partitions coalesce and small join sides broadcast only after
@@ -60,3 +60,11 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared root for one run of one job; Spark creates it."""
     return f"{shared_root(spark)}/sensorlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new shared folder and read back: later steps do not compute it again,
+    and the planner knows its real size when it chooses how to join it."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from datetime import datetime, timezone
 
+from pyspark.sql import Column, DataFrame, functions as F
+
+from .. import schemas
 from .latest import latest_per_key
 
 
@@ -13,23 +16,30 @@ def latest_commits(offsets: DataFrame) -> DataFrame:
                           ["consumer", "topic", "part_no"], ["committed_at", "next_offset"])
 
 
-def pending_messages(messages: DataFrame, offsets: DataFrame, consumer: str, topic: str) -> DataFrame:
-    """Messages of ``topic`` at or after ``consumer``'s latest committed offset of their
-    partition; a partition without a commit is read from its earliest offset.
+def _any_of(conditions: list[Column]) -> Column:
+    """OR of ``conditions`` as a balanced tree, so that many partitions make no deep expression."""
+    while len(conditions) > 1:
+        conditions = [a | b for a, b in zip(conditions[::2], conditions[1::2])] + conditions[len(conditions) & ~1:]
+    return conditions[0] if conditions else F.lit(False)
+
+
+def pending_messages(messages: DataFrame, offsets: DataFrame, consumer: str, topic: str) -> tuple[DataFrame, DataFrame]:
+    """The messages of ``topic`` that ``consumer`` has not read, and the commits to store after them.
 
-    The commit table holds one row per partition, so adaptive execution broadcasts it.
+    A partition is read from its latest committed offset, or from its start without one, up to its
+    end as of this call. Positions are one number per broker partition; they become literal bounds
+    on part_no and msg_offset, so the scan skips what was read before, and every later scan of the
+    result sees the same messages even while the topic grows.
     """
-    commits = (latest_commits(offsets)
-               .where((F.col("consumer") == consumer) & (F.col("topic") == topic))
-               .select("part_no", "next_offset"))
-    msgs = messages.where(F.col("topic") == topic)
-    return (msgs.join(commits, "part_no", "left")
-            .where(F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset")))
-            .drop("next_offset"))
-
-
-def new_commits(processed: DataFrame, consumer: str, topic: str) -> DataFrame:
-    """Commit rows after processing ``processed`` messages: next offset = highest offset + 1."""
-    return (processed.groupBy("part_no").agg((F.max("msg_offset") + 1).alias("next_offset"))
-            .select(F.lit(consumer).alias("consumer"), F.lit(topic).alias("topic"), "part_no",
-                    "next_offset", F.current_timestamp().alias("committed_at")))
+    mine = offsets.where((F.col("consumer") == consumer) & (F.col("topic") == topic))
+    starts = {r["part_no"]: r["next_offset"] for r in latest_commits(mine).collect()}
+    part, offset = F.col("part_no"), F.col("msg_offset")
+    messages = messages.where(F.col("topic") == topic)
+    unread = _any_of([~part.isin(*starts)] + [(part == p) & (offset >= start) for p, start in starts.items()])
+    ends = {r["part_no"]: r["end"] for r in
+            messages.where(unread).groupBy("part_no").agg((F.max("msg_offset") + 1).alias("end")).collect()}
+    ranges = [(part == p) & (offset < end) & (offset >= starts[p] if p in starts else F.lit(True))
+              for p, end in ends.items()]
+    now = datetime.now(timezone.utc)
+    commits = [(consumer, topic, p, end, now) for p, end in ends.items()]
+    return messages.where(_any_of(ranges)), messages.sparkSession.createDataFrame(commits, schemas.CONSUMER_OFFSETS)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from .. import schemas
+from ..config import written
 from ..functions import csv, numbers, text
 
 KEPT_COLUMNS = schemas.WEATHER_COLUMNS
@@ -29,12 +30,13 @@ def header_names(lines: DataFrame) -> DataFrame:
     return header.select("path", names.alias("names"))
 
 
-def header_positions(lines: DataFrame) -> DataFrame:
+def header_positions(lines: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """One row per file: ``header_cells``, the 1-based position of the last header cell of each
-    kept column (NULL when absent), its number of ``matches``, and ``kept_columns``."""
+    kept column (NULL when absent), its number of ``matches``, and ``kept_columns``. ``also`` names
+    further columns to find; they don't count as kept."""
     h = header_names(lines)
     cols = [F.col("path"), F.size("names").alias("header_cells")]
-    for name in KEPT_COLUMNS:
+    for name in [*KEPT_COLUMNS, *also]:
         from_end = F.array_position(F.reverse(F.col("names")), F.lit(name))
         cols.append(F.when(from_end > 0, F.size("names") - from_end + 1).cast("int").alias(_pos_col(name)))
         cols.append(F.size(F.filter("names", lambda n: n == F.lit(name))).alias(f"matches_{name}"))
@@ -43,28 +45,30 @@ def header_positions(lines: DataFrame) -> DataFrame:
     return h.select(*cols)
 
 
-def weather_records(lines: DataFrame) -> DataFrame:
+def weather_records(lines: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned weather records, one per non-empty record line of a file whose header keeps at
-    least one column. Carries ``path`` and ``line_no`` besides the eleven typed columns.
+    least one column. Carries ``path`` and ``line_no`` besides the eleven typed columns, and the
+    columns named in ``also`` as cleaned text.
 
-    The per-file header table is small next to the lines; the join is planned as a normal
-    equi-join so that adaptive execution broadcasts it once its measured size is known, and
-    falls back to a shuffle join (with skew splitting) otherwise.
+    The per-file header table is written first, so that the join is planned with its real size and
+    the lines are not shuffled to meet a small table.
     """
-    positions = header_positions(lines).where(F.col("kept_columns") > 0) \
-        .select("path", *[_pos_col(n) for n in KEPT_COLUMNS])
+    names = [*KEPT_COLUMNS, *also]
+    as_text = [*schemas.WEATHER_TEXT, *also]
+    positions = written(header_positions(lines, also).where(F.col("kept_columns") > 0)
+                        .select("path", *[_pos_col(n) for n in names]), "weather_headers")
     records = lines.where((F.col("line_no") > 1) & (F.col("value") != ""))
     # Only the kept cells are unquoted and cleaned, each once, in its own projection.
     joined = records.join(positions, "path", "inner").withColumn("_cells", csv.raw_cells(F.col("value")))
     raw = joined.select("path", "line_no", *[
-        F.get(F.col("_cells"), F.col(_pos_col(n)) - 1).alias(n) for n in KEPT_COLUMNS])
-    picked = raw.select("path", "line_no", *[text.clean_text(csv.unquote(F.col(n))).alias(n) for n in KEPT_COLUMNS])
+        F.get(F.col("_cells"), F.col(_pos_col(n)) - 1).alias(n) for n in names])
+    picked = raw.select("path", "line_no", *[text.clean_text(csv.unquote(F.col(n))).alias(n) for n in names])
     dotted = picked.select("path", "line_no", *[
-        (F.col(n) if n in schemas.WEATHER_TEXT else F.replace(F.col(n), F.lit(","), F.lit("."))).alias(n)
-        for n in KEPT_COLUMNS])
+        (F.col(n) if n in as_text else F.replace(F.col(n), F.lit(","), F.lit("."))).alias(n)
+        for n in names])
     out = [F.col("path"), F.col("line_no")]
-    for name in KEPT_COLUMNS:
-        if name in schemas.WEATHER_TEXT:
+    for name in names:
+        if name in as_text:
             out.append(F.col(name))
         elif name in schemas.WEATHER_INT:
             out.append(numbers.dotted_int(F.col(name)).alias(name))
@@ -79,7 +83,10 @@ def clean_weather(lines: DataFrame) -> DataFrame:
 
 
 def line_shapes(lines: DataFrame) -> DataFrame:
-    """Every line with its file's ``header_cells`` and its own ``cells`` count (NULL on line 1)."""
-    headers = header_positions(lines).select("path", "header_cells", "kept_columns")
-    return (lines.join(headers, "path", "left")
-            .withColumn("cells", F.when(F.col("line_no") > 1, F.size(csv.raw_cells(F.col("value"))))))
+    """Lines counted per file and shape: (path, place, cells, n, header_cells, kept_columns), where place
+    is header, empty or record and ``cells`` is NULL but for records. Only counts are joined with the headers."""
+    place = F.when(F.col("line_no") == 1, "header").when(F.col("value") == "", "empty").otherwise("record")
+    counts = (lines.select("path", place.alias("place"), "value")
+              .groupBy("path", "place", F.when(F.col("place") == "record", F.size(csv.raw_cells(F.col("value")))).alias("cells"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    return counts.join(header_positions(lines).select("path", "header_cells", "kept_columns"), "path", "left")

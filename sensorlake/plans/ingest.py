@@ -5,23 +5,51 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, Window, functions as F
 
 from .. import schemas
 from ..config import run_folder
 from ..operators import messages as msg, motion_lines as ml, weather_csv as wc
 from ..sinks import topics
-from ..sources.tables import read_table
+from ..sinks.fs import exists, is_dir
+from ..sources.files import read_text_lines
+from ..sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
 
-def _motion_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "motion_lines")
+def motion_folder_lines(spark: SparkSession, root: str, numbered: bool = False) -> DataFrame:
+    """Lines of the files in those of the four sensor folders that exist below ``root``."""
+    folders = tuple(f for f in ml.SENSOR_FOLDERS if is_dir(spark, f"{root}/{f}"))
+    return read_text_lines(spark, root, folders, numbered=numbered) if folders \
+        else spark.createDataFrame([], schemas.LINES)
+
+
+def weather_folder_lines(spark: SparkSession, root: str, folder: str = "aemet/") -> DataFrame:
+    """Lines of the station CSV files in ``folder`` below ``root``."""
+    return read_text_lines(spark, root, (folder,)) if is_dir(spark, f"{root}/{folder}") \
+        else spark.createDataFrame([], schemas.LINES)
+
+
+def _motion_lines(spark: SparkSession, tables_dir: str, numbered: bool = True) -> DataFrame:
+    """Table ``motion_lines``, or the raw sensor files below ``tables_dir`` if there is no such table."""
+    if exists(spark, table_path(tables_dir, "motion_lines")):
+        return read_table(spark, tables_dir, "motion_lines")
+    return motion_folder_lines(spark, tables_dir, numbered)
 
 
 def _weather_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "weather_lines")
+    """Table ``weather_lines``, or the raw CSV files below ``tables_dir`` if there is no such table."""
+    if exists(spark, table_path(tables_dir, "weather_lines")):
+        return read_table(spark, tables_dir, "weather_lines")
+    return weather_folder_lines(spark, tables_dir)
+
+
+def _publish(records: DataFrame, topic: str, columns: list[str], target: str, fmt: str, options: dict | None) -> int:
+    counted = Observation("published")
+    messages = topics.as_messages(records, topic, columns).observe(counted, F.count(F.lit(1)).alias("n"))
+    topics.write_topic(messages, target, fmt, options)
+    return counted.get["n"]
 
 
 # ---- motion -------------------------------------------------------------------------------
@@ -29,18 +57,14 @@ def _weather_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_motion(records: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None) -> int:
     """Publish one JSON message with all seven keys per record to topic smart; returns the
     number of messages published."""
-    topics.write_topic(topics.as_messages(records, schemas.MOTION_TOPIC, schemas.MOTION_COLUMNS),
-                       target, fmt, options)
-    if fmt == "kafka":
-        return -1
-    return topics.read_topic_folder(records.sparkSession, target, schemas.MOTION_TOPIC, fmt).count()
+    return _publish(records, schemas.MOTION_TOPIC, schemas.MOTION_COLUMNS, target, fmt, options)
 
 
 def ingest_motion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the motion lines of the four sensor folders and publish them to topic smart.
     Returns the published messages decoded back into the seven typed columns."""
     target = run_folder(spark, "ingest_motion")
-    published = publish_motion(ml.motion_records(_motion_lines(spark, tables_dir)), target)
+    published = publish_motion(ml.motion_records(_motion_lines(spark, tables_dir, numbered=False)), target)
     log.info("published %d motion messages to topic smart at %s", published, target)
     return msg.decode_motion(topics.read_topic_folder(spark, target, schemas.MOTION_TOPIC))
 
@@ -49,12 +73,10 @@ def capped_ingest_motion(spark: SparkSession, tables_dir: str, max_rows: int = 1
     """Motion ingestion that publishes at most ``max_rows`` validated records.
 
     The cap is a limit on the validated records: each scan task stops reading once it has
-    produced ``max_rows`` of them, and at most ``max_rows`` are published in total. The lines
-    are read without spreading them over more tasks first, since that exchange would consume
-    the whole table before the limit could stop the scan.
+    produced ``max_rows`` of them, and at most ``max_rows`` are published in total.
     """
     target = run_folder(spark, "capped_ingest_motion")
-    lines = read_table(spark, tables_dir, "motion_lines", spread=False)
+    lines = _motion_lines(spark, tables_dir, numbered=False)
     published = publish_motion(ml.motion_records(lines).limit(max_rows), target)
     log.info("published %d of at most %d motion messages to topic smart at %s", published, max_rows, target)
     return msg.decode_motion(topics.read_topic_folder(spark, target, schemas.MOTION_TOPIC))
@@ -64,7 +86,7 @@ def motion_to_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write validated motion records, without the sensor tag, as a folder of JSON Lines."""
     target = f"{run_folder(spark, 'motion_to_jsonl')}/jsonl"
     cols = [c for c in schemas.MOTION_COLUMNS if c != "sensor"]
-    (ml.motion_records(_motion_lines(spark, tables_dir)).select(*cols)
+    (ml.motion_records(_motion_lines(spark, tables_dir, numbered=False)).select(*cols)
      .write.option("ignoreNullFields", "false").json(target))
     schema = schemas.struct(*[(f.name, f.dataType) for f in schemas.MOTION.fields if f.name != "sensor"])
     return spark.read.schema(schema).json(target)
@@ -114,18 +136,15 @@ def motion_clock_regressions(spark: SparkSession, tables_dir: str, chunk_lines:
 
 def publish_weather(records: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None) -> int:
     """Publish one JSON message per cleaned record to topic aemet; returns the count."""
-    topics.write_topic(topics.as_messages(records, schemas.WEATHER_TOPIC, schemas.WEATHER_COLUMNS),
-                       target, fmt, options)
-    if fmt == "kafka":
-        return -1
-    return topics.read_topic_folder(records.sparkSession, target, schemas.WEATHER_TOPIC, fmt).count()
+    return _publish(records, schemas.WEATHER_TOPIC, schemas.WEATHER_COLUMNS, target, fmt, options)
 
 
-def ingest_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean the weather CSV lines to the eleven whitelisted columns and publish them to topic
-    aemet. Returns the published messages decoded back."""
+def ingest_weather(spark: SparkSession, tables_dir: str, max_rows: int | None = None) -> DataFrame:
+    """Clean the weather CSV lines to the eleven whitelisted columns and publish them, or at most
+    ``max_rows`` of them, to topic aemet. Returns the published messages decoded back."""
     target = run_folder(spark, "ingest_weather")
-    published = publish_weather(wc.clean_weather(_weather_lines(spark, tables_dir)), target)
+    records = wc.clean_weather(_weather_lines(spark, tables_dir))
+    published = publish_weather(records if max_rows is None else records.limit(max_rows), target)
     log.info("published %d weather messages to topic aemet at %s", published, target)
     return msg.decode_weather(topics.read_topic_folder(spark, target, schemas.WEATHER_TOPIC))
 
@@ -142,16 +161,19 @@ def weather_header_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weather_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per CSV file: header cells, kept columns, records, empty lines, short and long rows."""
-    lines = wc.line_shapes(_weather_lines(spark, tables_dir))
-    later = F.col("line_no") > 1
-    record = later & (F.col("value") != "")
-    return lines.groupBy("path").agg(
+    shapes = wc.line_shapes(_weather_lines(spark, tables_dir))
+    record, cells, header = F.col("place") == "record", F.col("cells"), F.col("header_cells")
+
+    def total(condition):
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    return shapes.groupBy("path").agg(
         F.max("header_cells").cast("int").alias("header_cells"),
         F.max("kept_columns").cast("int").alias("kept_columns"),
-        F.count_if(record).alias("records"),
-        F.count_if(later & (F.col("value") == "")).alias("empty_lines"),
-        F.count_if(record & (F.col("cells") < F.col("header_cells"))).alias("short_rows"),
-        F.count_if(record & (F.col("cells") > F.col("header_cells"))).alias("long_rows"),
+        total(record).alias("records"),
+        total(F.col("place") == "empty").alias("empty_lines"),
+        total(record & (cells < header)).alias("short_rows"),
+        total(record & (cells > header)).alias("long_rows"),
     )
 
 

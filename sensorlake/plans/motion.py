@@ -10,6 +10,7 @@ from .. import schemas
 from ..config import run_folder
 from ..operators import latest, messages as msg, offsets, windows
 from ..sinks import tables as sink
+from ..sinks.fs import is_dir
 from ..sources.tables import read_table
 
 
@@ -34,20 +35,20 @@ def write_motion_raw(messages: DataFrame, target: str) -> None:
      .write.mode("append").parquet(f"{target}/malformed"))
 
 
-def motion_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+def motion_raw(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Decode topic smart into the seven typed motion columns, appended to index ``data``."""
-    target = run_folder(spark, "motion_raw")
+    target = target or run_folder(spark, "motion_raw")
     write_motion_raw(_topic(spark, tables_dir), target)
     return spark.read.parquet(f"{target}/data")
 
 
 # ---- window aggregates --------------------------------------------------------------------
 
-def activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def activity_counts(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Messages per sensor, action and minute, upserted by key into ``activity_count``."""
     rows = windows.activity_counts(msg.motion_messages(_topic(spark, tables_dir)))
-    target = f"{run_folder(spark, 'activity_counts')}/activity_count"
-    sink.upsert(rows, target)
+    target = f"{target or run_folder(spark, 'activity_counts')}/activity_count"
+    sink.upsert(rows, target, schemas.ACTIVITY_KEY)
     return sink.read_latest(spark, target, schemas.ACTIVITY_KEY).select(*schemas.ACTIVITY_COUNT_COLUMNS)
 
 
@@ -56,11 +57,11 @@ def signal_stats_rows(messages: DataFrame) -> DataFrame:
     return windows.signal_stats(msg.motion_messages(messages))
 
 
-def signal_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def signal_stats(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """The flagship job: signal measures per sensor, action and minute, upserted by key."""
     rows = signal_stats_rows(_topic(spark, tables_dir))
-    target = f"{run_folder(spark, 'signal_stats')}/signal_stats"
-    sink.upsert(rows, target)
+    target = f"{target or run_folder(spark, 'signal_stats')}/signal_stats"
+    sink.upsert(rows, target, schemas.SIGNAL_KEY)
     return sink.read_latest(spark, target, schemas.SIGNAL_KEY).select(*schemas.SIGNAL_STATS_COLUMNS)
 
 
@@ -84,41 +85,50 @@ def closed_windows(spark: SparkSession, tables_dir: str, as_of: str = "2026-03-0
 
 # ---- restart from committed offsets -------------------------------------------------------
 
-def _resume(spark: SparkSession, tables_dir: str, consumer: str, topic: str):
-    pending = offsets.pending_messages(_topic(spark, tables_dir),
-                                       read_table(spark, tables_dir, "consumer_offsets"), consumer, topic)
-    return pending, run_folder(spark, consumer)
+def start_resume(spark: SparkSession, tables_dir: str, consumer: str, topic: str,
+                 target: str | None) -> tuple[DataFrame, DataFrame, str]:
+    """The messages ``consumer`` has not read, the commits to store after them, and the job's folder.
 
+    Commits come from table ``consumer_offsets`` and from ``<target>/consumer_offsets``, where earlier
+    runs with the same ``target`` left theirs."""
+    log = read_table(spark, tables_dir, "consumer_offsets")
+    target = target or run_folder(spark, consumer)
+    if is_dir(spark, f"{target}/consumer_offsets"):
+        log = log.unionByName(spark.read.schema(schemas.CONSUMER_OFFSETS).parquet(f"{target}/consumer_offsets"))
+    return *offsets.pending_messages(_topic(spark, tables_dir), log, consumer, topic), target
 
-def _commit(pending: DataFrame, target: str, consumer: str, topic: str) -> None:
-    offsets.new_commits(pending, consumer, topic).write.mode("append").parquet(f"{target}/consumer_offsets")
 
+def commit(commits: DataFrame, target: str) -> None:
+    """Store commits for the next run. Jobs call this last: a run that stops before it is repeated."""
+    commits.write.mode("append").parquet(f"{target}/consumer_offsets")
 
-def resume_motion_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def resume_motion_raw(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Decode smart messages at or after consumer motion_raw's committed offsets, append them
     to ``data`` and commit the new offsets."""
-    pending, target = _resume(spark, tables_dir, "motion_raw", schemas.MOTION_TOPIC)
+    pending, commits, target = start_resume(spark, tables_dir, "motion_raw", schemas.MOTION_TOPIC, target)
     msg.decode_motion(pending, keep=("part_no", "msg_offset")).write.mode("append").parquet(f"{target}/data")
-    _commit(pending, target, "motion_raw", schemas.MOTION_TOPIC)
+    commit(commits, target)
     return spark.read.parquet(f"{target}/data")
 
 
-def resume_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def resume_activity_counts(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Count only smart messages after consumer activity_counts' commits; upsert and commit."""
-    pending, target = _resume(spark, tables_dir, "activity_counts", schemas.MOTION_TOPIC)
+    pending, commits, target = start_resume(spark, tables_dir, "activity_counts", schemas.MOTION_TOPIC, target)
     rows = windows.activity_counts(msg.decode_motion(pending, keep=("arrival_time",)))
-    sink.upsert(rows, f"{target}/activity_count")
-    _commit(pending, target, "activity_counts", schemas.MOTION_TOPIC)
+    sink.upsert(rows, f"{target}/activity_count", schemas.ACTIVITY_KEY)
+    commit(commits, target)
     return sink.read_latest(spark, f"{target}/activity_count", schemas.ACTIVITY_KEY) \
         .select(*schemas.ACTIVITY_COUNT_COLUMNS)
 
 
-def resume_signal_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Signal statistics of smart messages after consumer signal_stats' commits; upsert and commit."""
-    pending, target = _resume(spark, tables_dir, "signal_stats", schemas.MOTION_TOPIC)
+def resume_signal_stats(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Signal statistics of smart messages after consumer signal_stats' commits; upsert and commit.
+    Windows cut by the stop hold only what came after it; ``catch_up_signal_stats`` completes them."""
+    pending, commits, target = start_resume(spark, tables_dir, "signal_stats", schemas.MOTION_TOPIC, target)
     rows = windows.signal_stats(msg.decode_motion(pending, keep=("arrival_time",)))
-    sink.upsert(rows, f"{target}/signal_stats")
-    _commit(pending, target, "signal_stats", schemas.MOTION_TOPIC)
+    sink.upsert(rows, f"{target}/signal_stats", schemas.SIGNAL_KEY)
+    commit(commits, target)
     return sink.read_latest(spark, f"{target}/signal_stats", schemas.SIGNAL_KEY) \
         .select(*schemas.SIGNAL_STATS_COLUMNS)
 
@@ -168,3 +178,36 @@ def read_data_index(spark: SparkSession, target: str) -> DataFrame:
         return spark.createDataFrame([], schemas.struct(("part_no", schemas.I), ("msg_offset", schemas.L),
                                                         *[(f.name, f.dataType) for f in schemas.MOTION.fields]))
     return df.select(*cols)
+
+
+def catch_up_signal_stats(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Bring the signal statistics index up to date after a stop.
+
+    Every window with a message that consumer signal_stats has not read is computed anew over all its
+    messages, read and unread, and replaces its row or is added; other rows stay. The index is the one
+    an earlier run left in ``target``, at first that of table ``stat_writes``. It is written as a new
+    version before the offsets are committed, so a run that stops in between can simply be repeated.
+    """
+    pending, commits, target = start_resume(spark, tables_dir, "signal_stats", schemas.MOTION_TOPIC, target)
+    table = f"{target}/signal_stats"
+    index = sink.read_current(spark, table) if sink.current_version(spark, table) \
+        else current_index(read_table(spark, tables_dir, "stat_writes")).select(*schemas.SIGNAL_STATS_COLUMNS)
+    # No window before that of the earliest unread message changes; this bound reaches the scan.
+    first = pending.agg(F.date_trunc("minute", F.min("arrival_time"))).first()[0]
+    if first is not None:
+        unread = windows.activity_counts(msg.decode_motion(pending, keep=("arrival_time",))) \
+            .select(*schemas.SIGNAL_KEY, F.lit(True).alias("touched"))
+        recent = signal_stats_rows(_topic(spark, tables_dir).where(F.col("arrival_time") >= F.lit(first)))
+        # One row per key and source: a key with an unread message takes the new measures, others keep theirs.
+        values = F.struct(*schemas.SIGNAL_MEASURES)
+        sides = (index.select(*schemas.SIGNAL_KEY, values.alias("old"))
+                 .unionByName(recent.select(*schemas.SIGNAL_KEY, values.alias("new")), allowMissingColumns=True)
+                 .unionByName(unread, allowMissingColumns=True))
+        merged = sides.groupBy(*schemas.SIGNAL_KEY).agg(F.max("old").alias("old"), F.max("new").alias("new"),
+                                                        F.max("touched").alias("touched"))
+        index = (merged.withColumn("row", F.when(F.col("touched"), F.col("new")).otherwise(F.col("old")))
+                 .where(F.col("row").isNotNull()).select(*schemas.SIGNAL_KEY, "row.*")
+                 .select(*schemas.SIGNAL_STATS_COLUMNS))
+    sink.write_version(index, table)
+    commit(commits, target)
+    return sink.read_current(spark, table)

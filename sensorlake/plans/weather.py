@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from .. import schemas
 from ..config import run_folder
 from ..functions.timefmt import iso_utc
-from ..operators import messages as msg, offsets, windows
+from ..operators import messages as msg, windows
 from ..sources.tables import read_table
+from .motion import commit, start_resume
 
 
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,34 +34,29 @@ def write_weather_stamped(messages: DataFrame, target: str) -> None:
      .write.mode("append").parquet(f"{target}/malformed"))
 
 
-def weather_stamped(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weather_stamped(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Decode topic aemet into the eleven typed columns plus the ingest stamp ``ts``."""
-    target = run_folder(spark, "weather_stamped")
+    target = target or run_folder(spark, "weather_stamped")
     write_weather_stamped(_topic(spark, tables_dir), target)
     return spark.read.parquet(f"{target}/aemet")
 
 
-def province_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def province_stats(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Per province and minute: readings, mean temperature, total rain and peak gust,
     appended to ``aemet_stats_por_provincia``."""
     rows = windows.province_stats(msg.weather_messages(_topic(spark, tables_dir)))
-    target = f"{run_folder(spark, 'province_stats')}/aemet_stats_por_provincia"
+    target = f"{target or run_folder(spark, 'province_stats')}/aemet_stats_por_provincia"
     rows.write.mode("append").parquet(target)
     return spark.read.parquet(target)
 
 
-def resume_province_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def resume_province_stats(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Province summary of aemet messages at or after consumer province_stats' committed
     offsets; appended, then the new offsets are committed."""
-    consumer = "province_stats"
-    pending = offsets.pending_messages(_topic(spark, tables_dir),
-                                       read_table(spark, tables_dir, "consumer_offsets"),
-                                       consumer, schemas.WEATHER_TOPIC)
-    target = run_folder(spark, consumer)
+    pending, commits, target = start_resume(spark, tables_dir, "province_stats", schemas.WEATHER_TOPIC, target)
     rows = windows.province_stats(msg.decode_weather(pending, keep=("arrival_time",)))
     rows.write.mode("append").parquet(f"{target}/aemet_stats_por_provincia")
-    (offsets.new_commits(pending, consumer, schemas.WEATHER_TOPIC)
-     .write.mode("append").parquet(f"{target}/consumer_offsets"))
+    commit(commits, target)
     return spark.read.parquet(f"{target}/aemet_stats_por_provincia")
 
 
@@ -73,7 +69,7 @@ def fold_name(name: str | None) -> str | None:
 
 
 @F.pandas_udf(T.StringType())
-def _fold(names: pd.Series) -> pd.Series:
+def folded(names: pd.Series) -> pd.Series:
     return names.map(fold_name)
 
 
@@ -85,8 +81,7 @@ def province_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     names = (msg.weather_messages(_topic(spark, tables_dir)).where(F.col("provincia").isNotNull())
              .groupBy("provincia").agg(F.count(F.lit(1)).alias("n")))
-    folded = names.withColumn("fold", _fold("provincia"))
-    return (folded.groupBy("fold")
+    return (names.withColumn("fold", folded("provincia")).groupBy("fold")
             .agg(F.array_sort(F.collect_list("provincia")).alias("variants"), F.sum("n").alias("messages"))
             .where(F.size("variants") >= 2)
             .select("fold", "variants", F.col("messages").cast("long").alias("messages")))

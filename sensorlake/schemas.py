@@ -27,6 +27,10 @@ LINES = struct(("path", S), ("line_no", I), ("value", S))
 # Broker records of the message topics.
 TOPIC_MESSAGES = struct(("topic", S), ("part_no", I), ("msg_offset", L), ("arrival_time", TS), ("payload", B))
 
+# Broker records whose producers set keys and headers.
+KEYED_MESSAGES = struct(("topic", S), ("part_no", L), ("msg_offset", L), ("arrival_time", TS), ("msg_key", B),
+                        ("headers", T.ArrayType(struct(("name", S), ("value", S)))), ("payload", B))
+
 SIGNAL_MEASURES = ["avg_magnitude", "sma", "std_x", "std_y", "std_z", "range_x", "range_y", "range_z",
                    "unique_users", "sample_cnt"]
 SIGNAL_STATS_COLUMNS = ["sensor", "action"] + SIGNAL_MEASURES + ["window_start"]

@@ -8,7 +8,8 @@ folders and commit markers (no table format is required).
   overwritten or deleted.
 * Append index: committed batches, where rows whose key is already in the index are left out,
   so overlapping deliveries add nothing.
-* Keyed upsert log: committed batches; readers take the row of the highest batch per key.
+* Keyed upsert log: committed batches; readers take the row of the highest batch per key, from the
+  newest snapshot and the batches after it.
 * Versioned table: a full rewrite goes to ``version=N/``; readers take the highest version
   whose write has finished (``_SUCCESS``), so the old version serves until the new one is
   complete and no reader sees a moment of missing keys.
@@ -50,14 +51,14 @@ def commit_batch(df: DataFrame, target: str, batch_id: int) -> bool:
     return fs.create_once(spark, marker, attempt)
 
 
-def committed_paths(spark: SparkSession, target: str, up_to: int | None = None) -> list[str]:
-    ids = [i for i in committed_batches(spark, target) if up_to is None or i <= up_to]
+def committed_paths(spark: SparkSession, target: str, up_to: int | None = None, after: int = -1) -> list[str]:
+    ids = [i for i in committed_batches(spark, target) if i > after and (up_to is None or i <= up_to)]
     return [f"{target}/{fs.read_text(spark, f'{target}/_commits/{i}')}" for i in ids]
 
 
-def read_committed(spark: SparkSession, target: str, up_to: int | None = None) -> DataFrame | None:
+def read_committed(spark: SparkSession, target: str, up_to: int | None = None, after: int = -1) -> DataFrame | None:
     """Rows of the committed batches (with their ``batch_id``), or None when there are none."""
-    paths = committed_paths(spark, target, up_to)
+    paths = committed_paths(spark, target, up_to, after)
     if not paths:
         return None
     return spark.read.option("basePath", target).parquet(*paths).drop("attempt")
@@ -92,9 +93,17 @@ def append_once(df: DataFrame, target: str, batch_id: int, key: list[str]) -> bo
 
 # ---- keyed upsert log ---------------------------------------------------------------------
 
-def upsert_batch(df: DataFrame, target: str, batch_id: int) -> None:
-    """Write one batch of keyed rows; a retry of a committed batch id adds nothing."""
-    commit_batch(df, target, batch_id)
+SNAPSHOT_EVERY = 100
+
+
+def upsert_batch(df: DataFrame, target: str, batch_id: int, keys: list[str], order: list[str] | None = None) -> None:
+    """Write one batch of keyed rows; a retry of a committed batch id adds nothing.
+
+    Every ``SNAPSHOT_EVERY`` batches the table as it stands is written beside the log, so that readers
+    open one snapshot and the few batches after it, however long the log has grown."""
+    spark = df.sparkSession
+    if commit_batch(df, target, batch_id) and (batch_id + 1) % SNAPSHOT_EVERY == 0:
+        commit_batch(_latest(spark, target, keys, order), f"{target}/_snapshots", batch_id)
 
 
 def next_batch_id(spark: SparkSession, target: str) -> int:
@@ -102,20 +111,33 @@ def next_batch_id(spark: SparkSession, target: str) -> int:
     return (max(ids) + 1) if ids else 0
 
 
-def upsert(df: DataFrame, target: str, batch_id: int | None = None) -> int:
+def upsert(df: DataFrame, target: str, keys: list[str], batch_id: int | None = None) -> int:
     """Upsert ``df`` into the keyed log at ``target`` as a new batch; returns its batch id."""
     if batch_id is None:
         batch_id = next_batch_id(df.sparkSession, target)
-    upsert_batch(df, target, batch_id)
+    upsert_batch(df, target, batch_id, keys)
     return batch_id
 
 
-def read_latest(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
-    """The keyed table as it stands: per key (NULL equal to NULL) the row of the highest batch."""
-    log = read_committed(spark, target)
+def _latest(spark: SparkSession, target: str, keys: list[str], order: list[str] | None) -> DataFrame:
+    """The surviving row per key, with the batch that wrote it as ``written_by``."""
+    snapshots = committed_batches(spark, f"{target}/_snapshots")
+    after = snapshots[-1] if snapshots else -1
+    log = read_committed(spark, target, after=after)
+    if log is not None:
+        log = log.withColumnRenamed("batch_id", "written_by")
+    if snapshots:
+        kept = read_committed(spark, f"{target}/_snapshots", after=after - 1).drop("batch_id")
+        log = kept if log is None else kept.unionByName(log)
     if log is None:
         raise FileNotFoundError(f"no committed batch under {target}")
-    return latest_per_key(log, keys, ["batch_id"]).drop("batch_id")
+    return latest_per_key(log, keys, order or ["written_by"])
+
+
+def read_latest(spark: SparkSession, target: str, keys: list[str], order: list[str] | None = None) -> DataFrame:
+    """The keyed table as it stands: per key (NULL equal to NULL) the row of the highest batch, or the
+    row with the greatest ``order`` columns, whichever batch brought it."""
+    return _latest(spark, target, keys, order).drop("written_by")
 
 
 def compact_log(spark: SparkSession, target: str, keys: list[str], table: str) -> str:

@@ -6,33 +6,35 @@ files: paths are relative to the dataset root and lines are numbered from 1 with
 
 from __future__ import annotations
 
-import re
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from ..config import written
 
 
-def read_text_lines(spark: SparkSession, root: str, name_glob: str = "*", numbered: bool = True) -> DataFrame:
-    """Every line of every file under ``root`` whose name matches ``name_glob``, as
+def read_text_lines(spark: SparkSession, root: str, folders: tuple[str, ...] = ("",), name_glob: str = "*",
+                    numbered: bool = True) -> DataFrame:
+    """Every line of every file below ``folders`` of ``root`` whose name matches ``name_glob``, as
     (path, line_no, value).
 
-    With ``numbered`` each file is read whole and split into lines, which gives exact line
-    numbers (needed for CSV headers) but keeps one file in one task. Without it the files are
-    read splittably line by line and ``line_no`` is NULL, which suits the motion files, whose
-    rules never look at line numbers. Undecodable bytes become U+FFFD; a trailing CR stays on
-    its line and is stripped later like other white space. Spark skips names starting with
-    '.' or '_'.
+    LF, CR and CRLF each end a line, undecodable bytes become U+FFFD, and Spark skips names that
+    start with '.' or '_'. Large files are read in many tasks. With ``numbered`` the lines are first
+    copied to a shared folder with their place in their block of the file; the line counts of the
+    blocks before it then give each line its number. Without it ``line_no`` is NULL, which suits the
+    motion files, whose rules never look at line numbers.
     """
     root = root.rstrip("/")
-    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", name_glob)
-    if numbered:
-        df = reader.text(root, wholetext=True).select(F.col("_metadata.file_path").alias("file"), "value")
-        lines = F.split(F.col("value"), "\n", -1)
-        # A final newline ends the last line rather than starting an empty one.
-        lines = F.when(F.col("value").endswith("\n"), F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
-        df = df.select("file", F.posexplode(lines).alias("pos", "value")) \
-            .withColumn("line_no", (F.col("pos") + 1).cast("int")).drop("pos")
-    else:
-        df = reader.text(root).select(F.col("_metadata.file_path").alias("file"), "value") \
-            .withColumn("line_no", F.lit(None).cast("int"))
-    prefix = "^(file:)?" + re.escape(root.removeprefix("file:")) + "/"
-    return df.select(F.regexp_replace("file", prefix, "").alias("path"), "line_no", "value")
+    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", name_glob)
+             .text([f"{root}/{folder}" for folder in folders])
+             .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("place"), F.make_valid_utf8("value").alias("value")))
+    base = F.lit("/" + root.split(":", 1)[-1].strip("/") + "/")
+    path = F.expr("substring(file, locate(base, file) + length(base))")
+    if not numbered:
+        return lines.withColumn("base", base).select(path.alias("path"), F.lit(None).cast("int").alias("line_no"), "value")
+    lines = written(lines, "text_lines")
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = written(lines.groupBy("file", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+                     .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n"), "text_blocks")
+    number = F.col("place") - F.col("first") + F.col("before") + 1
+    return (lines.join(blocks, ["file", "block"]).withColumn("base", base)
+            .select(path.alias("path"), number.cast("int").alias("line_no"), "value"))

@@ -11,6 +11,7 @@ TABLE_SCHEMAS = {
     "motion_lines": schemas.LINES,
     "weather_lines": schemas.LINES,
     "topic_messages": schemas.TOPIC_MESSAGES,
+    "keyed_messages": schemas.KEYED_MESSAGES,
     "stat_writes": schemas.STAT_WRITES,
     "consumer_offsets": schemas.CONSUMER_OFFSETS,
 }
@@ -20,25 +21,12 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Batch read of ``<tables_dir>/<name>.parquet`` with its declared schema.
-
-    A Parquet file is split by row groups, so a small table written as one row group scans
-    in a single task. With ``spread``, a scan that yields fewer tasks than the cluster has
-    cores is spread over all cores with a round-robin exchange before the per-row parsing;
-    a large table already scans in many tasks and is left as it is.
-    """
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Batch read of ``<tables_dir>/<name>.parquet`` with its declared schema."""
     reader = spark.read
     if name in TABLE_SCHEMAS:
         reader = reader.schema(TABLE_SCHEMAS[name])
-    df = reader.parquet(table_path(tables_dir, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            # Round-robin keeps column pruning: the scan still reads only the columns the
-            # job uses, which a hash of chosen columns would not.
-            df = df.repartition(cores)
-    return df
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from .. import schemas
 from ..config import run_folder
 from ..operators import messages as msg, motion_lines as ml, weather_csv as wc, windows
+from ..operators.latest import latest_per_key
 from ..plans.topics import documents, with_body
 from ..plans.weather import stamp
 from ..sinks import tables as sink, topics
@@ -32,11 +33,11 @@ def append_stream(df: DataFrame, path: str, checkpoint: str, live: bool = False,
     return _trigger(w, live, interval).start()
 
 
-def upsert_stream(df: DataFrame, target: str, checkpoint: str, live: bool = False,
+def upsert_stream(df: DataFrame, target: str, checkpoint: str, keys: list[str], live: bool = False,
                   interval: str = "5 seconds", name: str | None = None):
     """Start an update-mode query whose every micro-batch is upserted into the keyed log."""
     w = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda batch, batch_id: sink.upsert_batch(batch, target, batch_id)))
+         .foreachBatch(lambda batch, batch_id: sink.upsert_batch(batch, target, batch_id, keys)))
     if name:
         w = w.queryName(name)
     return _trigger(w, live, interval).start()
@@ -88,7 +89,7 @@ def stream_motion_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def start_activity_counts(messages: DataFrame, root: str, live: bool = False):
     return [upsert_stream(activity_counts_updates(messages), f"{root}/activity_count",
-                          f"{root}/_checkpoints/activity_count", live)]
+                          f"{root}/_checkpoints/activity_count", schemas.ACTIVITY_KEY, live)]
 
 
 def stream_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,7 +102,7 @@ def stream_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def start_signal_stats(messages: DataFrame, root: str, live: bool = False):
     return [upsert_stream(signal_stats_updates(messages), f"{root}/signal_stats",
-                          f"{root}/_checkpoints/signal_stats", live)]
+                          f"{root}/_checkpoints/signal_stats", schemas.SIGNAL_KEY, live)]
 
 
 def stream_signal_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,7 +129,7 @@ def stream_weather_stamped(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def start_province_stats(messages: DataFrame, root: str, live: bool = False):
     return [upsert_stream(province_stats_updates(messages), f"{root}/aemet_stats_por_provincia",
-                          f"{root}/_checkpoints/aemet_stats_por_provincia", live)]
+                          f"{root}/_checkpoints/aemet_stats_por_provincia", schemas.PROVINCE_KEY, live)]
 
 
 def stream_province_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,6 +160,31 @@ def stream_relay_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/topics").select("topic", "source_part_no", "source_offset", "payload")
 
 
+STATION_ORDER = ["arrival_time", "part_no", "msg_offset"]
+
+
+def start_station_latest(messages: DataFrame, root: str, live: bool = False):
+    """Upsert each micro-batch's newest message per station. The log is read by message time, not by
+    batch, so neither a late message nor a repeated batch replaces a newer reading."""
+    aemet = msg.decode_weather(msg.of_topic(messages, schemas.WEATHER_TOPIC), keep=tuple(STATION_ORDER)) \
+        .where(F.col("indicativo").isNotNull())
+
+    def upsert_newest(batch: DataFrame, batch_id: int) -> None:
+        sink.upsert_batch(latest_per_key(batch, ["indicativo"], STATION_ORDER), f"{root}/stations", batch_id,
+                          ["indicativo"], STATION_ORDER)
+
+    w = aemet.writeStream.option("checkpointLocation", f"{root}/_checkpoints/stations").foreachBatch(upsert_newest)
+    return [_trigger(w, live, "5 seconds").start()]
+
+
+def stream_station_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the current reading of every weather station while messages stream in."""
+    root = run_folder(spark, "stream_station_latest")
+    _await(*start_station_latest(_topic_stream(spark, tables_dir), root))
+    return sink.read_latest(spark, f"{root}/stations", ["indicativo"], STATION_ORDER) \
+        .select(*schemas.WEATHER_COLUMNS, "arrival_time")
+
+
 def stream_ingest_motion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate motion lines as their files land and publish them to topic smart."""
     root = run_folder(spark, "stream_ingest_motion")

@@ -61,6 +61,6 @@ def test_flagship_plan_stays_in_the_jvm_and_prunes(spark, root):
 
 def test_line_validation_has_no_shuffle(spark, root):
     from sensorlake.sources.tables import read_table
-    lines = read_table(spark, f"{root}/sf0.01", "motion_lines", spread=False)
+    lines = read_table(spark, f"{root}/sf0.01", "motion_lines")
     text = plan_text(ml.motion_records(lines))
     assert "Exchange" not in text and "EvalPython" not in text

@@ -21,9 +21,9 @@ def test_upsert_latest_wins_with_null_keys(spark):
     target = tempfile.mkdtemp(prefix="upsert-", dir="/tmp")
     first = spark.createDataFrame([("s", None, 1), ("s", "A", 1)], "sensor string, action string, cnt long")
     second = spark.createDataFrame([("s", None, 5)], "sensor string, action string, cnt long")
-    sink.upsert(first, target)
-    sink.upsert(second, target)
-    sink.upsert(second, target, batch_id=1)
+    sink.upsert(first, target, ["sensor", "action"])
+    sink.upsert(second, target, ["sensor", "action"])
+    sink.upsert(second, target, ["sensor", "action"], batch_id=1)
     got = sorted(map(tuple, sink.read_latest(spark, target, ["sensor", "action"]).collect()), key=repr)
     assert got == sorted([("s", None, 5), ("s", "A", 1)], key=repr)
 
@@ -39,8 +39,8 @@ def test_committed_batch_is_written_once(spark):
 def test_compacted_log_equals_latest(spark):
     target = tempfile.mkdtemp(prefix="log-", dir="/tmp")
     table = tempfile.mkdtemp(prefix="compact-", dir="/tmp")
-    sink.upsert(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v long"), target)
-    sink.upsert(spark.createDataFrame([("a", 2)], "k string, v long"), target)
+    sink.upsert(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v long"), target, ["k"])
+    sink.upsert(spark.createDataFrame([("a", 2)], "k string, v long"), target, ["k"])
     sink.compact_log(spark, target, ["k"], table)
     assert sorted(map(tuple, sink.read_current(spark, table).collect())) == [("a", 2), ("b", 1)]
 
