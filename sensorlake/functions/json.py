@@ -36,15 +36,18 @@ def single_object(arr: Column, payload: Column) -> Column:
     return F.when(ok, F.slice(arr, 1, 1))
 
 
-def explode_objects(df: DataFrame, payload: str, element_type: T.DataType, alias: str) -> DataFrame:
-    """Keep the rows of ``df`` whose payload is one JSON object, adding it as ``alias``.
+def explode_objects(df: DataFrame, payload: str, element_type: T.DataType, alias: str,
+                    keep_malformed: bool = False) -> DataFrame:
+    """Keep the rows of ``df`` whose payload is one JSON object, adding it as ``alias``; with
+    ``keep_malformed`` the other rows stay too, with NULL there.
 
     The payload is parsed once, in its own projection; the object is then emitted by a
     generator, so no filter repeats the parse.
     """
     cols = df.columns
     parsed = df.withColumn("_arr", parse_wrapped(F.col(payload), element_type))
-    return parsed.select(*cols, F.explode(single_object(F.col("_arr"), F.col(payload))).alias(alias))
+    explode = F.explode_outer if keep_malformed else F.explode
+    return parsed.select(*cols, explode(single_object(F.col("_arr"), F.col(payload))).alias(alias))
 
 
 def malformed_rows(df: DataFrame, payload: str) -> DataFrame:

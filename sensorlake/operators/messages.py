@@ -13,19 +13,20 @@ def of_topic(messages: DataFrame, topic: str) -> DataFrame:
     return messages.where(F.col("topic") == topic)
 
 
-def with_fields(messages: DataFrame, names: list[str]) -> DataFrame:
-    """Well-formed messages only, with ``_obj``: the named top-level fields as JSON text."""
-    return json.explode_objects(messages, "payload", json.string_fields(names), "_obj")
+def with_fields(messages: DataFrame, names: list[str], keep_malformed: bool = False) -> DataFrame:
+    """Well-formed messages with ``_obj``: the named top-level fields as JSON text. Malformed ones are
+    left out or, with ``keep_malformed``, have a NULL ``_obj``."""
+    return json.explode_objects(messages, "payload", json.string_fields(names), "_obj", keep_malformed)
 
 
-def decode_motion(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def decode_motion(messages: DataFrame, keep: tuple = (), keep_malformed: bool = False) -> DataFrame:
     """Well-formed motion messages as the seven typed motion columns.
 
     Absent keys and JSON nulls give NULL; numbers written as strings convert; fractions in the
     integer fields truncate toward zero; NaN and Infinity tokens are doubles; values that do
     not convert are NULL; other keys are ignored. ``keep`` names input columns to carry along.
     """
-    df = with_fields(messages, schemas.MOTION_COLUMNS)
+    df = with_fields(messages, schemas.MOTION_COLUMNS, keep_malformed)
     o = F.col("_obj")
     return df.select(
         *keep,
@@ -39,10 +40,10 @@ def decode_motion(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def decode_weather(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def decode_weather(messages: DataFrame, keep: tuple = (), keep_malformed: bool = False) -> DataFrame:
     """Well-formed weather messages as the eleven typed weather columns (same rules as motion;
     an empty object gives an all-NULL row)."""
-    df = with_fields(messages, schemas.WEATHER_COLUMNS)
+    df = with_fields(messages, schemas.WEATHER_COLUMNS, keep_malformed)
     o = F.col("_obj")
     cols = []
     for name in schemas.WEATHER_COLUMNS:
@@ -55,6 +56,26 @@ def decode_weather(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     return df.select(*keep, *cols)
 
 
+DECODED, MALFORMED = "decoded", "malformed"
+
+
+def sort_out(messages: DataFrame, decode) -> DataFrame:
+    """Every message parsed once: its ``kind`` (decoded or malformed), the columns of ``decode`` and, for
+    malformed messages, where they were found and their payload. Written by ``kind``, the two stay apart."""
+    bad = F.col("_obj").isNull()
+    found = [F.when(bad, F.col(c)).alias(f"bad_{c}") for c in ("topic", "part_no", "msg_offset", "payload")]
+    return decode(messages, keep=(F.when(bad, MALFORMED).otherwise(DECODED).alias("kind"), *found), keep_malformed=True)
+
+
+def read_sorted(rows: DataFrame, path: str, kind: str = DECODED) -> DataFrame:
+    """The decoded or the malformed messages of a folder to which ``rows``, made by ``sort_out``, were written."""
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path).where(F.col("kind") == kind)
+    bad = [c for c in rows.columns if c.startswith("bad_")]
+    if kind == MALFORMED:
+        return stored.select(*[F.col(c).alias(c.removeprefix("bad_")) for c in bad])
+    return stored.drop("kind", *bad)
+
+
 def malformed(messages: DataFrame) -> DataFrame:
     """Messages whose payload is not one JSON object."""
     return json.malformed_rows(messages, "payload")

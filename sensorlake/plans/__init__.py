@@ -8,10 +8,13 @@ named after the input tables; the tests compare each job with its statement.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 
 def duckdb_statements() -> dict[str, str]:
-    """Job name to the DuckDB statement describing its result."""
+    """Job name to the DuckDB statement describing its result. ``{{job}}`` in a statement stands for
+    the statement of that job."""
     here = Path(__file__).parent
-    return {p.stem: p.read_text() for p in sorted(here.glob("*.sql"))}
+    found = {p.stem: p.read_text() for p in sorted(here.glob("*.sql"))}
+    return {name: re.sub(r"\{\{(\w+)\}\}", lambda m: found[m[1]], text) for name, text in found.items()}

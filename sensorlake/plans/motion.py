@@ -26,20 +26,13 @@ def parse_instant(text: str) -> datetime:
 
 # ---- raw index ----------------------------------------------------------------------------
 
-def write_motion_raw(messages: DataFrame, target: str) -> None:
-    """Append decoded smart messages to ``<target>/data`` and set malformed ones aside in
-    ``<target>/malformed`` with topic, part_no and msg_offset."""
-    smart = msg.of_topic(messages, schemas.MOTION_TOPIC)
-    msg.decode_motion(smart).write.mode("append").parquet(f"{target}/data")
-    (msg.malformed(smart).select("topic", "part_no", "msg_offset", "payload")
-     .write.mode("append").parquet(f"{target}/malformed"))
-
-
 def motion_raw(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Decode topic smart into the seven typed motion columns, appended to index ``data``."""
-    target = target or run_folder(spark, "motion_raw")
-    write_motion_raw(_topic(spark, tables_dir), target)
-    return spark.read.parquet(f"{target}/data")
+    """Decode topic smart into the seven typed motion columns, appended to index ``data``, where
+    malformed messages are set aside under their own ``kind``."""
+    path = f"{target or run_folder(spark, 'motion_raw')}/data"
+    rows = msg.sort_out(msg.of_topic(_topic(spark, tables_dir), schemas.MOTION_TOPIC), msg.decode_motion)
+    rows.write.mode("append").partitionBy("kind").parquet(path)
+    return msg.read_sorted(rows, path)
 
 
 # ---- window aggregates --------------------------------------------------------------------

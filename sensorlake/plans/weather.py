@@ -25,20 +25,14 @@ def stamp(weather: DataFrame, time_col: str | None = None) -> DataFrame:
     return weather.withColumn("ts", iso_utc(t))
 
 
-def write_weather_stamped(messages: DataFrame, target: str) -> None:
-    """Append stamped weather rows to ``<target>/aemet``; malformed payloads go to
-    ``<target>/malformed``."""
-    aemet = msg.of_topic(messages, schemas.WEATHER_TOPIC)
-    stamp(msg.decode_weather(aemet)).write.mode("append").parquet(f"{target}/aemet")
-    (msg.malformed(aemet).select("topic", "part_no", "msg_offset", "payload")
-     .write.mode("append").parquet(f"{target}/malformed"))
-
-
 def weather_stamped(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Decode topic aemet into the eleven typed columns plus the ingest stamp ``ts``."""
-    target = target or run_folder(spark, "weather_stamped")
-    write_weather_stamped(_topic(spark, tables_dir), target)
-    return spark.read.parquet(f"{target}/aemet")
+    """Decode topic aemet into the eleven typed columns plus the ingest stamp ``ts``, appended to index
+    ``aemet``, where malformed messages are set aside under their own ``kind``."""
+    path = f"{target or run_folder(spark, 'weather_stamped')}/aemet"
+    aemet = msg.of_topic(_topic(spark, tables_dir), schemas.WEATHER_TOPIC)
+    rows = stamp(msg.sort_out(aemet, msg.decode_weather))
+    rows.write.mode("append").partitionBy("kind").parquet(path)
+    return msg.read_sorted(rows, path)
 
 
 def province_stats(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

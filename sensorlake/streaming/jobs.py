@@ -73,18 +73,20 @@ def province_stats_updates(messages: DataFrame) -> DataFrame:
 
 # ---- jobs ---------------------------------------------------------------------------------
 
+def raw_rows(messages: DataFrame) -> DataFrame:
+    return msg.sort_out(msg.of_topic(messages, schemas.MOTION_TOPIC), msg.decode_motion)
+
+
 def start_motion_raw(messages: DataFrame, root: str, live: bool = False):
-    smart = msg.of_topic(messages, schemas.MOTION_TOPIC)
-    return [append_stream(msg.decode_motion(smart), f"{root}/data", f"{root}/_checkpoints/data", live),
-            append_stream(msg.malformed(smart).select("topic", "part_no", "msg_offset", "payload"),
-                          f"{root}/malformed", f"{root}/_checkpoints/malformed", live)]
+    return [append_stream(raw_rows(messages), f"{root}/data", f"{root}/_checkpoints/data", live, partition_by=["kind"])]
 
 
 def stream_motion_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode topic smart continuously into the raw index ``data``, each message once."""
     root = run_folder(spark, "stream_motion_raw")
-    _await(*start_motion_raw(_topic_stream(spark, tables_dir), root))
-    return spark.read.parquet(f"{root}/data")
+    src = _topic_stream(spark, tables_dir)
+    _await(*start_motion_raw(src, root))
+    return msg.read_sorted(raw_rows(src), f"{root}/data")
 
 
 def start_activity_counts(messages: DataFrame, root: str, live: bool = False):
@@ -113,18 +115,21 @@ def stream_signal_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select(*schemas.SIGNAL_STATS_COLUMNS)
 
 
+def stamped_rows(messages: DataFrame) -> DataFrame:
+    return stamp(msg.sort_out(msg.of_topic(messages, schemas.WEATHER_TOPIC), msg.decode_weather))
+
+
 def start_weather_stamped(messages: DataFrame, root: str, live: bool = False):
-    aemet = msg.of_topic(messages, schemas.WEATHER_TOPIC)
-    return [append_stream(stamp(msg.decode_weather(aemet)), f"{root}/aemet", f"{root}/_checkpoints/aemet", live),
-            append_stream(msg.malformed(aemet).select("topic", "part_no", "msg_offset", "payload"),
-                          f"{root}/malformed", f"{root}/_checkpoints/malformed", live)]
+    return [append_stream(stamped_rows(messages), f"{root}/aemet", f"{root}/_checkpoints/aemet", live,
+                          partition_by=["kind"])]
 
 
 def stream_weather_stamped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode topic aemet continuously, stamp each row with its batch's processing time."""
     root = run_folder(spark, "stream_weather_stamped")
-    _await(*start_weather_stamped(_topic_stream(spark, tables_dir), root))
-    return spark.read.parquet(f"{root}/aemet")
+    src = _topic_stream(spark, tables_dir)
+    _await(*start_weather_stamped(src, root))
+    return msg.read_sorted(stamped_rows(src), f"{root}/aemet")
 
 
 def start_province_stats(messages: DataFrame, root: str, live: bool = False):
@@ -244,10 +249,10 @@ def run_all_streams(spark: SparkSession, tables_dir: str, live: bool = False) ->
                                      "query string, status string")
     _await(*queries)
     targets = {
-        "data": spark.read.parquet(f"{root}/motion_raw/data"),
+        "data": msg.read_sorted(raw_rows(src), f"{root}/motion_raw/data"),
         "activity_count": sink.read_latest(spark, f"{root}/activity_counts/activity_count", schemas.ACTIVITY_KEY),
         "signal_stats": sink.read_latest(spark, f"{root}/signal_stats/signal_stats", schemas.SIGNAL_KEY),
-        "aemet": spark.read.parquet(f"{root}/weather_stamped/aemet"),
+        "aemet": msg.read_sorted(stamped_rows(src), f"{root}/weather_stamped/aemet"),
         "aemet_stats_por_provincia": sink.read_latest(spark, f"{root}/province_stats/aemet_stats_por_provincia",
                                                       schemas.PROVINCE_KEY),
     }

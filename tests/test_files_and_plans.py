@@ -25,9 +25,9 @@ def test_read_text_lines_numbers_lines(spark):
     lines = read_text_lines(spark, str(root))
     got = sorted((r["path"], r["line_no"], r["value"]) for r in lines.collect())
     assert got == [
-        ("raw/phone/accel/data_1600.txt", 1, "1600,A,1,1,2,3;\r"),
-        ("raw/phone/accel/data_1600.txt", 2, "\r"),
-        ("raw/phone/accel/data_1600.txt", 3, "1600,B,2,1,2,3;\r"),
+        ("raw/phone/accel/data_1600.txt", 1, "1600,A,1,1,2,3;"),
+        ("raw/phone/accel/data_1600.txt", 2, ""),
+        ("raw/phone/accel/data_1600.txt", 3, "1600,B,2,1,2,3;"),
         ("raw/watch/gyro/data_1601.txt", 1, "1601,�X,3,1,2,3;"),
         ("raw/watch/gyro/data_1601.txt", 2, "1601,X,4,1,2;"),
     ]

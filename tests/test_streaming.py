@@ -73,19 +73,34 @@ def test_province_and_raw_streams_restart(spark):
     prov = sink.read_latest(spark, f"{root}/aemet_stats_por_provincia", schemas.PROVINCE_KEY) \
         .select(*schemas.PROVINCE_STATS_COLUMNS)
     assert_same_rows(prov.collect(), windows.province_stats(msg.weather_messages(every)).collect())
-    raw = spark.read.parquet(f"{root}/data")
+    raw = msg.read_sorted(jobs.raw_rows(every), f"{root}/data")
     assert_same_rows(raw.collect(), msg.decode_motion(msg.of_topic(every, "smart")).collect())
-    bad = spark.read.parquet(f"{root}/malformed")
-    assert bad.count() == msg.malformed(msg.of_topic(every, "smart")).count()
+    bad = msg.read_sorted(jobs.raw_rows(every), f"{root}/data", msg.MALFORMED)
+    expected = msg.malformed(msg.of_topic(every, "smart")).select("topic", "part_no", "msg_offset", "payload")
+    assert_same_rows(bad.collect(), expected.collect())
 
 
-def test_run_all_streams_live_keeps_seven_queries(spark, root):
+def test_run_all_streams_live_keeps_five_queries(spark, root):
     status = jobs.run_all_streams(spark, f"{root}/sf0.001", live=True)
     try:
-        assert status.count() == 7
+        assert status.count() == 5
         for q in spark.streams.active:
             q.processAllAvailable()
             assert q.exception() is None
     finally:
         for q in spark.streams.active:
             q.stop()
+
+
+def test_late_messages_never_replace_newer_station_readings(spark):
+    def reading(offset, seconds, station, tmed):
+        body = json.dumps({"indicativo": station, "tmed": tmed}).encode()
+        return "aemet", 0, offset, BASE + timedelta(seconds=seconds), body
+
+    landing, root = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
+    land(spark, landing, [reading(0, 50, "S", 1.0), reading(1, 60, "S", None), reading(2, 60, None, 9.0)], 0)
+    run(spark, landing, root, jobs.start_station_latest)
+    land(spark, landing, [reading(3, 10, "S", 3.0), reading(4, -9000, "T", 4.0)], 1)
+    run(spark, landing, root, jobs.start_station_latest)
+    latest = sink.read_latest(spark, f"{root}/stations", ["indicativo"], jobs.STATION_ORDER)
+    assert {(r["indicativo"], r["tmed"], r["msg_offset"]) for r in latest.collect()} == {("S", None, 1), ("T", 4.0, 4)}
