@@ -23,6 +23,18 @@ def payload_text(payload: Column) -> Column:
     return payload.cast("string")
 
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+
+def plain_ending(text: Column) -> Column:
+    """Whether ``text`` ends with an object and has no number token but the three allowed ones; Spark's
+    reader also takes +Infinity, +INF and -INF. Strings are removed only from texts that may hold those."""
+    suspect = text.contains("+I") | text.contains("-INF")
+    tokens = F.regexp_replace(text, _STRING, "")
+    allowed = ~(tokens.contains("+I") | tokens.contains("-INF"))
+    return F.rtrim(text, F.lit(" \t\r\n")).endswith("}") & F.when(suspect, allowed).otherwise(F.lit(True))
+
+
 def parse_wrapped(payload: Column, element_type: T.DataType) -> Column:
     """The payload read as ``[text,null]``: an array of ``element_type``, NULL when unparseable."""
     wrapped = F.concat(F.lit("["), payload_text(payload), F.lit(",null]"))
@@ -32,7 +44,8 @@ def parse_wrapped(payload: Column, element_type: T.DataType) -> Column:
 def single_object(arr: Column, payload: Column) -> Column:
     """``arr`` (from ``parse_wrapped``) when the payload is valid UTF-8 holding exactly one
     object, else NULL. Exploding it yields the object once, or drops a malformed message."""
-    ok = F.is_valid_utf8(payload) & (F.size(arr) == 2) & F.get(arr, 0).isNotNull() & F.get(arr, 1).isNull()
+    ok = F.is_valid_utf8(payload) & (F.size(arr) == 2) & F.get(arr, 0).isNotNull() & F.get(arr, 1).isNull() \
+        & plain_ending(payload_text(payload))
     return F.when(ok, F.slice(arr, 1, 1))
 
 

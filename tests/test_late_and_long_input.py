@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from sensorlake import schemas
 from sensorlake.config import run_folder
+from sensorlake.functions import json
 from sensorlake.functions.csv import cells
 from sensorlake.sinks import tables as sink
 from sensorlake.streaming import jobs
@@ -35,3 +36,11 @@ def test_key_repeated_within_a_batch_is_added_once(spark):
     rows = spark.createDataFrame([(0, 1, "a"), (0, 1, "a"), (0, 2, "b")], "part_no int, msg_offset long, sensor string")
     assert sink.append_once(rows, target, 0, ["part_no", "msg_offset"])
     assert sink.read_append_index(spark, target).count() == 2
+
+
+def test_only_three_special_number_tokens_are_json(spark):
+    rows = [('{"x": NaN}', 1), ('{"x": -Infinity}', 1), ('{"a": "+INF \\" +Infinity", "x": Infinity}\n', 1), ('{"x": +Infinity}', 0),
+            ('{"x": +INF}', 0), ('{"a": "\\"", "x": -INF}', 0), ('{"x": 1},null]', 0), ('{"x": 1}]', 0)]
+    df = spark.createDataFrame([(text.encode(), good) for text, good in rows], "payload binary, good int")
+    got = json.explode_objects(df, "payload", json.MAP, "o").select("payload", "good").collect()
+    assert [r["good"] for r in got] == [1, 1, 1]
