@@ -66,14 +66,27 @@ def _softplus(x):
     return np.logaddexp(0, x)
 
 
+def evidence(toxic: np.ndarray, clean: np.ndarray, all_toxic: int, all_clean: int) -> np.ndarray:
+    """Weights that features deserve by the number of toxic and clean documents that have them.
+
+    The log of the ratio of both shares, each taken one standard deviation to the cautious side, so
+    rare features get little. A word has several features, which share its weight.
+    """
+    low, high = np.maximum(toxic - np.sqrt(toxic), 0) + 0.1, clean + np.sqrt(clean + 1)
+    return np.maximum(np.log(low / all_toxic * all_clean / high), 0) / 1.5
+
+
 def fit_noisy_or(doc: np.ndarray, sentence: np.ndarray, feature: np.ndarray, plain: np.ndarray, toxic: np.ndarray,
-                 features: int, steps: int = 400, rate: float = 0.1, penalty: float = 3e-4) -> tuple[np.ndarray, float]:
+                 prior: np.ndarray, steps: int = 400, rate: float = 0.1, penalty: float = 3e-4) -> tuple[np.ndarray, float]:
     """Weights and bias that make the noisy-or of sentence scores fit the document labels.
 
     ``sentence`` and ``feature`` pair up numbered sentences with features; ``doc`` has the document of
-    each sentence, ``plain`` the number of each document's sentences without any feature.
+    each sentence, ``plain`` the number of each document's sentences without any feature. Weights
+    start from ``prior`` and are drawn to it: in documents with several toxic words each of them
+    would otherwise get a part only, too little for a text that has just one.
     """
-    x = np.append(np.full(features, 0.5), -5.0)
+    features = len(prior)
+    x = np.append(prior, -5.0)
     first, second = np.zeros_like(x), np.zeros_like(x)
     for step in range(1, steps + 1):
         z = x[-1] + np.bincount(sentence, x[feature], len(doc))
@@ -81,7 +94,7 @@ def fit_noisy_or(doc: np.ndarray, sentence: np.ndarray, feature: np.ndarray, pla
         total = np.bincount(doc, _softplus(z), len(toxic)) + plain * _softplus(x[-1])
         slope = np.where(toxic, -1 / np.expm1(np.clip(total, 1e-9, 50)), 1.0) / len(toxic)
         pull = slope[doc] / (1 + np.exp(-z))
-        grad = np.append(np.bincount(feature, pull[sentence], features) + penalty * x[:-1],
+        grad = np.append(np.bincount(feature, pull[sentence], features) + penalty * (x[:-1] - prior),
                          pull.sum() + (slope * plain).sum() / (1 + np.exp(-x[-1])))
         first, second = 0.9 * first + 0.1 * grad, 0.99 * second + 0.01 * grad ** 2
         x = x - rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
@@ -122,9 +135,12 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, max_f
         return SentenceModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
     share = [F.sum("toxic") / both[1], F.sum("clean") / both[0]]
     telling = (known.mapInArrow(count, "feature long, toxic long, clean long").groupBy("feature")
-               .agg(share[0].alias("t"), share[1].alias("c"), F.sum("toxic").alias("n")).where("n >= 3 and t > 3 * c")
+               .agg(share[0].alias("t"), share[1].alias("c"), F.sum("toxic").alias("n"), F.sum("clean").alias("m")).where("n >= 3 and t > 3 * c")
                .orderBy(F.desc(F.expr("(t - c) * (t - c) / (t + c)")), "feature").limit(max_features).collect())
-    features = np.sort(np.array([r[0] for r in telling], np.int64).view(np.uint64))
+    features = np.array([r["feature"] for r in telling], np.int64).view(np.uint64)
+    order = np.argsort(features)
+    features = features[order]
+    prior = evidence(*(np.array([r[c] for r in telling], float)[order] for c in "nm"), both[1], both[0])
 
     def compact(batches):
         for batch in batches:
@@ -145,7 +161,7 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, max_f
     feature = rows["feature"].combine_chunks().flatten().to_numpy()
     pairs, number = np.unique(np.stack((doc, sentence)), axis=1, return_inverse=True)
     plain = rows["sentences"].to_numpy() - np.bincount(pairs[0], minlength=rows.num_rows)
-    weights, bias = fit_noisy_or(pairs[0], number.ravel(), feature, plain, rows["toxic"].to_numpy() == 1, len(features))
+    weights, bias = fit_noisy_or(pairs[0], number.ravel(), feature, plain, rows["toxic"].to_numpy() == 1, prior)
     return SentenceModel(features, weights, bias)
 
 
