@@ -18,6 +18,8 @@ from .text import Words, pair_hash, slices
 
 # Stands before the first word and after the last one of a text.
 BORDER = np.uint64(1)
+# How much log10 perplexity varies between texts of any length, beside the variance of single words.
+UNIT_VARIANCE = 0.01
 
 
 def token_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -133,15 +135,25 @@ def perplexities(docs: DataFrame, model: BigramModel, id_col: str = "doc_id", te
     return slim.mapInArrow(work, "doc_id long, lang string, n_tokens long, perplexity double")
 
 
+def _by_language(scores: DataFrame, some: DataFrame, name: str, value: Column, least: int) -> DataFrame:
+    """``scores`` with column ``name``: ``value`` over the rows of ``some`` in the same language, or over all if those are few."""
+    overall = some.agg(value).first()[0]
+    table = some.where("lang is not null").groupBy("lang").agg(value.alias(name), F.count("*").alias("__n")).where(F.col("__n") >= least)
+    return (scores.join(table.drop("__n"), "lang", "left")
+            .withColumn(name, F.coalesce(name, F.lit(overall).cast("double"))))
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, margin: float = 1.25, max_documents: int = 20_000,
                   max_bytes: int = 16 << 20, least: int = 100) -> DataFrame:
     """doc_id, lang, n_tokens, perplexity, limit and ``kept`` of every row of ``docs`` (doc_id, lang, text).
 
     Trusted texts are those with quality 1 in ``labels`` (doc_id, quality). The model learns from at
-    most ``max_documents`` of them with ``max_bytes`` in all, chosen by a hash of their id. The limit of a
-    language is ``margin`` times the ``quantile`` of perplexity among its other trusted texts; a
-    language with fewer than ``least`` of those, or none named, takes the limit of all. Everything is
-    kept if no trusted text is left to set a limit.
+    most ``max_documents`` of them with ``max_bytes`` in all, chosen by a hash of their id. The other
+    trusted texts of a language set its limit: the distance of log perplexity from their median, in
+    units that shrink as texts get longer, may be ``margin`` times its ``quantile``. So a few odd words
+    reject no short text, and long ones are held to what long texts show. A language with fewer than
+    ``least`` of those texts, or none named, takes the limit of all. Everything is kept if no trusted
+    text is left to set a limit.
     """
     spark = docs.sparkSession
     root = run_folder(spark, "quality")
@@ -155,13 +167,17 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, m
     chosen = spark.read.parquet(f"{root}/chosen").distinct()
     perplexities(docs, train(docs.join(chosen, "doc_id"))).write.parquet(f"{root}/scores")
     scores = spark.read.parquet(f"{root}/scores")
-    calibration = scores.join(trusted, "doc_id", "left_semi").join(chosen, "doc_id", "left_anti")
-    limit = (F.percentile_approx("perplexity", quantile, 10_000) * margin)
-    overall = calibration.agg(limit.alias("x")).first()[0]
-    by_lang = calibration.where("lang is not null").groupBy("lang").agg(limit.alias("limit"), F.count("*").alias("n")).where(F.col("n") >= least)
-    return (scores.join(by_lang.drop("n"), "lang", "left").withColumn("limit", F.coalesce("limit", F.lit(overall).cast("double")))
-            .select("doc_id", "lang", "n_tokens", "perplexity", "limit",
-                    F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True)).alias("kept")))
+
+    def limiting(rows: DataFrame) -> DataFrame:
+        return rows.join(trusted, "doc_id", "left_semi").join(chosen, "doc_id", "left_anti")
+
+    scores = _by_language(scores, limiting(scores), "centre", F.percentile_approx(F.log10("perplexity"), 0.5, 10_000), least)
+    unit = F.sqrt(1 / F.col("n_tokens") + UNIT_VARIANCE)
+    scores = scores.withColumn("distance", (F.log10("perplexity") - F.col("centre")) / unit)
+    scores = _by_language(scores, limiting(scores), "farthest", F.percentile_approx("distance", quantile, 10_000) * margin, least)
+    limit = F.pow(F.lit(10.0), F.col("centre") + F.col("farthest") * unit)
+    return scores.select("doc_id", "lang", "n_tokens", "perplexity", limit.alias("limit"),
+                         F.coalesce(F.col("distance") <= F.col("farthest"), F.lit(True)).alias("kept"))
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
