@@ -65,6 +65,6 @@ def leaks(docs: DataFrame, items: DataFrame, containment: float = 0.8, length: i
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, containment: float = 0.8, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item. Rows without an id stay."""
+    """``docs`` without the documents that hold a benchmark item. Rows that share an id go together, rows without one stay."""
     found = leaks(docs, items, containment, id_col=id_col, text_col=text_col).select(F.col("doc_id").alias("__leaking")).distinct()
     return docs.join(found, docs[id_col] == found["__leaking"], "left_anti")

@@ -181,6 +181,6 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, m
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that ``judge_quality`` rejects. Rows without an id stay."""
+    """``docs`` without the documents that ``judge_quality`` rejects. Rows that share an id go together, rows without one stay."""
     rejected = judge_quality(docs, labels).where("not kept").select(F.col("doc_id").alias("__rejected")).distinct()
     return docs.join(rejected, docs["doc_id"] == rejected["__rejected"], "left_anti")

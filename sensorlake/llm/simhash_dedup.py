@@ -174,8 +174,9 @@ def drop_near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_co
                      text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of near copies, that with the smallest id.
 
-    Rows that share that id and text are all kept, and so are rows without an id.
+    Rows that share an id stay or go together; they stay if one of them has the smallest id of its
+    group, so every group keeps a text. Rows without an id stay.
     """
-    kept = (simhash_components(docs, shingle, max_bits, id_col, text_col)
-            .where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("__dropped")).distinct())
-    return docs.join(kept, docs[id_col] == kept["__dropped"], "left_anti")
+    dropped = (simhash_components(docs, shingle, max_bits, id_col, text_col).groupBy(F.col(id_col).alias("__dropped"))
+               .agg(F.bool_and(F.col(id_col) != F.col("component_id")).alias("copy")).where("copy").drop("copy"))
+    return docs.join(dropped, docs[id_col] == dropped["__dropped"], "left_anti")

@@ -196,7 +196,7 @@ def held_out(id_col: str | Column, folds: int) -> Column:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that score ``threshold`` or more. Rows without an id stay."""
+    """``docs`` without the documents that score ``threshold`` or more. Rows that share an id go together, rows without one stay."""
     model = train(docs, labels, id_col=id_col, text_col=text_col)
     toxic = score_toxicity(docs, model, threshold, id_col, text_col).where(F.col("score") >= threshold).select(F.col(id_col).alias("__toxic")).distinct()
     return docs.join(toxic, docs[id_col] == toxic["__toxic"], "left_anti")

@@ -96,6 +96,21 @@ def test_simhash_components_and_kept_rows(docs, texts):
     assert kept.columns == docs.columns and kept.count() == len(set(expected)) + 1
 
 
+def test_a_repeated_id_loses_no_text(spark):
+    first, other = prose(30), prose(30)
+    docs = spark.createDataFrame([(3, first), (5, first), (5, other), (7, other), (8, None), (9, "")], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in simhash_dedup.drop_near_copies(docs).collect()) == [3, 5, 5, 8]
+
+
+def test_long_texts_have_closer_limits(spark):
+    rows = [(i, prose(int(n)), "en", 1) for i, n in enumerate(RNG.integers(4, 400, 900))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    found = quality.judge_quality(docs.drop("quality"), docs.select("doc_id", "quality")).collect()
+    by_length = [r["limit"] for r in sorted(found, key=lambda r: r["n_tokens"])]
+    assert by_length == sorted(by_length, reverse=True) and by_length[0] > by_length[-1]
+    assert sum(not r["kept"] for r in found) <= 9
+
+
 def test_embedding_links_match_all_pairs(spark):
     centre = RNG.normal(size=(6, 8))
     vectors = [list(map(float, centre[i % 6] + RNG.normal(size=8) * 0.25)) for i in range(150)]
