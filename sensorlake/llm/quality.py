@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ..config import run_folder
+from ..config import run_folder, written
 from .text import Words, pair_hash, slices
 
 # Stands before the first word and after the last one of a text.
@@ -139,7 +139,8 @@ def _by_language(scores: DataFrame, some: DataFrame, name: str, value: Column, l
     """``scores`` with column ``name``: ``value`` over the rows of ``some`` in the same language, or over all if those are few."""
     overall = some.agg(value).first()[0]
     table = some.where("lang is not null").groupBy("lang").agg(value.alias(name), F.count("*").alias("__n")).where(F.col("__n") >= least)
-    return (scores.join(table.drop("__n"), "lang", "left")
+    # Written first, as Spark then knows how small it is and does not deal all rows by language.
+    return (scores.join(written(table.drop("__n"), "quality"), "lang", "left")
             .withColumn(name, F.coalesce(name, F.lit(overall).cast("double"))))
 
 
