@@ -20,6 +20,8 @@ from .text import Words, pair_hash, slices
 BORDER = np.uint64(1)
 # How much log10 perplexity varies between texts of any length, beside the variance of single words.
 UNIT_VARIANCE = 0.01
+# How far good texts lie above the median of their language, in units, where too few are known to tell.
+USUAL_SPREAD = 3.3
 
 
 def token_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,50 +137,62 @@ def perplexities(docs: DataFrame, model: BigramModel, id_col: str = "doc_id", te
     return slim.mapInArrow(work, "doc_id long, lang string, n_tokens long, perplexity double")
 
 
-def _by_language(scores: DataFrame, some: DataFrame, name: str, value: Column, least: int) -> DataFrame:
-    """``scores`` with column ``name``: ``value`` over the rows of ``some`` in the same language, or over all if those are few."""
-    overall = some.agg(value).first()[0]
-    table = some.where("lang is not null").groupBy("lang").agg(value.alias(name), F.count("*").alias("__n")).where(F.col("__n") >= least)
-    # Written first, as Spark then knows how small it is and does not deal all rows by language.
-    return (scores.join(written(table.drop("__n"), "quality"), "lang", "left")
-            .withColumn(name, F.coalesce(name, F.lit(overall).cast("double"))))
+def _limits(texts: DataFrame, quantile: float, margin: float, prior: int) -> DataFrame:
+    """lang, centre, blur and farthest of each language of ``texts``; null stands for texts of any language.
+
+    The centre is the median of log perplexity, however few the texts, as languages differ far more than
+    the texts of one; ``blur`` is the variance that few texts leave in it. The spread of few texts says
+    little, so it counts by their number against ``prior`` texts with the spread of all, and that
+    likewise against the usual one.
+    """
+    texts = texts.select(F.explode(F.array_distinct(F.array("lang", F.lit(None)))).alias("lang"), F.log10("perplexity").alias("log"),
+                         (1 / F.col("n_tokens") + UNIT_VARIANCE).alias("variance"))
+    centres = written(texts.groupBy("lang").agg(F.percentile_approx("log", 0.5, 10_000).alias("centre"), F.count("*").alias("n"),
+                                                (F.avg("variance") / F.count("*")).alias("blur")), "quality")
+    far = (texts.join(F.broadcast(centres.withColumnRenamed("lang", "of")), F.col("lang").eqNullSafe(F.col("of")))
+           .select("lang", ((F.col("log") - F.col("centre")) / F.sqrt("variance")).alias("distance")))
+    spread = F.percentile_approx("distance", quantile, 10_000)
+    named, number = far.where("lang is not null").agg(spread, F.count("*")).first()
+    pooled = ((named or 0.0) * number + USUAL_SPREAD * prior) / (number + prior)
+    own = far.groupBy("lang").agg(spread.alias("own")).withColumnRenamed("lang", "of")
+    return written(centres.join(own, F.col("lang").eqNullSafe(F.col("of")))
+                   .select("lang", "centre", "blur", ((F.col("own") * F.col("n") + pooled * prior) / (F.col("n") + prior) * margin).alias("farthest")),
+                   "quality")
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, margin: float = 1.25, max_documents: int = 20_000,
-                  max_bytes: int = 16 << 20, least: int = 100) -> DataFrame:
+                  max_bytes: int = 16 << 20, prior: int = 100) -> DataFrame:
     """doc_id, lang, n_tokens, perplexity, limit and ``kept`` of every row of ``docs`` (doc_id, lang, text).
 
     Trusted texts are those with quality 1 in ``labels`` (doc_id, quality). The model learns from at
     most ``max_documents`` of them with ``max_bytes`` in all, chosen by a hash of their id. The other
-    trusted texts of a language set its limit: the distance of log perplexity from their median, in
-    units that shrink as texts get longer, may be ``margin`` times its ``quantile``. So a few odd words
-    reject no short text, and long ones are held to what long texts show. A language with fewer than
-    ``least`` of those texts, or none named, takes the limit of all. Everything is kept if no trusted
-    text is left to set a limit.
+    trusted texts of a language, one at least, set its limit: the distance of log perplexity from their
+    median, in units that shrink as texts get longer, may be ``margin`` times its ``quantile``. So a few
+    odd words reject no short text, and long ones are held to what long texts show. The fewer those
+    texts are against ``prior``, the more their spread follows that of all languages. Documents that
+    name no language take the limit of all trusted texts. Those of a language without any trusted text
+    are kept, with a null limit, as nothing shows what good text looks like there.
     """
     spark = docs.sparkSession
     root = run_folder(spark, "quality")
     trusted = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
     order = F.xxhash64(F.lit("train"), "doc_id")
-    # A third of the trusted texts at least is left to set the limits.
-    pool = (docs.select("doc_id", F.octet_length("text").alias("size")).join(trusted.where(F.pmod(order, F.lit(3)) > 0), "doc_id")
-            .orderBy(order, "doc_id").limit(max_documents))
+    third = F.pmod(order, F.lit(3))
+    known = written(docs.select("doc_id", "lang", F.octet_length("text").alias("size")).where("size > 0").join(trusted, "doc_id"), "quality")
+    # A third of the trusted texts is left to set the limits, and one of each language at least.
+    first = known.groupBy("lang").agg(F.min_by("doc_id", F.struct(third, order)).alias("doc_id")).select("doc_id")
+    pool = known.where(third > 0).join(first, "doc_id", "left_anti").select("doc_id", "size").orderBy(order, "doc_id").limit(max_documents)
     running = F.sum("size").over(Window.orderBy(order, "doc_id").rowsBetween(Window.unboundedPreceding, 0))
     pool.withColumn("running", running).where(F.col("running") <= max_bytes).select("doc_id").write.parquet(f"{root}/chosen")
     chosen = spark.read.parquet(f"{root}/chosen").distinct()
     perplexities(docs, train(docs.join(chosen, "doc_id"))).write.parquet(f"{root}/scores")
     scores = spark.read.parquet(f"{root}/scores")
-
-    def limiting(rows: DataFrame) -> DataFrame:
-        return rows.join(trusted, "doc_id", "left_semi").join(chosen, "doc_id", "left_anti")
-
-    scores = _by_language(scores, limiting(scores), "centre", F.percentile_approx(F.log10("perplexity"), 0.5, 10_000), least)
-    unit = F.sqrt(1 / F.col("n_tokens") + UNIT_VARIANCE)
-    scores = scores.withColumn("distance", (F.log10("perplexity") - F.col("centre")) / unit)
-    scores = _by_language(scores, limiting(scores), "farthest", F.percentile_approx("distance", quantile, 10_000) * margin, least)
+    limits = _limits(scores.join(trusted, "doc_id", "left_semi").join(chosen, "doc_id", "left_anti"), quantile, margin, prior)
+    unit = F.sqrt(1 / F.col("n_tokens") + UNIT_VARIANCE + F.col("blur"))
     limit = F.pow(F.lit(10.0), F.col("centre") + F.col("farthest") * unit)
-    return scores.select("doc_id", "lang", "n_tokens", "perplexity", limit.alias("limit"),
-                         F.coalesce(F.col("distance") <= F.col("farthest"), F.lit(True)).alias("kept"))
+    return (scores.join(F.broadcast(limits.withColumnRenamed("lang", "of")), F.col("lang").eqNullSafe(F.col("of")), "left")
+            .select("doc_id", "lang", "n_tokens", "perplexity", limit.alias("limit"))
+            .withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True))))
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -234,6 +234,18 @@ def test_quality_keeps_prose_and_drops_noise(spark):
     assert len(found) == 902 and sum(r["kept"] != (r["doc_id"] % 10 != 9) for r in found if r["doc_id"] < 900) <= 3
 
 
+def test_quality_limits_follow_each_language(spark):
+    # Made-up languages: "xx" has three trusted texts, "yy" one and "zz" none, all in words of their own.
+    other = lambda lang: " ".join(lang + "".join(map(chr, RNG.integers(97, 123, 4))) for _ in range(40))
+    rows = [(i, prose(40), "en", 1) for i in range(600)]
+    rows += [(600 + i, other(lang), lang, 1 if i % 20 < known else None) for n, (lang, known) in enumerate({"xx": 3, "yy": 1, "zz": 0}.items()) for i in range(20 * n, 20 * n + 20)]
+    rows += [(700, other("en"), "en", 0), (701, other("en"), None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    found = {r["doc_id"]: r for r in quality.judge_quality(docs.drop("quality"), docs.select("doc_id", "quality")).collect()}
+    assert all(found[i]["kept"] for i in range(600, 660)) and not found[700]["kept"]
+    assert [r["limit"] is None for r in map(found.get, (600, 620, 640, 701))] == [False, False, True, False]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
