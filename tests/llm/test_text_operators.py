@@ -246,6 +246,15 @@ def test_quality_limits_follow_each_language(spark):
     assert [r["limit"] is None for r in map(found.get, (600, 620, 640, 701))] == [False, False, True, False]
 
 
+def test_long_trusted_texts_leave_room_for_others(spark):
+    rows = [(i, prose(3000), "en", 1) for i in range(12)] + [(12, " ".join("".join(map(chr, RNG.integers(97, 123, 7))) for _ in range(3000)), "en", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    judge = lambda rows: quality.judge_quality(rows.drop("quality"), rows.select("doc_id", "quality"), max_bytes=8000).collect()
+    assert {r["doc_id"] for r in judge(docs) if not r["kept"]} == {12}
+    with pytest.raises(ValueError):
+        judge(docs.where("doc_id in (0, 12)"))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
