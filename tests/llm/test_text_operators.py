@@ -2,6 +2,7 @@
 
 import math
 import os
+import textwrap
 import re
 from collections import Counter
 from itertools import combinations
@@ -214,6 +215,16 @@ def test_license_statements(spark):
             assert (matcher.match(part) or (None, 0))[1] == (pytest.approx(best) if best >= 0.8 else 0)
 
 
+def test_licenses_across_lines_and_within_paragraphs():
+    matcher = license_scan.LicenseMatcher(license_scan.TEMPLATES + license_scan.FULL_TEXTS, 0.8)
+    for name, text in license_scan.TEMPLATES + license_scan.FULL_TEXTS:
+        wrapped = "\n# ".join(textwrap.wrap(text, 40))
+        assert matcher.find(f"{prose(30)}\n{prose(9)} {wrapped} {prose(9)}\n{prose(30)}") == [(2, name, 1.0)]
+    assert matcher.find("This tool is Released under the MIT License.\n\nMore: licensed under CC BY-NC 4.0") == [(1, "MIT", 1.0), (3, "CC-BY-NC-4.0", 1.0)]
+    assert license_scan.LicenseMatcher([("MIT", "MIT")], 0.8).find("a b\nMIT\n") == [(2, "MIT", 1.0)]
+    assert matcher.find("of the " * 50_000) == []
+
+
 def test_toxicity_on_held_out_documents(spark):
     # Made-up insults stand for real ones.
     rows = [(i, f"{prose(20)} {prose(9)} " + (f"you zorg{'ue' * (i % 4)} {prose(4)}" if i % 5 == 0 else prose(6)), int(i % 5 == 0)) for i in range(600)]
