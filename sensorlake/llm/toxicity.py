@@ -1,8 +1,10 @@
 """Toxic documents and the sentences that make them so, by multiple-instance learning.
 
-Only documents are labelled. A sentence gets a score from its words, and the document's is the
-noisy-or of its sentences': one toxic sentence is enough. Training on document labels so finds out
-which sentences, and which words, carry the label.
+Only documents are labelled. A sentence gets a score from its words, and in training the document's is
+the noisy-or of its sentences': one toxic sentence is enough. Training on document labels so finds out
+which sentences, and which words, carry the label. The chance that a document is toxic without any
+telling word counts once for each document. A text then scores as its most toxic sentence does: summed
+up, the slightly suspicious words of a long clean text would make it toxic.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ _ENDS[[ord(c) for c in ".!?\n"]] = True
 
 @dataclass
 class SentenceModel:
-    """Hashes of telling features in order, their weights, and the bias of every sentence."""
+    """Hashes of telling features in order, their weights, and the bias of every document."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -66,6 +68,11 @@ def _softplus(x):
     return np.logaddexp(0, x)
 
 
+def _gain(weight, bias):
+    """What a sentence with features of ``weight`` in all adds to its document's total beyond the bias."""
+    return np.maximum(_softplus(bias + weight) - _softplus(bias), 0)
+
+
 def evidence(toxic: np.ndarray, clean: np.ndarray, all_toxic: int, all_clean: int) -> np.ndarray:
     """Weights that features deserve by the number of toxic and clean documents that have them.
 
@@ -76,26 +83,26 @@ def evidence(toxic: np.ndarray, clean: np.ndarray, all_toxic: int, all_clean: in
     return np.maximum(np.log(low / all_toxic * all_clean / high), 0) / 1.5
 
 
-def fit_noisy_or(doc: np.ndarray, sentence: np.ndarray, feature: np.ndarray, plain: np.ndarray, toxic: np.ndarray,
-                 prior: np.ndarray, steps: int = 400, rate: float = 0.1, penalty: float = 3e-4) -> tuple[np.ndarray, float]:
+def fit_noisy_or(doc: np.ndarray, sentence: np.ndarray, feature: np.ndarray, toxic: np.ndarray, prior: np.ndarray,
+                 steps: int = 400, rate: float = 0.1, penalty: float = 3e-4) -> tuple[np.ndarray, float]:
     """Weights and bias that make the noisy-or of sentence scores fit the document labels.
 
     ``sentence`` and ``feature`` pair up numbered sentences with features; ``doc`` has the document of
-    each sentence, ``plain`` the number of each document's sentences without any feature. Weights
-    start from ``prior`` and are drawn to it: in documents with several toxic words each of them
-    would otherwise get a part only, too little for a text that has just one.
+    each sentence. Weights start from ``prior`` and are drawn to it: in documents with several toxic
+    words each of them would otherwise get a part only, too little for a text that has just one.
     """
     features = len(prior)
     x = np.append(prior, -5.0)
     first, second = np.zeros_like(x), np.zeros_like(x)
     for step in range(1, steps + 1):
-        z = x[-1] + np.bincount(sentence, x[feature], len(doc))
+        weight = np.bincount(sentence, x[feature], len(doc))
         # The chance that no sentence is toxic is exp(-total).
-        total = np.bincount(doc, _softplus(z), len(toxic)) + plain * _softplus(x[-1])
+        total = np.bincount(doc, _gain(weight, x[-1]), len(toxic)) + _softplus(x[-1])
         slope = np.where(toxic, -1 / np.expm1(np.clip(total, 1e-9, 50)), 1.0) / len(toxic)
-        pull = slope[doc] / (1 + np.exp(-z))
-        grad = np.append(np.bincount(feature, pull[sentence], features) + penalty * (x[:-1] - prior),
-                         pull.sum() + (slope * plain).sum() / (1 + np.exp(-x[-1])))
+        chance, base = 1 / (1 + np.exp(-x[-1] - weight)), 1 / (1 + np.exp(-x[-1]))
+        pull = slope[doc] * (weight > 0)
+        grad = np.append(np.bincount(feature, (pull * chance)[sentence], features) + penalty * (x[:-1] - prior),
+                         (pull * (chance - base)).sum() + slope.sum() * base)
         first, second = 0.9 * first + 0.1 * grad, 0.99 * second + 0.01 * grad ** 2
         x = x - rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
     return x[:-1], float(x[-1])
@@ -150,18 +157,17 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, max_f
                 in_doc = own.doc[sentence]
                 cut = np.searchsorted(in_doc, np.arange(part.num_rows + 1))
                 yield pa.RecordBatch.from_arrays(
-                    [part["toxic"].cast(pa.int32()), pa.array(np.bincount(own.doc, minlength=part.num_rows).astype(np.int32)),
+                    [part["toxic"].cast(pa.int32()),
                      *(pa.ListArray.from_arrays(cut.astype(np.int32), pa.array(x.astype(np.int32))) for x in (sentence, feature))],
-                    ["toxic", "sentences", "sentence", "feature"])
+                    ["toxic", "sentence", "feature"])
 
-    rows = known.mapInArrow(compact, "toxic int, sentences int, sentence array<int>, feature array<int>").toArrow()
+    rows = known.mapInArrow(compact, "toxic int, sentence array<int>, feature array<int>").toArrow()
     counts = np.diff(rows["sentence"].combine_chunks().offsets.to_numpy()) if rows.num_rows else np.zeros(0, int)
     doc = np.repeat(np.arange(rows.num_rows), counts)
     sentence = rows["sentence"].combine_chunks().flatten().to_numpy()
     feature = rows["feature"].combine_chunks().flatten().to_numpy()
     pairs, number = np.unique(np.stack((doc, sentence)), axis=1, return_inverse=True)
-    plain = rows["sentences"].to_numpy() - np.bincount(pairs[0], minlength=rows.num_rows)
-    weights, bias = fit_noisy_or(pairs[0], number.ravel(), feature, plain, rows["toxic"].to_numpy() == 1, prior)
+    weights, bias = fit_noisy_or(pairs[0], number.ravel(), feature, rows["toxic"].to_numpy() == 1, prior)
     return SentenceModel(features, weights, bias)
 
 
@@ -176,13 +182,15 @@ def score_toxicity(docs: DataFrame, model: SentenceModel, threshold: float = 0.3
             for part in slices(batch, "text"):
                 own = Sentences(part["text"])
                 sentence, feature = own.hits(model.features)
-                z = model.bias + np.bincount(sentence, model.weights[feature], len(own.doc)) if len(own.doc) else np.zeros(0)
-                total = np.bincount(own.doc, _softplus(z), part.num_rows)
-                worst = np.flatnonzero(-np.expm1(-_softplus(z)) >= threshold)
+                weight = np.bincount(sentence, model.weights[feature], len(own.doc)) if len(own.doc) else np.zeros(0)
+                chance = -np.expm1(-_softplus(model.bias + weight))
+                score = np.zeros(part.num_rows)
+                np.maximum.at(score, own.doc, chance)
+                worst = np.flatnonzero(chance >= threshold)
                 found = [[] for _ in range(part.num_rows)]
                 for s in worst:
                     found[own.doc[s]].append(own.text(s))
-                yield pa.RecordBatch.from_arrays([part["id"], pa.array(-np.expm1(-total)), pa.array(found, pa.list_(pa.string()))],
+                yield pa.RecordBatch.from_arrays([part["id"], pa.array(score), pa.array(found, pa.list_(pa.string()))],
                                                  ["id", "score", "sentences"])
 
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))

@@ -237,6 +237,18 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity.drop_toxic(docs, labels.where("toxic = 0")).count() == 602
 
 
+def test_clean_texts_of_any_length_score_alike(spark):
+    # Made-up insults; one toxic text in ten has none.
+    rows = [(i, f"{prose(9)} " + ("you zorg." if i % 5 == 0 and i % 50 else prose(4)), int(i % 5 == 0)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    long = spark.createDataFrame([(0, "ba do ki."), (1, "ba do ki. " * 100_000), (2, "ba do ki. " * 100_000 + "you zorg.")], "doc_id long, text string")
+    short, clean, toxic = (r["score"] for r in toxicity.score_toxicity(long, model).orderBy("doc_id").collect())
+    assert short == pytest.approx(clean) and clean < 0.3 <= toxic
+    weak = toxicity.SentenceModel(toxicity.Words(pa.array(["ki"]), toxicity.ALNUM).hashes(), np.ones(1), -5.0)
+    assert all(r["score"] < 0.3 for r in toxicity.score_toxicity(long, weak).collect())
+
+
 def test_quality_keeps_prose_and_drops_noise(spark):
     noise = lambda: " ".join("".join(map(chr, RNG.integers(97, 123, 7))) for _ in range(40))
     rows = [(i, noise() if i % 10 == 9 else prose(40), "en" if i % 2 else None, int(i % 10 != 9)) for i in range(900)] + [(900, None, "en", 1), (901, "", "xx", 0)]
