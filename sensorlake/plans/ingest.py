@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession, Window, functions as F
 
 from .. import schemas
-from ..config import run_folder
+from ..config import run_folder, written
 from ..operators import messages as msg, motion_lines as ml, weather_csv as wc
 from ..sinks import topics
 from ..sinks.fs import exists, is_dir
@@ -52,6 +52,22 @@ def _publish(records: DataFrame, topic: str, columns: list[str], target: str, fm
     return counted.get["n"]
 
 
+def _capped(records: DataFrame, max_rows: int) -> DataFrame:
+    """``max_rows`` of the records, or all if there are fewer, left in the partitions they come from.
+
+    Unlike ``limit``, which sends them all through one task, this writes the records once, numbered
+    by partition, and keeps of each partition what its predecessors leave of the cap.
+    """
+    # The lower 33 bits number the rows of a partition.
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    rows = written(records.withColumn("__part", F.spark_partition_id()).withColumn("__place", place)
+                   .where(F.col("__place") < max_rows), "capped")
+    before = F.sum("n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))
+    shares = (rows.groupBy("__part").agg(F.count(F.lit(1)).alias("n"))
+              .select("__part", (max_rows - F.coalesce(before, F.lit(0))).alias("__share")))
+    return rows.join(F.broadcast(shares), "__part").where(F.col("__place") < F.col("__share")).select(*records.columns)
+
+
 # ---- motion -------------------------------------------------------------------------------
 
 def publish_motion(records: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None) -> int:
@@ -72,12 +88,11 @@ def ingest_motion(spark: SparkSession, tables_dir: str) -> DataFrame:
 def capped_ingest_motion(spark: SparkSession, tables_dir: str, max_rows: int = 10000) -> DataFrame:
     """Motion ingestion that publishes at most ``max_rows`` validated records.
 
-    The cap is a limit on the validated records: each scan task stops reading once it has
-    produced ``max_rows`` of them, and at most ``max_rows`` are published in total.
+    The cap counts validated records, and all tasks that hold some of them publish their own.
     """
     target = run_folder(spark, "capped_ingest_motion")
     lines = _motion_lines(spark, tables_dir, numbered=False)
-    published = publish_motion(ml.motion_records(lines).limit(max_rows), target)
+    published = publish_motion(_capped(ml.motion_records(lines), max_rows), target)
     log.info("published %d of at most %d motion messages to topic smart at %s", published, max_rows, target)
     return msg.decode_motion(topics.read_topic_folder(spark, target, schemas.MOTION_TOPIC))
 
@@ -144,7 +159,7 @@ def ingest_weather(spark: SparkSession, tables_dir: str, max_rows: int | None =
     ``max_rows`` of them, to topic aemet. Returns the published messages decoded back."""
     target = run_folder(spark, "ingest_weather")
     records = wc.clean_weather(_weather_lines(spark, tables_dir))
-    published = publish_weather(records if max_rows is None else records.limit(max_rows), target)
+    published = publish_weather(records if max_rows is None else _capped(records, max_rows), target)
     log.info("published %d weather messages to topic aemet at %s", published, target)
     return msg.decode_weather(topics.read_topic_folder(spark, target, schemas.WEATHER_TOPIC))
 

@@ -3,8 +3,10 @@
 import tempfile
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from sensorlake.operators import motion_lines as ml, weather_csv as wc
-from sensorlake.plans import motion
+from sensorlake.plans import ingest, motion
 from sensorlake.sources.files import read_text_lines
 
 
@@ -64,3 +66,11 @@ def test_line_validation_has_no_shuffle(spark, root):
     lines = read_table(spark, f"{root}/sf0.01", "motion_lines")
     text = plan_text(ml.motion_records(lines))
     assert "Exchange" not in text and "EvalPython" not in text
+
+
+def test_capped_records_stay_in_their_partitions(spark):
+    records = spark.range(0, 1000, 1, 8).withColumnRenamed("id", "value")
+    for cap, expected in ((600, 600), (5000, 1000), (0, 0)):
+        kept = ingest._capped(records, cap)
+        assert kept.columns == ["value"] and kept.distinct().count() == kept.count() == expected
+    assert ingest._capped(records, 600).select(F.spark_partition_id()).distinct().count() > 1
