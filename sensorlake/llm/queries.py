@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from . import (backoff_lm, decontamination, embedding_dedup, license_scan, packing, quality, sharding, simhash_dedup, toxicity,
-               url_filter)
+from . import (backoff_lm, decontamination, embedding_dedup, license_scan, packing, quality, sharding, simhash_dedup,
+               token_counts, toxicity, url_filter)
 
 # Sites and paths whose pages are taken or left, as (host, path, verdict).
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -72,3 +72,8 @@ def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence statements of every document."""
     return license_scan.scan_licenses(_table(spark, tables_dir, "documents"))
+
+
+def count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, and whether there are more than 512."""
+    return token_counts.count_tokens(_table(spark, tables_dir, "documents"), limit=512)
