@@ -3,8 +3,9 @@
 A payload is well-formed when its bytes are valid UTF-8 and the text is exactly one JSON
 object with optional white space around it; NaN, Infinity and -Infinity are accepted as
 number tokens. Spark's JSON reader stops after the first value and ignores what follows, so
-the text is wrapped as ``[text,null]`` and read as an array, which must end with that null as its
-second element: trailing text fails the parse, closes the array early or adds elements.
+the text is wrapped in an array, followed by an end mark that holds the text's own hash. The mark must
+come out as the second of two elements. Trailing text fails the parse, closes the array early or adds
+elements, and no text can hold its own hash to pass for the mark.
 """
 
 from __future__ import annotations
@@ -35,16 +36,25 @@ def plain_ending(text: Column) -> Column:
     return F.rtrim(text, F.lit(" \t\r\n")).endswith("}") & F.when(suspect, allowed).otherwise(F.lit(True))
 
 
+_END = "_end"
+
+
+def _end_mark(payload: Column) -> Column:
+    return F.xxhash64(payload).cast("string")
+
+
 def parse_wrapped(payload: Column, element_type: T.DataType) -> Column:
-    """The payload read as ``[text,null]``: an array of ``element_type``, NULL when unparseable."""
-    wrapped = F.concat(F.lit("["), payload_text(payload), F.lit(",null]"))
+    """The payload and its end mark as an array of ``element_type``, NULL when unparseable."""
+    if isinstance(element_type, T.StructType):
+        element_type = T.StructType([*element_type.fields, T.StructField(_END, T.StringType())])
+    wrapped = F.concat(F.lit("["), payload_text(payload), F.lit(f',{{"{_END}":"'), _end_mark(payload), F.lit('"}]'))
     return F.from_json(wrapped, T.ArrayType(element_type), JSON_OPTIONS)
 
 
 def single_object(arr: Column, payload: Column) -> Column:
     """``arr`` (from ``parse_wrapped``) when the payload is valid UTF-8 holding exactly one
     object, else NULL. Exploding it yields the object once, or drops a malformed message."""
-    ok = F.is_valid_utf8(payload) & (F.size(arr) == 2) & F.get(arr, 0).isNotNull() & F.get(arr, 1).isNull() \
+    ok = F.is_valid_utf8(payload) & (F.size(arr) == 2) & F.get(arr, 0).isNotNull() & (F.get(arr, 1)[_END] == _end_mark(payload)) \
         & plain_ending(payload_text(payload))
     return F.when(ok, F.slice(arr, 1, 1))
 

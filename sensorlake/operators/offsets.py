@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from .. import schemas
 from .latest import latest_per_key
@@ -43,3 +43,19 @@ def pending_messages(messages: DataFrame, offsets: DataFrame, consumer: str, top
     now = datetime.now(timezone.utc)
     commits = [(consumer, topic, p, end, now) for p, end in ends.items()]
     return messages.where(_any_of(ranges)), messages.sparkSession.createDataFrame(commits, schemas.CONSUMER_OFFSETS)
+
+
+def with_latest_before(messages: DataFrame, chunk_offsets: int = 1 << 20) -> DataFrame:
+    """``messages`` with ``latest_before``, the latest arrival among the earlier messages of their partition's log.
+
+    The running maximum is a two-level scan, so no task holds a whole partition: the log is cut into
+    chunks of ``chunk_offsets`` offsets, and a small table of each chunk's maximum supplies what came before it.
+    """
+    log = ["topic", "part_no"]
+    m = messages.withColumn("chunk", F.floor(F.col("msg_offset") / chunk_offsets))
+    in_chunk = Window.partitionBy(*log, "chunk").orderBy("msg_offset").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*log).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (m.groupBy(*log, "chunk").agg(F.max("arrival_time").alias("chunk_max"))
+             .select(*log, "chunk", F.max("chunk_max").over(before).alias("carry")))
+    return (m.withColumn("own", F.max("arrival_time").over(in_chunk)).join(carry, [*log, "chunk"], "left")
+            .select(*messages.columns, F.greatest("own", "carry").alias("latest_before")))

@@ -34,26 +34,13 @@ def signal_magnitude_area() -> Column:
     return (F.abs("x") + F.abs("y") + F.abs("z")) / 3
 
 
-def distinct_users(exact_streaming: bool = False, approx_rsd: float | None = None) -> Column:
-    """Distinct non-NULL usid of a group.
-
-    Batch plans use ``count(DISTINCT)``; streaming plans use the size of the collected set,
-    because Spark rejects distinct aggregates on streams. ``approx_rsd`` asks for a
-    HyperLogLog++ estimate with bounded state instead.
-    """
-    if approx_rsd is not None:
-        return F.approx_count_distinct("usid", approx_rsd)
-    if exact_streaming:
-        return F.size(F.collect_set("usid")).cast("long")
-    return F.count_distinct("usid")
-
-
 def population_std(c: str) -> Column:
-    """Population standard deviation; a single value gives 0 even when it is infinite."""
-    return F.when(F.count(c) == 1, F.lit(0.0)).otherwise(F.stddev_pop(c))
+    """Population standard deviation: 0 for a single finite value, NaN if any value is NaN or infinite."""
+    alone = (F.count(c) == 1) & (F.abs(F.max(c)) < float("inf"))
+    return F.when(alone, F.lit(0.0)).otherwise(F.stddev_pop(c))
 
 
-def signal_measures(users: Column) -> list[Column]:
+def signal_measures() -> list[Column]:
     mag, sma = magnitude(), signal_magnitude_area()
     return [
         F.avg(mag).alias("avg_magnitude"),
@@ -64,16 +51,15 @@ def signal_measures(users: Column) -> list[Column]:
         (F.max("x") - F.min("x")).alias("range_x"),
         (F.max("y") - F.min("y")).alias("range_y"),
         (F.max("z") - F.min("z")).alias("range_z"),
-        users.cast("long").alias("unique_users"),
+        F.count_distinct("usid").alias("unique_users"),
         F.count(F.lit(1)).alias("sample_cnt"),
     ]
 
 
-def signal_stats(motion: DataFrame, time_col: str = "arrival_time", size: str = WINDOW,
-                 streaming: bool = False) -> DataFrame:
+def signal_stats(motion: DataFrame, time_col: str = "arrival_time", size: str = WINDOW) -> DataFrame:
     """Ten signal measures per (sensor, action, window), labelled by window start."""
     agg = motion.groupBy("sensor", "action", minute_window(time_col, size).alias("w")) \
-        .agg(*signal_measures(distinct_users(exact_streaming=streaming)))
+        .agg(*signal_measures())
     return agg.select("sensor", "action", "avg_magnitude", "sma", "std_x", "std_y", "std_z",
                       "range_x", "range_y", "range_z", "unique_users", "sample_cnt",
                       F.col("w.start").alias("window_start"))
@@ -90,7 +76,7 @@ def approx_users(motion: DataFrame, rsd: float = 0.02, time_col: str = "arrival_
                  size: str = WINDOW) -> DataFrame:
     """Estimated distinct users and exact sample count per (sensor, action, window)."""
     return (motion.groupBy("sensor", "action", minute_window(time_col, size).alias("w"))
-            .agg(distinct_users(approx_rsd=rsd).cast("long").alias("approx_users"),
+            .agg(F.approx_count_distinct("usid", rsd).alias("approx_users"),
                  F.count(F.lit(1)).alias("sample_cnt"))
             .select("sensor", "action", F.col("w.start").alias("window_start"), "approx_users", "sample_cnt"))
 

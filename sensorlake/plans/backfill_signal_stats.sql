@@ -35,7 +35,7 @@ UNION ALL
 SELECT sensor, action,
        avg(sqrt(x * x + y * y + z * z)) AS avg_magnitude,
        avg((abs(x) + abs(y) + abs(z)) / 3) AS sma,
-       stddev_pop(x) AS std_x, stddev_pop(y) AS std_y, stddev_pop(z) AS std_z,
+       coalesce(max(CASE WHEN isnan(x) OR isinf(x) THEN 'NaN'::DOUBLE END), stddev_pop(x)) AS std_x, coalesce(max(CASE WHEN isnan(y) OR isinf(y) THEN 'NaN'::DOUBLE END), stddev_pop(y)) AS std_y, coalesce(max(CASE WHEN isnan(z) OR isinf(z) THEN 'NaN'::DOUBLE END), stddev_pop(z)) AS std_z,
        max(x) - min(x) AS range_x, max(y) - min(y) AS range_y, max(z) - min(z) AS range_z,
        count(DISTINCT usid) AS unique_users, count(*) AS sample_cnt, window_start
 FROM motion WHERE window_start >= TIMESTAMP '2026-03-02 10:00:00' AND window_start < TIMESTAMP '2026-03-02 11:00:00'

@@ -4,6 +4,7 @@ audits that account for every line."""
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window, functions as F
 
@@ -85,15 +86,30 @@ def ingest_motion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.decode_motion(topics.read_topic_folder(spark, target, schemas.MOTION_TOPIC))
 
 
+def _file_groups(spark: SparkSession, tables_dir: str) -> Iterator[DataFrame]:
+    """The motion lines in groups of one file, two files, four files and so on."""
+    table = exists(spark, table_path(tables_dir, "motion_lines"))
+    files, size = sorted(_motion_lines(spark, tables_dir, numbered=False).inputFiles()), 1
+    while files:
+        group, files, size = files[:size], files[size:], size * 2
+        yield spark.read.schema(schemas.LINES).parquet(*group) if table else read_text_lines(spark, tables_dir, numbered=False, files=group)
+
+
 def capped_ingest_motion(spark: SparkSession, tables_dir: str, max_rows: int = 10000) -> DataFrame:
-    """Motion ingestion that publishes at most ``max_rows`` validated records.
+    """Motion ingestion that publishes at most ``max_rows`` validated records and then stops reading.
 
-    The cap counts validated records, and all tasks that hold some of them publish their own.
+    Files are read in growing groups until the cap is reached, so the others are never opened, while a high
+    cap still reads most files at once. All tasks that hold records within the cap publish their own.
     """
     target = run_folder(spark, "capped_ingest_motion")
-    lines = _motion_lines(spark, tables_dir, numbered=False)
-    published = publish_motion(_capped(ml.motion_records(lines), max_rows), target)
+    published = 0
+    for lines in _file_groups(spark, tables_dir):
+        published += publish_motion(_capped(ml.motion_records(lines), max_rows - published), target)
+        if published >= max_rows:
+            break
     log.info("published %d of at most %d motion messages to topic smart at %s", published, max_rows, target)
+    if not published:
+        return spark.createDataFrame([], schemas.MOTION)
     return msg.decode_motion(topics.read_topic_folder(spark, target, schemas.MOTION_TOPIC))
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import schemas
 from ..config import run_folder
-from ..operators import latest, messages as msg, offsets, windows
-from ..sinks import tables as sink
-from ..sinks.fs import is_dir
+from ..operators import latest, messages as msg, window_parts, windows
+from ..sinks import runs, tables as sink
 from ..sources.tables import read_table
+from . import window_index
 
 
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,9 +38,13 @@ def motion_raw(spark: SparkSession, tables_dir: str, target: str | None = None)
 # ---- window aggregates --------------------------------------------------------------------
 
 def activity_counts(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Messages per sensor, action and minute, upserted by key into ``activity_count``."""
+    """Messages per sensor, action and minute, upserted by key into ``activity_count``.
+
+    With a lasting ``target``, each run adds the messages that came since the last one."""
+    if target:
+        return window_index.resume(spark, tables_dir, window_parts.ACTIVITY, "activity_counts", f"{target}/activity_count")
     rows = windows.activity_counts(msg.motion_messages(_topic(spark, tables_dir)))
-    target = f"{target or run_folder(spark, 'activity_counts')}/activity_count"
+    target = f"{run_folder(spark, 'activity_counts')}/activity_count"
     sink.upsert(rows, target, schemas.ACTIVITY_KEY)
     return sink.read_latest(spark, target, schemas.ACTIVITY_KEY).select(*schemas.ACTIVITY_COUNT_COLUMNS)
 
@@ -51,13 +55,25 @@ def signal_stats_rows(messages: DataFrame) -> DataFrame:
 
 
 def signal_stats(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """The flagship job: signal measures per sensor, action and minute, upserted by key."""
+    """The flagship job: signal measures per sensor, action and minute, upserted by key.
+
+    With a lasting ``target``, each run adds the messages that came since the last one."""
+    if target:
+        return window_index.resume(spark, tables_dir, window_parts.SIGNAL, "signal_stats", f"{target}/signal_stats")
     rows = signal_stats_rows(_topic(spark, tables_dir))
-    target = f"{target or run_folder(spark, 'signal_stats')}/signal_stats"
+    target = f"{run_folder(spark, 'signal_stats')}/signal_stats"
     sink.upsert(rows, target, schemas.SIGNAL_KEY)
     return sink.read_latest(spark, target, schemas.SIGNAL_KEY).select(*schemas.SIGNAL_STATS_COLUMNS)
 
 
+def motion_overview(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The ten signal measures per hour, sensor and action with all subtotals, for dashboards.
+
+    With a lasting ``target``, each run reads only the messages that came since the last one and adds them."""
+    return window_index.resume(spark, tables_dir, window_parts.OVERVIEW, "motion_overview",
+                               f"{target or run_folder(spark, 'motion_overview')}/motion_overview")
+
+
 def approx_unique_users(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
     """Distinct users per sensor, action and minute estimated with HyperLogLog++ (bounded
     state per group), with the exact sample count."""
@@ -78,52 +94,35 @@ def closed_windows(spark: SparkSession, tables_dir: str, as_of: str = "2026-03-0
 
 # ---- restart from committed offsets -------------------------------------------------------
 
-def start_resume(spark: SparkSession, tables_dir: str, consumer: str, topic: str,
-                 target: str | None) -> tuple[DataFrame, DataFrame, str]:
-    """The messages ``consumer`` has not read, the commits to store after them, and the job's folder.
-
-    Commits come from table ``consumer_offsets`` and from ``<target>/consumer_offsets``, where earlier
-    runs with the same ``target`` left theirs."""
-    log = read_table(spark, tables_dir, "consumer_offsets")
-    target = target or run_folder(spark, consumer)
-    if is_dir(spark, f"{target}/consumer_offsets"):
-        log = log.unionByName(spark.read.schema(schemas.CONSUMER_OFFSETS).parquet(f"{target}/consumer_offsets"))
-    return *offsets.pending_messages(_topic(spark, tables_dir), log, consumer, topic), target
-
-
-def commit(commits: DataFrame, target: str) -> None:
-    """Store commits for the next run. Jobs call this last: a run that stops before it is repeated."""
-    commits.write.mode("append").parquet(f"{target}/consumer_offsets")
+def _commits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "consumer_offsets")
 
 
 def resume_motion_raw(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Decode smart messages at or after consumer motion_raw's committed offsets, append them
-    to ``data`` and commit the new offsets."""
-    pending, commits, target = start_resume(spark, tables_dir, "motion_raw", schemas.MOTION_TOPIC, target)
-    msg.decode_motion(pending, keep=("part_no", "msg_offset")).write.mode("append").parquet(f"{target}/data")
-    commit(commits, target)
-    return spark.read.parquet(f"{target}/data")
+    """Decode smart messages at or after consumer motion_raw's committed offsets and append them to ``data``.
+
+    Rows and new offsets are committed at one moment, so a run that stops half-way and is repeated adds
+    each message once."""
+    index = f"{target or run_folder(spark, 'motion_raw')}/data"
+    pending, commits = window_index.unread(spark, tables_dir, "motion_raw", schemas.MOTION_TOPIC, index, _commits(spark, tables_dir))
+    rows = msg.decode_motion(pending, keep=("part_no", "msg_offset"))
+    runs.commit(spark, index, {"rows": rows, "offsets": commits})
+    return runs.read(spark, index, "rows", rows.schema)
 
 
 def resume_activity_counts(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Count only smart messages after consumer activity_counts' commits; upsert and commit."""
-    pending, commits, target = start_resume(spark, tables_dir, "activity_counts", schemas.MOTION_TOPIC, target)
-    rows = windows.activity_counts(msg.decode_motion(pending, keep=("arrival_time",)))
-    sink.upsert(rows, f"{target}/activity_count", schemas.ACTIVITY_KEY)
-    commit(commits, target)
-    return sink.read_latest(spark, f"{target}/activity_count", schemas.ACTIVITY_KEY) \
-        .select(*schemas.ACTIVITY_COUNT_COLUMNS)
+    """Count only smart messages after consumer activity_counts' commits, added to ``activity_count``."""
+    return window_index.resume(spark, tables_dir, window_parts.ACTIVITY, "activity_counts",
+                               f"{target or run_folder(spark, 'activity_counts')}/activity_count", _commits(spark, tables_dir))
 
 
 def resume_signal_stats(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Signal statistics of smart messages after consumer signal_stats' commits; upsert and commit.
-    Windows cut by the stop hold only what came after it; ``catch_up_signal_stats`` completes them."""
-    pending, commits, target = start_resume(spark, tables_dir, "signal_stats", schemas.MOTION_TOPIC, target)
-    rows = windows.signal_stats(msg.decode_motion(pending, keep=("arrival_time",)))
-    sink.upsert(rows, f"{target}/signal_stats", schemas.SIGNAL_KEY)
-    commit(commits, target)
-    return sink.read_latest(spark, f"{target}/signal_stats", schemas.SIGNAL_KEY) \
-        .select(*schemas.SIGNAL_STATS_COLUMNS)
+    """Signal statistics of smart messages after consumer signal_stats' commits, added to ``signal_stats``.
+
+    A window that an earlier run with this ``target`` began is completed. Of one that was begun elsewhere only
+    the new messages count; ``catch_up_signal_stats`` takes them all."""
+    return window_index.resume(spark, tables_dir, window_parts.SIGNAL, "signal_stats",
+                               f"{target or run_folder(spark, 'signal_stats')}/signal_stats", _commits(spark, tables_dir))
 
 
 # ---- keyed index maintenance --------------------------------------------------------------
@@ -177,30 +176,9 @@ def catch_up_signal_stats(spark: SparkSession, tables_dir: str, target: str | No
     """Bring the signal statistics index up to date after a stop.
 
     Every window with a message that consumer signal_stats has not read is computed anew over all its
-    messages, read and unread, and replaces its row or is added; other rows stay. The index is the one
-    an earlier run left in ``target``, at first that of table ``stat_writes``. It is written as a new
-    version before the offsets are committed, so a run that stops in between can simply be repeated.
+    messages, read and unread, and replaces its row or is added; other rows stay. The index is the one that
+    ``signal_stats``, ``resume_signal_stats`` or this job left in ``target``, at first that of table ``stat_writes``.
     """
-    pending, commits, target = start_resume(spark, tables_dir, "signal_stats", schemas.MOTION_TOPIC, target)
-    table = f"{target}/signal_stats"
-    index = sink.read_current(spark, table) if sink.current_version(spark, table) \
-        else current_index(read_table(spark, tables_dir, "stat_writes")).select(*schemas.SIGNAL_STATS_COLUMNS)
-    # No window before that of the earliest unread message changes; this bound reaches the scan.
-    first = pending.agg(F.date_trunc("minute", F.min("arrival_time"))).first()[0]
-    if first is not None:
-        unread = windows.activity_counts(msg.decode_motion(pending, keep=("arrival_time",))) \
-            .select(*schemas.SIGNAL_KEY, F.lit(True).alias("touched"))
-        recent = signal_stats_rows(_topic(spark, tables_dir).where(F.col("arrival_time") >= F.lit(first)))
-        # One row per key and source: a key with an unread message takes the new measures, others keep theirs.
-        values = F.struct(*schemas.SIGNAL_MEASURES)
-        sides = (index.select(*schemas.SIGNAL_KEY, values.alias("old"))
-                 .unionByName(recent.select(*schemas.SIGNAL_KEY, values.alias("new")), allowMissingColumns=True)
-                 .unionByName(unread, allowMissingColumns=True))
-        merged = sides.groupBy(*schemas.SIGNAL_KEY).agg(F.max("old").alias("old"), F.max("new").alias("new"),
-                                                        F.max("touched").alias("touched"))
-        index = (merged.withColumn("row", F.when(F.col("touched"), F.col("new")).otherwise(F.col("old")))
-                 .where(F.col("row").isNotNull()).select(*schemas.SIGNAL_KEY, "row.*")
-                 .select(*schemas.SIGNAL_STATS_COLUMNS))
-    sink.write_version(index, table)
-    commit(commits, target)
-    return sink.read_current(spark, table)
+    earlier = current_index(read_table(spark, tables_dir, "stat_writes")).select(*schemas.SIGNAL_STATS_COLUMNS)
+    return window_index.catch_up(spark, tables_dir, "signal_stats", f"{target or run_folder(spark, 'catch_up_signal_stats')}/signal_stats",
+                                 _commits(spark, tables_dir), earlier)

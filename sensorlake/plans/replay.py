@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import schemas
+from ..config import run_folder
 from ..functions import json
 from ..operators import messages as msg, motion_lines as ml, weather_csv as wc, windows
 from ..sinks import tables as sink, topics
@@ -22,12 +23,13 @@ def publish_folders(spark: SparkSession, root: str, target: str) -> None:
          .write.mode("append").parquet(f"{target}/topic={topic}"))
 
 
-def replay(spark: SparkSession, root: str, target: str) -> DataFrame:
+def replay(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Publish the raw files below ``root``, fill the six result tables in ``target`` from the topics, and
     count the records that each table holds per source (the sensor, or the province of weather tables).
 
     Windows are of processing time. Tables fed by one topic must agree on every source.
     """
+    target = target or run_folder(spark, "replay")
     publish_folders(spark, root, f"{target}/topics")
     smart = topics.read_topic_folder(spark, f"{target}/topics", schemas.MOTION_TOPIC)
     aemet = topics.read_topic_folder(spark, f"{target}/topics", schemas.WEATHER_TOPIC)

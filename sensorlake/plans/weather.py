@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from .. import schemas
 from ..config import run_folder
 from ..functions.timefmt import iso_utc
-from ..operators import messages as msg, windows
+from ..operators import messages as msg, window_parts, windows
 from ..sources.tables import read_table
-from .motion import commit, start_resume
+from . import window_index
 
 
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,22 +36,22 @@ def weather_stamped(spark: SparkSession, tables_dir: str, target: str | None = N
 
 
 def province_stats(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Per province and minute: readings, mean temperature, total rain and peak gust,
-    appended to ``aemet_stats_por_provincia``."""
+    """Per province and minute: readings, mean temperature, total rain and peak gust, written to
+    ``aemet_stats_por_provincia``. With a lasting ``target``, each run adds the messages that came since the last one."""
+    if target:
+        return window_index.resume(spark, tables_dir, window_parts.PROVINCE, "province_stats", f"{target}/aemet_stats_por_provincia")
     rows = windows.province_stats(msg.weather_messages(_topic(spark, tables_dir)))
-    target = f"{target or run_folder(spark, 'province_stats')}/aemet_stats_por_provincia"
-    rows.write.mode("append").parquet(target)
+    target = f"{run_folder(spark, 'province_stats')}/aemet_stats_por_provincia"
+    rows.write.parquet(target)
     return spark.read.parquet(target)
 
 
 def resume_province_stats(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Province summary of aemet messages at or after consumer province_stats' committed
-    offsets; appended, then the new offsets are committed."""
-    pending, commits, target = start_resume(spark, tables_dir, "province_stats", schemas.WEATHER_TOPIC, target)
-    rows = windows.province_stats(msg.decode_weather(pending, keep=("arrival_time",)))
-    rows.write.mode("append").parquet(f"{target}/aemet_stats_por_provincia")
-    commit(commits, target)
-    return spark.read.parquet(f"{target}/aemet_stats_por_provincia")
+    """Province summary of aemet messages at or after consumer province_stats' committed offsets, one row per
+    province and minute however many runs a minute is spread over."""
+    return window_index.resume(spark, tables_dir, window_parts.PROVINCE, "province_stats",
+                               f"{target or run_folder(spark, 'province_stats')}/aemet_stats_por_provincia",
+                               read_table(spark, tables_dir, "consumer_offsets"))
 
 
 def fold_name(name: str | None) -> str | None:

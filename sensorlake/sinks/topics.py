@@ -13,10 +13,10 @@ from .. import schemas
 from ..functions import json
 
 
-def as_messages(records: DataFrame, topic: str, columns: list[str]) -> DataFrame:
+def as_messages(records: DataFrame, topic: str, columns: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
     """One message per record: topic name and the record as a JSON object in UTF-8 bytes.
-    Every column is written, NULLs as null, and non-ASCII text unescaped."""
-    return records.select(F.lit(topic).alias("topic"),
+    Every column is written, NULLs as null, and non-ASCII text unescaped. ``keep`` names columns to carry along."""
+    return records.select(*keep, F.lit(topic).alias("topic"),
                           F.encode(json.to_message(columns), "UTF-8").alias("payload"))
 
 

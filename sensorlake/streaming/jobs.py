@@ -6,15 +6,22 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import schemas
 from ..config import run_folder
-from ..operators import messages as msg, motion_lines as ml, weather_csv as wc, windows
+from ..operators import messages as msg, motion_lines as ml, offsets, weather_csv as wc, window_parts as wp
 from ..operators.latest import latest_per_key
+from ..plans import window_index
 from ..plans.topics import documents, with_body
 from ..plans.weather import stamp
-from ..sinks import tables as sink, topics
+from ..sinks import runs, tables as sink, topics
 from ..sources.tables import stream_table
 
-# The window aggregates run without a watermark: a message counts in its window however late it
-# comes. Their state is one row per key and minute, kept in the state store on disk.
+# Every job takes a ``target`` folder for its results and checkpoints. Started again with the same folder, it
+# goes on where it stopped; without one, each start is a run of its own.
+#
+# The window aggregates keep no state in the stream: each micro-batch adds its parts of windows to an index whose
+# readers merge them. So a message counts in its window however late it comes, and nothing has to be evicted.
+
+# New files that a micro-batch takes at most, so that a backlog is worked off in many batches.
+FILES_PER_BATCH = 1000
 
 
 def _trigger(writer, live: bool, interval: str):
@@ -33,13 +40,11 @@ def append_stream(df: DataFrame, path: str, checkpoint: str, live: bool = False,
     return _trigger(w, live, interval).start()
 
 
-def upsert_stream(df: DataFrame, target: str, checkpoint: str, keys: list[str], live: bool = False,
-                  interval: str = "5 seconds", name: str | None = None):
-    """Start an update-mode query whose every micro-batch is upserted into the keyed log."""
-    w = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda batch, batch_id: sink.upsert_batch(batch, target, batch_id, keys)))
-    if name:
-        w = w.queryName(name)
+def window_stream(messages: DataFrame, kind: wp.WindowKind, index: str, checkpoint: str, live: bool = False, interval: str = "5 seconds"):
+    """Start a query that adds each micro-batch to a window index; a repeated batch adds nothing."""
+    wanted = messages.where(F.col("topic") == kind.topic)
+    w = (wanted.writeStream.option("checkpointLocation", checkpoint)
+         .foreachBatch(lambda batch, number: window_index.add_messages(batch, kind, index, run=number)))
     return _trigger(w, live, interval).start()
 
 
@@ -51,24 +56,7 @@ def _await(*queries) -> None:
 
 
 def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_table(spark, tables_dir, "topic_messages")
-
-
-# ---- query builders (no I/O) --------------------------------------------------------------
-
-def activity_counts_updates(messages: DataFrame) -> DataFrame:
-    motion = msg.motion_messages(messages)
-    return windows.activity_counts(motion)
-
-
-def signal_stats_updates(messages: DataFrame) -> DataFrame:
-    motion = msg.motion_messages(messages)
-    return windows.signal_stats(motion, streaming=True)
-
-
-def province_stats_updates(messages: DataFrame) -> DataFrame:
-    weather = msg.weather_messages(messages)
-    return windows.province_stats(weather)
+    return stream_table(spark, tables_dir, "topic_messages", FILES_PER_BATCH)
 
 
 # ---- jobs ---------------------------------------------------------------------------------
@@ -81,38 +69,86 @@ def start_motion_raw(messages: DataFrame, root: str, live: bool = False):
     return [append_stream(raw_rows(messages), f"{root}/data", f"{root}/_checkpoints/data", live, partition_by=["kind"])]
 
 
-def stream_motion_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_motion_raw(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Decode topic smart continuously into the raw index ``data``, each message once."""
-    root = run_folder(spark, "stream_motion_raw")
+    root = target or run_folder(spark, "stream_motion_raw")
     src = _topic_stream(spark, tables_dir)
     _await(*start_motion_raw(src, root))
     return msg.read_sorted(raw_rows(src), f"{root}/data")
 
 
 def start_activity_counts(messages: DataFrame, root: str, live: bool = False):
-    return [upsert_stream(activity_counts_updates(messages), f"{root}/activity_count",
-                          f"{root}/_checkpoints/activity_count", schemas.ACTIVITY_KEY, live)]
+    return [window_stream(messages, wp.ACTIVITY, f"{root}/activity_count", f"{root}/_checkpoints/activity_count", live)]
 
 
-def stream_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_activity_counts(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Count motion samples per sensor, action and minute continuously, upserted by key."""
-    root = run_folder(spark, "stream_activity_counts")
+    root = target or run_folder(spark, "stream_activity_counts")
     _await(*start_activity_counts(_topic_stream(spark, tables_dir), root))
-    return sink.read_latest(spark, f"{root}/activity_count", schemas.ACTIVITY_KEY) \
-        .select(*schemas.ACTIVITY_COUNT_COLUMNS)
+    return window_index.read_index(spark, wp.ACTIVITY, f"{root}/activity_count")
 
 
 def start_signal_stats(messages: DataFrame, root: str, live: bool = False):
-    return [upsert_stream(signal_stats_updates(messages), f"{root}/signal_stats",
-                          f"{root}/_checkpoints/signal_stats", schemas.SIGNAL_KEY, live)]
+    return [window_stream(messages, wp.SIGNAL, f"{root}/signal_stats", f"{root}/_checkpoints/signal_stats", live)]
 
 
-def stream_signal_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_signal_stats(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """The ten signal measures per sensor, action and minute, continuously, exact distinct users."""
-    root = run_folder(spark, "stream_signal_stats")
+    root = target or run_folder(spark, "stream_signal_stats")
     _await(*start_signal_stats(_topic_stream(spark, tables_dir), root))
-    return sink.read_latest(spark, f"{root}/signal_stats", schemas.SIGNAL_KEY) \
-        .select(*schemas.SIGNAL_STATS_COLUMNS)
+    return window_index.read_index(spark, wp.SIGNAL, f"{root}/signal_stats")
+
+
+def corrected_stats(spark: SparkSession, index: str, finished: bool = False) -> DataFrame:
+    """Signal statistics by revision: 0 as published when the minute was over, 1 with the messages that came late.
+
+    A minute is over once every broker partition has passed its end, or at once if the input has ``finished``."""
+    parts = runs.read(spark, index, "parts", _late_parts(spark.createDataFrame([], schemas.TOPIC_MESSAGES).withColumn("late", F.lit(False))).schema)
+    if not finished:
+        passed = runs.read(spark, index, "progress", PROGRESS).groupBy("part_no").agg(F.max("latest").alias("latest")).agg(F.min("latest")).first()[0]
+        parts = parts.where(F.col("window_start") + F.expr("INTERVAL 1 MINUTE") <= F.lit(passed))
+    late = parts.where("late").select(*schemas.SIGNAL_KEY).distinct()
+    corrected = parts.alias("p").join(late.alias("l"), [F.col(f"p.{k}").eqNullSafe(F.col(f"l.{k}")) for k in schemas.SIGNAL_KEY], "left_semi")
+    both = [wp.signal_rows(rows.drop("late")).withColumn("revision", F.lit(number))
+            for number, rows in enumerate((parts.where("not late"), corrected))]
+    return both[0].unionByName(both[1]).select(*schemas.SIGNAL_KEY, "revision", *schemas.SIGNAL_MEASURES)
+
+
+PROGRESS = schemas.struct(("part_no", schemas.I), ("latest", schemas.TS))
+
+
+def _late_parts(messages: DataFrame) -> DataFrame:
+    motion = msg.decode_motion(messages, keep=("arrival_time", "late"))
+    return wp.motion_parts(motion, [F.col("sensor"), F.col("action"), F.date_trunc("minute", "arrival_time").alias("window_start"), F.col("late")])
+
+
+def start_corrected_stats(messages: DataFrame, root: str, live: bool = False):
+    """Add each micro-batch's parts of windows, late messages apart, and how far each partition has got.
+
+    A message is late if its partition had passed the end of its minute before it came."""
+    index = f"{root}/corrected_stats"
+
+    def add(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        # One row for each broker partition.
+        known = (runs.read(spark, index, "progress", PROGRESS).groupBy(F.col("part_no").alias("known_part"))
+                 .agg(F.max("latest").alias("known")))
+        placed = offsets.with_latest_before(batch).join(F.broadcast(known), F.col("part_no") == F.col("known_part"), "left")
+        end = F.date_trunc("minute", "arrival_time") + F.expr("INTERVAL 1 MINUTE")
+        late = F.coalesce(F.greatest("latest_before", "known") >= end, F.lit(False))
+        progress = batch.groupBy("part_no").agg(F.max("arrival_time").alias("latest"))
+        runs.commit(spark, index, {"parts": _late_parts(placed.withColumn("late", late)), "progress": progress}, number)
+
+    w = (msg.of_topic(messages, schemas.MOTION_TOPIC).writeStream.option("checkpointLocation", f"{root}/_checkpoints/corrected_stats")
+         .foreachBatch(add))
+    return [_trigger(w, live, "5 seconds").start()]
+
+
+def stream_corrected_stats(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Publish each minute's signal statistics once it is over, and a corrected row if late messages follow."""
+    root = target or run_folder(spark, "stream_corrected_stats")
+    _await(*start_corrected_stats(_topic_stream(spark, tables_dir), root))
+    return corrected_stats(spark, f"{root}/corrected_stats", finished=True)
 
 
 def stamped_rows(messages: DataFrame) -> DataFrame:
@@ -124,31 +160,29 @@ def start_weather_stamped(messages: DataFrame, root: str, live: bool = False):
                           partition_by=["kind"])]
 
 
-def stream_weather_stamped(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_weather_stamped(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Decode topic aemet continuously, stamp each row with its batch's processing time."""
-    root = run_folder(spark, "stream_weather_stamped")
+    root = target or run_folder(spark, "stream_weather_stamped")
     src = _topic_stream(spark, tables_dir)
     _await(*start_weather_stamped(src, root))
     return msg.read_sorted(stamped_rows(src), f"{root}/aemet")
 
 
 def start_province_stats(messages: DataFrame, root: str, live: bool = False):
-    return [upsert_stream(province_stats_updates(messages), f"{root}/aemet_stats_por_provincia",
-                          f"{root}/_checkpoints/aemet_stats_por_provincia", schemas.PROVINCE_KEY, live)]
+    return [window_stream(messages, wp.PROVINCE, f"{root}/aemet_stats_por_provincia", f"{root}/_checkpoints/aemet_stats_por_provincia", live)]
 
 
-def stream_province_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_province_stats(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Province summaries per minute, one row per (provincia, window_end) however often the
     job is restarted."""
-    root = run_folder(spark, "stream_province_stats")
+    root = target or run_folder(spark, "stream_province_stats")
     _await(*start_province_stats(_topic_stream(spark, tables_dir), root))
-    return sink.read_latest(spark, f"{root}/aemet_stats_por_provincia", schemas.PROVINCE_KEY) \
-        .select(*schemas.PROVINCE_STATS_COLUMNS)
+    return window_index.read_index(spark, wp.PROVINCE, f"{root}/aemet_stats_por_provincia")
 
 
-def stream_archive_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_archive_documents(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Archive smart messages continuously as schemaless documents, each exactly once."""
-    root = run_folder(spark, "stream_archive_documents")
+    root = target or run_folder(spark, "stream_archive_documents")
     src = _topic_stream(spark, tables_dir)
     smart = msg.of_topic(src, schemas.MOTION_TOPIC)
     _await(append_stream(with_body(documents(src)), f"{root}/documents", f"{root}/_checkpoints/documents"),
@@ -157,9 +191,9 @@ def stream_archive_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents").select("part_no", "msg_offset", "doc", "keys")
 
 
-def stream_relay_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_relay_topics(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Relay smart and aemet continuously to same-named targets, payload untouched."""
-    root = run_folder(spark, "stream_relay_topics")
+    root = target or run_folder(spark, "stream_relay_topics")
     relayed = topics.relay(_topic_stream(spark, tables_dir), topics.DEFAULT_ROUTES)
     _await(append_stream(relayed, f"{root}/topics", f"{root}/_checkpoints/topics", partition_by=["topic"]))
     return spark.read.parquet(f"{root}/topics").select("topic", "source_part_no", "source_offset", "payload")
@@ -182,18 +216,18 @@ def start_station_latest(messages: DataFrame, root: str, live: bool = False):
     return [_trigger(w, live, "5 seconds").start()]
 
 
-def stream_station_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_station_latest(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Keep the current reading of every weather station while messages stream in."""
-    root = run_folder(spark, "stream_station_latest")
+    root = target or run_folder(spark, "stream_station_latest")
     _await(*start_station_latest(_topic_stream(spark, tables_dir), root))
     return sink.read_latest(spark, f"{root}/stations", ["indicativo"], STATION_ORDER) \
         .select(*schemas.WEATHER_COLUMNS, "arrival_time")
 
 
-def stream_ingest_motion(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ingest_motion(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Validate motion lines as their files land and publish them to topic smart."""
-    root = run_folder(spark, "stream_ingest_motion")
-    lines = stream_table(spark, tables_dir, "motion_lines")
+    root = target or run_folder(spark, "stream_ingest_motion")
+    lines = stream_table(spark, tables_dir, "motion_lines", FILES_PER_BATCH)
     out = topics.as_messages(ml.motion_records(lines), schemas.MOTION_TOPIC, schemas.MOTION_COLUMNS)
     _await(append_stream(out, f"{root}/topics", f"{root}/_checkpoints/topics", partition_by=["topic"]))
     return msg.decode_motion(topics.read_topic_folder(spark, f"{root}/topics", schemas.MOTION_TOPIC))
@@ -221,10 +255,10 @@ def weather_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     sink.commit_batch(waiting, f"{root}/_pending", batch_id)
 
 
-def stream_ingest_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ingest_weather(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Clean weather CSV lines as their files land and publish the records to topic aemet."""
-    root = run_folder(spark, "stream_ingest_weather")
-    lines = stream_table(spark, tables_dir, "weather_lines")
+    root = target or run_folder(spark, "stream_ingest_weather")
+    lines = stream_table(spark, tables_dir, "weather_lines", FILES_PER_BATCH)
     q = (lines.writeStream.option("checkpointLocation", f"{root}/_checkpoints/lines")
          .foreachBatch(lambda b, i: weather_batch(b, i, root)).trigger(availableNow=True).start())
     _await(q)
@@ -232,12 +266,12 @@ def stream_ingest_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.decode_weather(published.where(F.col("topic") == schemas.WEATHER_TOPIC))
 
 
-def run_all_streams(spark: SparkSession, tables_dir: str, live: bool = False) -> DataFrame:
+def run_all_streams(spark: SparkSession, tables_dir: str, live: bool = False, target: str | None = None) -> DataFrame:
     """Start the five continuous queries together over the topic stream, each with its own
     checkpoint: raw motion, activity counts, signal statistics, stamped weather and province
     summaries. With ``live`` they keep running on a processing-time trigger; otherwise they
     process what is available and stop. Returns the row count of every target."""
-    root = run_folder(spark, "run_all_streams")
+    root = target or run_folder(spark, "run_all_streams")
     src = _topic_stream(spark, tables_dir)
     queries = (start_motion_raw(src, f"{root}/motion_raw", live)
                + start_activity_counts(src, f"{root}/activity_counts", live)
@@ -250,11 +284,10 @@ def run_all_streams(spark: SparkSession, tables_dir: str, live: bool = False) ->
     _await(*queries)
     targets = {
         "data": msg.read_sorted(raw_rows(src), f"{root}/motion_raw/data"),
-        "activity_count": sink.read_latest(spark, f"{root}/activity_counts/activity_count", schemas.ACTIVITY_KEY),
-        "signal_stats": sink.read_latest(spark, f"{root}/signal_stats/signal_stats", schemas.SIGNAL_KEY),
+        "activity_count": window_index.read_index(spark, wp.ACTIVITY, f"{root}/activity_counts/activity_count"),
+        "signal_stats": window_index.read_index(spark, wp.SIGNAL, f"{root}/signal_stats/signal_stats"),
         "aemet": msg.read_sorted(stamped_rows(src), f"{root}/weather_stamped/aemet"),
-        "aemet_stats_por_provincia": sink.read_latest(spark, f"{root}/province_stats/aemet_stats_por_provincia",
-                                                      schemas.PROVINCE_KEY),
+        "aemet_stats_por_provincia": window_index.read_index(spark, wp.PROVINCE, f"{root}/province_stats/aemet_stats_por_provincia"),
     }
     counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("target"), "rows")
               for name, df in targets.items()]

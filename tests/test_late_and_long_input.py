@@ -8,6 +8,8 @@ from sensorlake import schemas
 from sensorlake.config import run_folder
 from sensorlake.functions import json
 from sensorlake.functions.csv import cells
+from sensorlake.operators.window_parts import ACTIVITY
+from sensorlake.plans import window_index
 from sensorlake.sinks import tables as sink
 from sensorlake.streaming import jobs
 
@@ -27,7 +29,7 @@ def test_late_message_counts_after_a_restart(spark):
         messages = spark.readStream.schema(schemas.TOPIC_MESSAGES).parquet(f"{root}/in")
         for query in jobs.start_activity_counts(messages, f"{root}/out"):
             query.awaitTermination()
-    found = sink.read_latest(spark, f"{root}/out/activity_count", schemas.ACTIVITY_KEY)
+    found = window_index.read_index(spark, ACTIVITY, f"{root}/out/activity_count")
     assert sorted(r["cnt"] for r in found.collect()) == [1, 1, 2]
 
 

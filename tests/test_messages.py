@@ -19,7 +19,8 @@ PAYLOADS = {
     b'{"sensor": "w\xc3\xa1tch", "action": 5}': ("wátch", None, "5", None, None, None, None),
 }
 MALFORMED = [b"", b"   ", b"null", b"[1,2]", b"5", b'"s"', b'{"a": 1', b'{"a": 1} x', b'{"a":1}{"b":2}',
-             b'{"a":1},{"b":2}', b"\xff\xfe{}", b"{'a': 1}", b'[{"a": 1}]']
+             b'{"a":1},{"b":2}', b"\xff\xfe{}", b"{'a': 1}", b'[{"a": 1}]',
+             b'{"a":1},null]{}', b'{"a":1},null] {"x":1}', b'{"a":1},{"_end":"1"}]{}']
 
 
 def frame(spark, payloads, topic="smart"):

@@ -4,10 +4,12 @@ import json
 import tempfile
 from datetime import datetime, timedelta
 
+import pytest
+
 from sensorlake import schemas
 from sensorlake.operators import offsets
-from sensorlake.plans import motion
-from sensorlake.sinks import tables as sink
+from sensorlake.plans import motion, window_index
+from sensorlake.sinks import runs, tables as sink
 
 from .conftest import assert_same_rows
 
@@ -90,3 +92,31 @@ def test_long_logs_are_read_from_their_snapshot(spark, monkeypatch):
     rows = sorted(map(tuple, sink.read_latest(spark, target, ["k"]).collect()))
     assert rows == [("hot", 7)] + [(f"k{i}", i) for i in range(8)]
     assert len(opened) == 3
+
+
+def test_windows_cut_by_a_restart_are_completed(spark, monkeypatch):
+    monkeypatch.setattr(window_index, "MERGE_EVERY", 2)
+    folder = tables(spark, [message(0, i, i, float(i)) for i in range(5)], [])
+    target = tempfile.mkdtemp(dir="/tmp")
+    for n in range(5, 9):
+        for job in (motion.resume_activity_counts, motion.resume_signal_stats):
+            rows = job(spark, folder, target).collect()
+            assert [r["cnt"] if "cnt" in r else r["sample_cnt"] for r in rows] == [n]
+        assert rows[0]["unique_users"] == 2 and rows[0]["range_x"] == n - 1
+        assert abs(rows[0]["std_x"] - ((n * n - 1) / 12) ** 0.5) < 1e-12  # of the numbers 0 to n - 1
+        deliver(spark, folder, message(0, n, n, float(n)))
+    caught_up = motion.catch_up_signal_stats(spark, folder, target).collect()
+    assert [(r["sample_cnt"], r["unique_users"]) for r in caught_up] == [(9, 2)]
+    for job in (motion.catch_up_signal_stats, motion.resume_signal_stats, motion.signal_stats):
+        assert_same_rows(job(spark, folder, target).collect(), caught_up)
+
+
+def test_rows_and_offsets_count_together(spark, monkeypatch):
+    """A run that stops before its marker is there leaves nothing, wherever it stops."""
+    folder, target = tables(spark, [message(0, i, i, 1.0) for i in range(4)], []), tempfile.mkdtemp(dir="/tmp")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(runs.fs, "create_once", lambda *_: (_ for _ in ()).throw(InterruptedError()))
+        with pytest.raises(InterruptedError):
+            motion.resume_motion_raw(spark, folder, target)
+    assert motion.resume_motion_raw(spark, folder, target).count() == 4
+    assert motion.resume_motion_raw(spark, folder, target).count() == 4

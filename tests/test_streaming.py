@@ -9,7 +9,8 @@ import tempfile
 from datetime import datetime, timedelta
 
 from sensorlake import schemas
-from sensorlake.operators import messages as msg, windows
+from sensorlake.operators import messages as msg, window_parts, windows
+from sensorlake.plans import window_index
 from sensorlake.sinks import tables as sink
 from sensorlake.sources.tables import stream_table
 from sensorlake.streaming import jobs
@@ -54,7 +55,7 @@ def test_signal_stats_stream_restarts(spark):
     land(spark, landing, third, 2)
     run(spark, landing, root, jobs.start_signal_stats)
     run(spark, landing, root, jobs.start_signal_stats)
-    streamed = sink.read_latest(spark, f"{root}/signal_stats", schemas.SIGNAL_KEY).select(*schemas.SIGNAL_STATS_COLUMNS)
+    streamed = window_index.read_index(spark, window_parts.SIGNAL, f"{root}/signal_stats")
     batch = windows.signal_stats(msg.motion_messages(spark.createDataFrame(first + second + third,
                                                                            schemas.TOPIC_MESSAGES)))
     assert_same_rows(streamed.collect(), batch.collect())
@@ -70,8 +71,7 @@ def test_province_and_raw_streams_restart(spark):
     run(spark, landing, root, jobs.start_province_stats)
     run(spark, landing, root, jobs.start_motion_raw)
     every = spark.createDataFrame(first + second, schemas.TOPIC_MESSAGES)
-    prov = sink.read_latest(spark, f"{root}/aemet_stats_por_provincia", schemas.PROVINCE_KEY) \
-        .select(*schemas.PROVINCE_STATS_COLUMNS)
+    prov = window_index.read_index(spark, window_parts.PROVINCE, f"{root}/aemet_stats_por_provincia")
     assert_same_rows(prov.collect(), windows.province_stats(msg.weather_messages(every)).collect())
     raw = msg.read_sorted(jobs.raw_rows(every), f"{root}/data")
     assert_same_rows(raw.collect(), msg.decode_motion(msg.of_topic(every, "smart")).collect())
@@ -104,3 +104,17 @@ def test_late_messages_never_replace_newer_station_readings(spark):
     run(spark, landing, root, jobs.start_station_latest)
     latest = sink.read_latest(spark, f"{root}/stations", ["indicativo"], jobs.STATION_ORDER)
     assert {(r["indicativo"], r["tmed"], r["msg_offset"]) for r in latest.collect()} == {("S", None, 1), ("T", 4.0, 4)}
+
+
+def test_registered_streams_go_on_where_they_stopped(spark):
+    landing, root = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
+    everything = records(90, 0)
+    for n in range(3):  # the second start finds a minute half full
+        land(spark, landing, everything[30 * n:30 * n + 30], n)
+        counts = jobs.stream_activity_counts(spark, landing, f"{root}/counts")
+        raw = jobs.stream_motion_raw(spark, landing, f"{root}/raw")
+        relayed = jobs.stream_relay_topics(spark, landing, f"{root}/relay")
+        every = spark.createDataFrame(everything[:30 * n + 30], schemas.TOPIC_MESSAGES)
+        assert_same_rows(counts.collect(), windows.activity_counts(msg.motion_messages(every)).collect())
+        assert_same_rows(raw.collect(), msg.decode_motion(msg.of_topic(every, "smart")).collect())
+        assert relayed.count() == 30 * n + 30

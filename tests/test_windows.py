@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from sensorlake.operators import windows
+from sensorlake.operators import window_parts, windows
 
 
 
@@ -45,10 +45,13 @@ def test_streaming_distinct_equals_batch(spark):
     assert a == b
 
 
-def test_single_infinite_value_has_zero_spread(spark):
-    df = spark.createDataFrame([(T("00:00:01"), "s", 1, "A", float("inf"), 1.0, 1.0)], SCHEMA)
-    r = windows.signal_stats(df).collect()[0]
-    assert r["std_x"] == 0.0 and r["avg_magnitude"] == float("inf")
+def test_spread_of_values_that_are_not_finite(spark):
+    inf, nan = float("inf"), float("nan")
+    values = {"one": [2.5], "huge": [1e300], "inf": [inf], "nan": [nan], "null": [None], "mixed": [1.0, -inf, 2.0], "two": [1.0, 4.0]}
+    df = spark.createDataFrame([(T("00:00:01"), k, 1, "A", x, 1.0, 1.0) for k, xs in values.items() for x in xs], SCHEMA)
+    expected = {"one": "0.0", "huge": "0.0", "inf": "nan", "nan": "nan", "null": "None", "mixed": "nan", "two": "1.5"}
+    assert {r["sensor"]: str(r["std_x"]) for r in windows.signal_stats(df).collect()} == expected
+    assert {r["sensor"]: str(r["std_x"]) for r in window_parts.signal_rows(window_parts.signal_parts(df)).collect()} == expected
 
 
 def test_province_stats_golden(spark):
