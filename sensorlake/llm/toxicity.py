@@ -3,8 +3,8 @@
 Only documents are labelled. A sentence gets a score from its words, and in training the document's is
 the noisy-or of its sentences': one toxic sentence is enough. Training on document labels so finds out
 which sentences, and which words, carry the label. The chance that a document is toxic without any
-telling word counts once for each document. A text then scores as its most toxic sentence does: summed
-up, the slightly suspicious words of a long clean text would make it toxic.
+telling word counts once for each document, in training and in scoring, so a text does not turn toxic with
+its length alone.
 """
 
 from __future__ import annotations
@@ -68,9 +68,13 @@ def _softplus(x):
     return np.logaddexp(0, x)
 
 
+# What a sentence must add to count at all. Without it, the slightly suspicious words of a very long clean text add up.
+LEAST = 0.05
+
+
 def _gain(weight, bias):
-    """What a sentence with features of ``weight`` in all adds to its document's total beyond the bias."""
-    return np.maximum(_softplus(bias + weight) - _softplus(bias), 0)
+    """What a sentence with features of ``weight`` in all adds to its document's total."""
+    return np.maximum(_softplus(bias + weight) - np.maximum(_softplus(bias), LEAST), 0)
 
 
 def evidence(toxic: np.ndarray, clean: np.ndarray, all_toxic: int, all_clean: int) -> np.ndarray:
@@ -97,12 +101,13 @@ def fit_noisy_or(doc: np.ndarray, sentence: np.ndarray, feature: np.ndarray, tox
     for step in range(1, steps + 1):
         weight = np.bincount(sentence, x[feature], len(doc))
         # The chance that no sentence is toxic is exp(-total).
-        total = np.bincount(doc, _gain(weight, x[-1]), len(toxic)) + _softplus(x[-1])
+        gain = _gain(weight, x[-1])
+        total = np.bincount(doc, gain, len(toxic)) + _softplus(x[-1])
         slope = np.where(toxic, -1 / np.expm1(np.clip(total, 1e-9, 50)), 1.0) / len(toxic)
         chance, base = 1 / (1 + np.exp(-x[-1] - weight)), 1 / (1 + np.exp(-x[-1]))
-        pull = slope[doc] * (weight > 0)
+        pull = slope[doc] * (gain > 0)
         grad = np.append(np.bincount(feature, (pull * chance)[sentence], features) + penalty * (x[:-1] - prior),
-                         (pull * (chance - base)).sum() + slope.sum() * base)
+                         (pull * (chance - base * (_softplus(x[-1]) > LEAST))).sum() + slope.sum() * base)
         first, second = 0.9 * first + 0.1 * grad, 0.99 * second + 0.01 * grad ** 2
         x = x - rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
     return x[:-1], float(x[-1])
@@ -175,7 +180,8 @@ def score_toxicity(docs: DataFrame, model: SentenceModel, threshold: float = 0.3
                    text_col: str = "text") -> DataFrame:
     """``id_col``, ``score`` (0 to 1) and ``sentences``, those that alone reach ``threshold``, of every row.
 
-    Null and empty texts, which have no sentence, score 0.
+    Two mildly toxic sentences count for more than one. Null and empty texts, which have no sentence, score
+    what a text without any telling word does.
     """
     def work(batches):
         for batch in batches:
@@ -184,8 +190,8 @@ def score_toxicity(docs: DataFrame, model: SentenceModel, threshold: float = 0.3
                 sentence, feature = own.hits(model.features)
                 weight = np.bincount(sentence, model.weights[feature], len(own.doc)) if len(own.doc) else np.zeros(0)
                 chance = -np.expm1(-_softplus(model.bias + weight))
-                score = np.zeros(part.num_rows)
-                np.maximum.at(score, own.doc, chance)
+                # As in training: the noisy-or of all sentences, with the bias once for each text.
+                score = -np.expm1(-np.bincount(own.doc, _gain(weight, model.bias), part.num_rows) - _softplus(model.bias))
                 worst = np.flatnonzero(chance >= threshold)
                 found = [[] for _ in range(part.num_rows)]
                 for s in worst:
