@@ -165,8 +165,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, m
     """doc_id, lang, n_tokens, perplexity, limit and ``kept`` of every row of ``docs`` (doc_id, lang, text).
 
     Trusted texts are those with quality 1 in ``labels`` (doc_id, quality). The model learns from at
-    most ``max_documents`` of them with ``max_bytes`` in all, chosen by a hash of their id; of a very
-    long one it learns the beginning, so that none takes the place of the others. The other
+    most ``max_documents`` of them with ``max_bytes`` in all, chosen by a hash of their id and learned whole.
+    One that would take more than a sixteenth of that is not chosen, so that none takes the place of the others. The other
     trusted texts of a language, one at least, set its limit: the distance of log perplexity from their
     median, in units that shrink as texts get longer, may be ``margin`` times its ``quantile``. So a few
     odd words reject no short text, and long ones are held to what long texts show. The fewer those
@@ -180,18 +180,16 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, m
     trusted = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
     order = F.xxhash64(F.lit("train"), "doc_id")
     third = F.pmod(order, F.lit(3))
-    # A character takes four bytes at most, so each text takes a sixteenth of ``max_bytes`` at most.
-    lesson = F.substring("text", 1, max(max_bytes // 64, 1))
-    known = written(docs.select("doc_id", "lang", F.octet_length(lesson).alias("size")).where("size > 0").join(trusted, "doc_id"), "quality")
+    known = written(docs.select("doc_id", "lang", F.octet_length("text").alias("size")).where("size > 0").join(trusted, "doc_id"), "quality")
     # A third of the trusted texts is left to set the limits, and one of each language at least.
     first = known.groupBy("lang").agg(F.min_by("doc_id", F.struct(third, order)).alias("doc_id")).select("doc_id")
-    pool = known.where(third > 0).join(first, "doc_id", "left_anti").select("doc_id", "size").orderBy(order, "doc_id").limit(max_documents)
+    pool = known.where(third > 0).where(F.col("size") <= max_bytes // 16).join(first, "doc_id", "left_anti").select("doc_id", "size").orderBy(order, "doc_id").limit(max_documents)
     running = F.sum("size").over(Window.orderBy(order, "doc_id").rowsBetween(Window.unboundedPreceding, 0))
     pool.withColumn("running", running).where(F.col("running") <= max_bytes).select("doc_id").write.parquet(f"{root}/chosen")
     chosen = spark.read.parquet(f"{root}/chosen").distinct()
     if chosen.isEmpty() and not known.isEmpty():
-        raise ValueError("too few trusted texts to train on: some language needs two at least")
-    perplexities(docs, train(docs.join(chosen, "doc_id").select(lesson.alias("text")))).write.parquet(f"{root}/scores")
+        raise ValueError("too few trusted texts to train on: some language needs two at least, none of them very long")
+    perplexities(docs, train(docs.join(chosen, "doc_id").select("text"))).write.parquet(f"{root}/scores")
     scores = spark.read.parquet(f"{root}/scores")
     limits = _limits(scores.join(trusted, "doc_id", "left_semi").join(chosen, "doc_id", "left_anti"), quantile, margin, prior)
     unit = F.sqrt(1 / F.col("n_tokens") + UNIT_VARIANCE + F.col("blur"))
