@@ -34,7 +34,9 @@ from .text import mix, pair_hash, release_memory, slices
 # Counts up to this are discounted after Good and Turing; larger ones give up a tenth of one count,
 # so that every context leaves something for tokens not seen after it.
 CUTOFF, LARGE = 5, 0.1
-BLOCK_TOKENS, BLOCK_DOCS = 1_000_000, 50_000
+BLOCK_TOKENS, BLOCK_DOCS, SLICE_DOCS = 1_000_000, 50_000, 10_000
+# Kinds of tokens by how often their pair was seen, up to beyond CUTOFF, and by whether the word is known.
+GROUPS = (CUTOFF + 2) * 2
 CONTEXT_BITS = np.uint64((1 << 48) - 1)
 
 
@@ -61,7 +63,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
     """Contexts, tokens, tokens of each text, ids and training flags of blocks of texts."""
     held, tokens, docs = [], 0, 0
     for batch in batches:
-        for part in slices(batch, "text"):
+        # Documents of a block are numbered in 16 bits.
+        for part in (few for at in range(0, batch.num_rows, SLICE_DOCS) for few in slices(batch.slice(at, SLICE_DOCS), "text")):
             held.append((*token_pairs(part["text"]), part["id"], part["learn"].to_numpy(zero_copy_only=False)))
             tokens, docs = tokens + len(held[-1][0]), docs + part.num_rows
             if tokens > BLOCK_TOKENS or docs > BLOCK_DOCS:
@@ -168,12 +171,14 @@ def _look_up(parts: int, frequent: dict[int, int], total: int, kinds: int, kept:
         value = np.where(seen > CUTOFF, np.log10(np.maximum(seen, 1) - LARGE), 0.0)
         value += np.where(seen == 0, np.log10(chance[of_word]), 0.0) - np.log10(np.maximum(c, 1))
         base = np.log10((c + 1) / (total + kinds + 1))
-        add = lambda x: np.bincount(doc, x[place], shift[-1])
-        sums = np.stack((add(value), add(base))).astype(np.float32)  # of a few tokens each
-        low = np.bincount(doc * (CUTOFF + 2) + np.where(seen > CUTOFF, CUTOFF + 1, seen)[place], minlength=shift[-1] * (CUTOFF + 2))
-        counts = np.vstack((low.reshape(-1, CUTOFF + 2).T, add((c > 0).astype(float))))
-        counts = counts.astype(np.uint16 if counts.max() < 1 << 16 else np.uint32)
-        out += [_row("sums", -1, r["block"], sums[:, i:j], counts[:, i:j]) for r, i, j in zip(rows, shift, shift[1:])]
+        # Tokens of one document with the same small count, known or not, are sent as one; documents without any are not sent.
+        group = np.minimum(seen, CUTOFF + 1) * 2 + (c > 0)
+        key, at_key = np.unique(doc * GROUPS + group[place], return_inverse=True)
+        sums = [np.bincount(at_key, x[place], len(key)).astype(np.float32) for x in (value, base)]  # of a few tokens each
+        number = np.bincount(at_key, minlength=len(key)).astype(np.uint32)
+        cut = np.searchsorted(key, shift * GROUPS)
+        out += [_row("sums", -1, r["block"], (key[i:j] // GROUPS - s).astype(np.uint16), (key[i:j] % GROUPS).astype(np.uint8), number[i:j],
+                     *(x[i:j] for x in sums)) for r, s, i, j in zip(rows, shift, cut, cut[1:])]
 
         # Of each context: how many pairs have each count, and the chance of its partners on their own.
         pairs = at[c_pair > 0]
@@ -233,20 +238,21 @@ def _add_up(kept: np.ndarray):
     def work(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         ids = next(r["ids"] for r in rows if r["kind"] == "docs")
-        sums, counts = np.zeros((2, len(ids))), np.zeros((CUTOFF + 3, len(ids)), np.int64)
+        sums, counts = np.zeros((2, len(ids))), np.zeros(len(ids) * GROUPS, np.int64)
         for r in rows:
             if r["kind"] == "weights":
                 own = np.frombuffer(r["a"], float)
                 sums[0, :len(own)] += own
             elif r["kind"] == "sums":
-                own = np.frombuffer(r["a"], np.float32).reshape(2, -1)
-                n = own.shape[1]
-                sums[:, :n] += own
-                width = len(r["b"]) // (CUTOFF + 3) // n
-                counts[:, :n] += np.frombuffer(r["b"], f"u{width}").reshape(CUTOFF + 3, n)
+                doc, group, number, *values = (np.frombuffer(r[c], kind) for c, kind in zip("abcde", (np.uint16, np.uint8, np.uint32, np.float32, np.float32)))
+                counts[doc.astype(np.int64) * GROUPS + group] += number  # each pair of both occurs once in a row
+                for total, value in zip(sums, values):
+                    total += np.bincount(doc, value, len(ids))
+        counts = counts.reshape(-1, CUTOFF + 2, 2)
+        known, counts = counts[:, :, 1].sum(axis=1), counts.sum(axis=2).T
         r = np.arange(1, CUTOFF + 1)
         score = sums[0] + np.log10(r * kept[1:]) @ counts[1:CUTOFF + 1]
-        return pa.table([pa.array(ids, pa.int64()), *map(pa.array, (counts[:-1].sum(axis=0), counts[-1], sums[1], score))], names)
+        return pa.table([pa.array(ids, pa.int64()), *map(pa.array, (counts.sum(axis=0), known, sums[1], score))], names)
 
     return work
 
