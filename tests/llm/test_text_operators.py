@@ -269,13 +269,45 @@ def test_quality_limits_follow_each_language(spark):
     assert [r["limit"] is None for r in map(found.get, (600, 620, 640, 701))] == [False, False, True, False]
 
 
-def test_long_trusted_texts_leave_room_for_others(spark):
-    rows = [(i, prose(3000), "en", 1) for i in range(12)] + [(12, " ".join("".join(map(chr, RNG.integers(97, 123, 7))) for _ in range(3000)), "en", 0)]
+def test_trusted_texts_are_learned_whole_or_not_at_all(spark, monkeypatch):
+    noise = lambda n: " ".join("".join(map(chr, RNG.integers(97, 123, 7))) for _ in range(n))
+    rows = [(i, prose(200), "en", 1) for i in range(60)] + [(60, prose(40_000), "en", 1), (61, noise(3000), "en", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
-    judge = lambda rows: quality.judge_quality(rows.drop("quality"), rows.select("doc_id", "quality"), max_bytes=8000).collect()
-    assert {r["doc_id"] for r in judge(docs) if not r["kept"]} == {12}
+    learned = []
+    train = quality.train
+    monkeypatch.setattr(quality, "train", lambda texts: learned.extend(r["text"] for r in texts.collect()) or train(texts))
+    judge = lambda rows: quality.judge_quality(rows.drop("quality"), rows.select("doc_id", "quality"), max_bytes=40_000).collect()
+    assert {r["doc_id"] for r in judge(docs) if not r["kept"]} == {61}
+    assert len(learned) > 20 and set(learned) <= {r[1] for r in rows[:60]}
     with pytest.raises(ValueError):
-        judge(docs.where("doc_id in (0, 12)"))
+        judge(docs.where("doc_id >= 60"))
+
+
+def test_sentences_add_up_as_in_training(spark):
+    model = toxicity.SentenceModel(toxicity.Words(pa.array(["zorg"]), toxicity.ALNUM).hashes(), np.full(1, 4.0), -5.0)
+    counts = [0, 1, 2, 20]
+    docs = spark.createDataFrame([(n, "ba do ki. " + "you zorg. " * n) for n in counts], "doc_id long, text string")
+    found = [r["score"] for r in toxicity.score_toxicity(docs, model).orderBy("doc_id").collect()]
+    telling, base = math.log1p(math.exp(-1.0)), math.log1p(math.exp(-5.0))
+    assert found == pytest.approx([1 - math.exp(-base - n * (telling - toxicity.LEAST)) for n in counts])
+
+
+def test_short_items_and_texts_without_spaces_are_found(spark):
+    items = {1: "Iliad", 2: "of Troy", 3: "sing, o goddess", 4: "who wrote the Iliad?", 5: "長い詩は誰が書いたのですか", 6: "!!", 7: "one two three four five six"}
+    docs = {10: f"{prose(50)} Who wrote: the iliad {prose(50)}", 11: "彼は長い詩は誰が書いたのですかと聞いた", 12: "Sing o, goddess of Troy", 13: "who wrote the odyssey", 14: "長い詩",
+            15: "one two three", 16: None}
+    rows = [*docs.items(), (15, "four five six")]  # two texts of one id, neither of which holds the item
+    found = decontamination.leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(10, 1), (10, 4), (11, 5), (12, 2), (12, 3)}
+
+
+def test_backoff_scores_do_not_depend_on_batches(spark, docs, monkeypatch):
+    monkeypatch.setattr(backoff_lm, "SLICE_DOCS", 7)
+    scores = lambda: {r["doc_id"]: tuple(r)[1:] for r in backoff_lm.score_texts(docs, F.col("doc_id") % 7 == 2, tokens_per_part=2000).collect()}
+    whole = scores()
+    monkeypatch.setattr(backoff_lm, "BLOCK_DOCS", 9)
+    parts = scores()
+    assert whole.keys() == parts.keys() and all(parts[k] == pytest.approx(whole[k], rel=1e-5) for k in whole)
 
 
 def test_empty_tables(spark, docs):
