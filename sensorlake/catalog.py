@@ -11,7 +11,7 @@ _MODULES = (motion, weather, ingest, topics, index, profiles, delivery, recognit
 NAMES = [
     "ingest_motion", "capped_ingest_motion", "motion_to_jsonl", "motion_line_rejects", "motion_ingest_audit",
     "motion_clock_regressions",
-    "ingest_weather", "weather_header_map", "weather_ingest_audit", "weather_null_counts",
+    "ingest_weather", "weather_daily_table", "weather_header_map", "weather_ingest_audit", "weather_null_counts",
     "motion_raw", "activity_counts", "signal_stats", "approx_unique_users", "closed_windows",
     "weather_stamped", "province_stats", "province_name_variants", "archive_documents", "relay_topics",
     "resume_motion_raw", "resume_activity_counts", "resume_signal_stats", "resume_province_stats",

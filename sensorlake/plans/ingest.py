@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window, functions
 
 from .. import schemas
 from ..config import run_folder, written
+from ..functions import numbers
 from ..operators import messages as msg, motion_lines as ml, weather_csv as wc
-from ..sinks import topics
+from ..operators.csv_lines import join_quoted_lines
+from ..operators.latest import latest_per_key
+from ..sinks import tables as sink, topics
 from ..sinks.fs import exists, is_dir
 from ..sources.files import read_text_lines
 from ..sources.tables import read_table, table_path
@@ -170,11 +173,13 @@ def publish_weather(records: DataFrame, target: str, fmt: str = "parquet", optio
     return _publish(records, schemas.WEATHER_TOPIC, schemas.WEATHER_COLUMNS, target, fmt, options)
 
 
-def ingest_weather(spark: SparkSession, tables_dir: str, max_rows: int | None = None) -> DataFrame:
+def ingest_weather(spark: SparkSession, tables_dir: str, max_rows: int | None = None, spanning: bool = False) -> DataFrame:
     """Clean the weather CSV lines to the eleven whitelisted columns and publish them, or at most
-    ``max_rows`` of them, to topic aemet. Returns the published messages decoded back."""
+    ``max_rows`` of them, to topic aemet. With ``spanning``, a quoted cell may run over several lines.
+    Returns the published messages decoded back."""
     target = run_folder(spark, "ingest_weather")
-    records = wc.clean_weather(_weather_lines(spark, tables_dir))
+    lines = _weather_lines(spark, tables_dir)
+    records = wc.clean_weather(join_quoted_lines(lines) if spanning else lines)
     published = publish_weather(records if max_rows is None else _capped(records, max_rows), target)
     log.info("published %d weather messages to topic aemet at %s", published, target)
     return msg.decode_weather(topics.read_topic_folder(spark, target, schemas.WEATHER_TOPIC))
@@ -215,3 +220,30 @@ def weather_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                   *[F.count_if(F.col(n).isNull()).alias(n) for n in wc.KEPT_COLUMNS])
     entries = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(n).alias("nulls")) for n in wc.KEPT_COLUMNS])
     return agg.select("records", F.inline(entries)).select("column_name", "records", "nulls")
+
+
+# Columns of the daily table in order, with the types of those that publishing discards.
+_DAILY = {"tmin": "double", "horatmin": "string", "tmax": "double", "horatmax": "string", "horaracha": "string", "presmax": "double",
+          "horapresmax": "string", "presmin": "double", "horapresmin": "string", "hrmax": "int", "horahrmax": "string", "hrmin": "int",
+          "horahrmin": "string"}
+DAILY_COLUMNS = ["indicativo", "fecha", "nombre", "provincia", "altitud", "tmed", "prec", "tmin", "horatmin", "tmax", "horatmax", "dir", "velmedia",
+                 "racha", "horaracha", "sol", "presmax", "horapresmax", "presmin", "horapresmin", "hrmedia", "hrmax", "horahrmax", "hrmin", "horahrmin"]
+
+
+def weather_daily_table(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """One row per station and day with every column of the weather files, extremes, pressures and hours included.
+
+    Quoted cells may run over several lines. Records without a station or a valid date go to ``set_aside``. Of several
+    records of one day, the last one of the last file by name counts, whichever run brought it, so loading a file
+    again into the same ``target`` changes nothing."""
+    target = target or run_folder(spark, "weather_daily_table")
+    records = wc.weather_records(join_quoted_lines(_weather_lines(spark, tables_dir)), ("fecha", *_DAILY))
+    typed = {name: (numbers.weather_number if kind == "double" else numbers.weather_int)(F.col(name)) for name, kind in _DAILY.items() if kind != "string"}
+    day = F.when(F.col("fecha").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.col("fecha").try_cast("date"))
+    rows = written(records.withColumns(typed).withColumn("day", day), "weather_days")
+    complete = F.col("indicativo").isNotNull() & F.col("day").isNotNull()
+    rows.where(~complete).drop("day").write.mode("append").parquet(f"{target}/set_aside")
+    days, key, order = f"{target}/days", ["indicativo", "fecha"], ["path", "line_no"]
+    latest = latest_per_key(rows.where(complete).drop("fecha").withColumnRenamed("day", "fecha"), key, order)
+    sink.upsert_batch(latest, days, sink.next_batch_id(spark, days), key, order)
+    return sink.read_latest(spark, days, key, order).select(*DAILY_COLUMNS)
