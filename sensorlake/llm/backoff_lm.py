@@ -175,9 +175,11 @@ def _look_up(parts: int, frequent: dict[int, int], total: int, kinds: int, kept:
         group = np.minimum(seen, CUTOFF + 1) * 2 + (c > 0)
         key, at_key = np.unique(doc * GROUPS + group[place], return_inverse=True)
         sums = [np.bincount(at_key, x[place], len(key)).astype(np.float32) for x in (value, base)]  # of a few tokens each
-        number = np.bincount(at_key, minlength=len(key)).astype(np.uint32)
+        number = np.bincount(at_key, minlength=len(key))
+        number = number.astype(np.uint8 if number.max() < 1 << 8 else np.uint32)
         cut = np.searchsorted(key, shift * GROUPS)
-        out += [_row("sums", -1, r["block"], (key[i:j] // GROUPS - s).astype(np.uint16), (key[i:j] % GROUPS).astype(np.uint8), number[i:j],
+        # Documents are sent as steps from one to the next, which are small and so take little room once compressed.
+        out += [_row("sums", -1, r["block"], np.diff(key[i:j] // GROUPS - s, prepend=0).astype(np.uint16), (key[i:j] % GROUPS).astype(np.uint8), number[i:j],
                      *(x[i:j] for x in sums)) for r, s, i, j in zip(rows, shift, cut, cut[1:])]
 
         # Of each context: how many pairs have each count, and the chance of its partners on their own.
@@ -244,8 +246,9 @@ def _add_up(kept: np.ndarray):
                 own = np.frombuffer(r["a"], float)
                 sums[0, :len(own)] += own
             elif r["kind"] == "sums":
-                doc, group, number, *values = (np.frombuffer(r[c], kind) for c, kind in zip("abcde", (np.uint16, np.uint8, np.uint32, np.float32, np.float32)))
-                counts[doc.astype(np.int64) * GROUPS + group] += number  # each pair of both occurs once in a row
+                step, group, *values = (np.frombuffer(r[c], kind) for c, kind in zip("abde", (np.uint16, np.uint8, np.float32, np.float32)))
+                doc = np.cumsum(step, dtype=np.int64)
+                counts[doc * GROUPS + group] += np.frombuffer(r["c"], f"u{len(r['c']) // len(doc)}")  # each pair of both occurs once in a row
                 for total, value in zip(sums, values):
                     total += np.bincount(doc, value, len(ids))
         counts = counts.reshape(-1, CUTOFF + 2, 2)
