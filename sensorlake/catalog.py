@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from .plans import delivery, follow, index, ingest, motion, profiles, recognition, replay, topics, weather
-from .streaming import jobs as streaming
+from .plans import delivery, erasure, follow, index, ingest, motion, profiles, recognition, replay, six_axis, topics, weather
+from .streaming import jobs as streaming, silences
 
 _MODULES = (motion, weather, ingest, topics, index, profiles, delivery, recognition, follow, replay,
-            streaming)
+            six_axis, erasure, streaming, silences)
 
 NAMES = [
     "ingest_motion", "capped_ingest_motion", "motion_to_jsonl", "motion_line_rejects", "motion_ingest_audit",
@@ -20,10 +20,10 @@ NAMES = [
     "malformed_messages", "message_key_drift", "duplicate_payloads", "late_messages", "topic_minute_counts",
     "catch_up_signal_stats", "motion_session_summary", "weather_station_profile", "monthly_province_climate",
     "split_message_keys", "reconcile_motion_topic",
-    "activity_recognition", "motion_overview", "archive_key_types", "follow_motion_files", "replay",
+    "six_axis_readings", "forget_subject", "activity_recognition", "motion_overview", "archive_key_types", "follow_motion_files", "replay",
     "stream_ingest_motion", "stream_ingest_weather", "stream_relay_topics", "stream_motion_raw",
     "stream_activity_counts", "stream_signal_stats", "stream_corrected_stats", "stream_weather_stamped", "stream_province_stats",
-    "stream_station_latest", "stream_archive_documents", "run_all_streams",
+    "stream_station_latest", "stream_silent_devices", "stream_archive_documents", "run_all_streams",
 ]
 
 

@@ -50,6 +50,12 @@ def create_once(spark: SparkSession, path: str, text: str) -> bool:
     return True
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job created in the same run, never one that it was given."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The first line of a small text file."""
     jvm = spark.sparkContext._jvm

@@ -24,7 +24,7 @@ from ..sources.tables import stream_table
 FILES_PER_BATCH = 1000
 
 
-def _trigger(writer, live: bool, interval: str):
+def trigger(writer, live: bool, interval: str):
     return writer.trigger(processingTime=interval) if live else writer.trigger(availableNow=True)
 
 
@@ -37,7 +37,7 @@ def append_stream(df: DataFrame, path: str, checkpoint: str, live: bool = False,
         w = w.partitionBy(*partition_by)
     if name:
         w = w.queryName(name)
-    return _trigger(w, live, interval).start()
+    return trigger(w, live, interval).start()
 
 
 def window_stream(messages: DataFrame, kind: wp.WindowKind, index: str, checkpoint: str, live: bool = False, interval: str = "5 seconds"):
@@ -45,10 +45,10 @@ def window_stream(messages: DataFrame, kind: wp.WindowKind, index: str, checkpoi
     wanted = messages.where(F.col("topic") == kind.topic)
     w = (wanted.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(lambda batch, number: window_index.add_messages(batch, kind, index, run=number)))
-    return _trigger(w, live, interval).start()
+    return trigger(w, live, interval).start()
 
 
-def _await(*queries) -> None:
+def await_all(*queries) -> None:
     for q in queries:
         q.awaitTermination()
         if q.exception() is not None:
@@ -73,7 +73,7 @@ def stream_motion_raw(spark: SparkSession, tables_dir: str, target: str | None =
     """Decode topic smart continuously into the raw index ``data``, each message once."""
     root = target or run_folder(spark, "stream_motion_raw")
     src = _topic_stream(spark, tables_dir)
-    _await(*start_motion_raw(src, root))
+    await_all(*start_motion_raw(src, root))
     return msg.read_sorted(raw_rows(src), f"{root}/data")
 
 
@@ -84,7 +84,7 @@ def start_activity_counts(messages: DataFrame, root: str, live: bool = False):
 def stream_activity_counts(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Count motion samples per sensor, action and minute continuously, upserted by key."""
     root = target or run_folder(spark, "stream_activity_counts")
-    _await(*start_activity_counts(_topic_stream(spark, tables_dir), root))
+    await_all(*start_activity_counts(_topic_stream(spark, tables_dir), root))
     return window_index.read_index(spark, wp.ACTIVITY, f"{root}/activity_count")
 
 
@@ -95,7 +95,7 @@ def start_signal_stats(messages: DataFrame, root: str, live: bool = False):
 def stream_signal_stats(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """The ten signal measures per sensor, action and minute, continuously, exact distinct users."""
     root = target or run_folder(spark, "stream_signal_stats")
-    _await(*start_signal_stats(_topic_stream(spark, tables_dir), root))
+    await_all(*start_signal_stats(_topic_stream(spark, tables_dir), root))
     return window_index.read_index(spark, wp.SIGNAL, f"{root}/signal_stats")
 
 
@@ -141,13 +141,13 @@ def start_corrected_stats(messages: DataFrame, root: str, live: bool = False):
 
     w = (msg.of_topic(messages, schemas.MOTION_TOPIC).writeStream.option("checkpointLocation", f"{root}/_checkpoints/corrected_stats")
          .foreachBatch(add))
-    return [_trigger(w, live, "5 seconds").start()]
+    return [trigger(w, live, "5 seconds").start()]
 
 
 def stream_corrected_stats(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Publish each minute's signal statistics once it is over, and a corrected row if late messages follow."""
     root = target or run_folder(spark, "stream_corrected_stats")
-    _await(*start_corrected_stats(_topic_stream(spark, tables_dir), root))
+    await_all(*start_corrected_stats(_topic_stream(spark, tables_dir), root))
     return corrected_stats(spark, f"{root}/corrected_stats", finished=True)
 
 
@@ -164,7 +164,7 @@ def stream_weather_stamped(spark: SparkSession, tables_dir: str, target: str | N
     """Decode topic aemet continuously, stamp each row with its batch's processing time."""
     root = target or run_folder(spark, "stream_weather_stamped")
     src = _topic_stream(spark, tables_dir)
-    _await(*start_weather_stamped(src, root))
+    await_all(*start_weather_stamped(src, root))
     return msg.read_sorted(stamped_rows(src), f"{root}/aemet")
 
 
@@ -176,7 +176,7 @@ def stream_province_stats(spark: SparkSession, tables_dir: str, target: str | No
     """Province summaries per minute, one row per (provincia, window_end) however often the
     job is restarted."""
     root = target or run_folder(spark, "stream_province_stats")
-    _await(*start_province_stats(_topic_stream(spark, tables_dir), root))
+    await_all(*start_province_stats(_topic_stream(spark, tables_dir), root))
     return window_index.read_index(spark, wp.PROVINCE, f"{root}/aemet_stats_por_provincia")
 
 
@@ -185,7 +185,7 @@ def stream_archive_documents(spark: SparkSession, tables_dir: str, target: str |
     root = target or run_folder(spark, "stream_archive_documents")
     src = _topic_stream(spark, tables_dir)
     smart = msg.of_topic(src, schemas.MOTION_TOPIC)
-    _await(append_stream(with_body(documents(src)), f"{root}/documents", f"{root}/_checkpoints/documents"),
+    await_all(append_stream(with_body(documents(src)), f"{root}/documents", f"{root}/_checkpoints/documents"),
            append_stream(msg.malformed(smart).select("topic", "part_no", "msg_offset", "payload"),
                          f"{root}/undecodable", f"{root}/_checkpoints/undecodable"))
     return spark.read.parquet(f"{root}/documents").select("part_no", "msg_offset", "doc", "keys")
@@ -195,7 +195,7 @@ def stream_relay_topics(spark: SparkSession, tables_dir: str, target: str | None
     """Relay smart and aemet continuously to same-named targets, payload untouched."""
     root = target or run_folder(spark, "stream_relay_topics")
     relayed = topics.relay(_topic_stream(spark, tables_dir), topics.DEFAULT_ROUTES)
-    _await(append_stream(relayed, f"{root}/topics", f"{root}/_checkpoints/topics", partition_by=["topic"]))
+    await_all(append_stream(relayed, f"{root}/topics", f"{root}/_checkpoints/topics", partition_by=["topic"]))
     return spark.read.parquet(f"{root}/topics").select("topic", "source_part_no", "source_offset", "payload")
 
 
@@ -213,13 +213,13 @@ def start_station_latest(messages: DataFrame, root: str, live: bool = False):
                           ["indicativo"], STATION_ORDER)
 
     w = aemet.writeStream.option("checkpointLocation", f"{root}/_checkpoints/stations").foreachBatch(upsert_newest)
-    return [_trigger(w, live, "5 seconds").start()]
+    return [trigger(w, live, "5 seconds").start()]
 
 
 def stream_station_latest(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Keep the current reading of every weather station while messages stream in."""
     root = target or run_folder(spark, "stream_station_latest")
-    _await(*start_station_latest(_topic_stream(spark, tables_dir), root))
+    await_all(*start_station_latest(_topic_stream(spark, tables_dir), root))
     return sink.read_latest(spark, f"{root}/stations", ["indicativo"], STATION_ORDER) \
         .select(*schemas.WEATHER_COLUMNS, "arrival_time")
 
@@ -229,7 +229,7 @@ def stream_ingest_motion(spark: SparkSession, tables_dir: str, target: str | Non
     root = target or run_folder(spark, "stream_ingest_motion")
     lines = stream_table(spark, tables_dir, "motion_lines", FILES_PER_BATCH)
     out = topics.as_messages(ml.motion_records(lines), schemas.MOTION_TOPIC, schemas.MOTION_COLUMNS)
-    _await(append_stream(out, f"{root}/topics", f"{root}/_checkpoints/topics", partition_by=["topic"]))
+    await_all(append_stream(out, f"{root}/topics", f"{root}/_checkpoints/topics", partition_by=["topic"]))
     return msg.decode_motion(topics.read_topic_folder(spark, f"{root}/topics", schemas.MOTION_TOPIC))
 
 
@@ -261,7 +261,7 @@ def stream_ingest_weather(spark: SparkSession, tables_dir: str, target: str | No
     lines = stream_table(spark, tables_dir, "weather_lines", FILES_PER_BATCH)
     q = (lines.writeStream.option("checkpointLocation", f"{root}/_checkpoints/lines")
          .foreachBatch(lambda b, i: weather_batch(b, i, root)).trigger(availableNow=True).start())
-    _await(q)
+    await_all(q)
     published = sink.read_committed(spark, f"{root}/topics")
     return msg.decode_weather(published.where(F.col("topic") == schemas.WEATHER_TOPIC))
 
@@ -281,7 +281,7 @@ def run_all_streams(spark: SparkSession, tables_dir: str, live: bool = False, ta
     if live:
         return spark.createDataFrame([(q.name or q.id, q.status["message"]) for q in queries],
                                      "query string, status string")
-    _await(*queries)
+    await_all(*queries)
     targets = {
         "data": msg.read_sorted(raw_rows(src), f"{root}/motion_raw/data"),
         "activity_count": window_index.read_index(spark, wp.ACTIVITY, f"{root}/activity_counts/activity_count"),
