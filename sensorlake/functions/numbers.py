@@ -19,18 +19,9 @@ def try_cast(col: Column, type_name: str) -> Column:
     return col.try_cast(type_name)
 
 
-_NAN = ("nan", "+nan", "-nan")
-_POS_INF = ("inf", "+inf", "infinity", "+infinity")
-_NEG_INF = ("-inf", "-infinity")
-
-
 def special_or_double(s: Column) -> Column:
-    """Cast text to DOUBLE, reading nan and inf/infinity with any sign and case."""
-    low = F.lower(s)
-    return (F.when(low.isin(*_NAN), F.lit(float("nan")))
-            .when(low.isin(*_POS_INF), F.lit(float("inf")))
-            .when(low.isin(*_NEG_INF), F.lit(float("-inf")))
-            .otherwise(try_cast(s, "double")))
+    """Cast text to DOUBLE, reading nan and inf/infinity with any sign and case. The cast knows all of these but a nan with a sign."""
+    return F.when(F.lower(s).isin("+nan", "-nan"), F.lit(float("nan"))).otherwise(try_cast(s, "double"))
 
 
 def strict_int(s: Column) -> Column:
@@ -80,29 +71,24 @@ def weather_int(cell: Column) -> Column:
 
 def unquote_special(s: Column) -> Column:
     """Undo the quotes Spark adds when a JSON NaN or Infinity token is read as a string."""
-    return F.regexp_replace(s, r'^"(NaN|[-+]?Infinity)"$', "$1")
-
+    return F.when(s.startswith('"'), F.regexp_replace(s, r'^"(NaN|[-+]?Infinity)"$', "$1")).otherwise(s)
 
-def _json_number_text(s: Column) -> Column:
-    """Decoded JSON value text, stripped, with NaN/Infinity tokens unquoted."""
-    return strip(unquote_special(s))
 
+# The following take the text of a decoded JSON value, without the quotes above and stripped.
 
-def json_int(s: Column) -> Column:
-    """Decoded JSON value text to INT: integers, numeric strings, fractions truncated toward
-    zero; anything that is not a decimal number (such as ``1.5d`` or ``0x10``) is NULL."""
-    t = _json_number_text(s)
+def json_int(t: Column) -> Column:
+    """INT: integers, numeric strings, fractions truncated toward zero; anything that is not a decimal
+    number (such as ``1.5d`` or ``0x10``) is NULL."""
     return (F.when(t.rlike(INT_TEXT), try_cast(t, "int"))
             .when(t.rlike(FLOAT_TEXT), try_cast(special_or_double(t), "int")))
 
 
-def json_bigint(s: Column) -> Column:
-    """Decoded JSON value text to BIGINT, exact for integers, fractions truncated toward zero."""
-    t = _json_number_text(s)
+def json_bigint(t: Column) -> Column:
+    """BIGINT, exact for integers, fractions truncated toward zero."""
     return (F.when(t.rlike(INT_TEXT), try_cast(t, "bigint"))
             .when(t.rlike(FLOAT_TEXT), try_cast(special_or_double(t), "bigint")))
 
 
-def json_double(s: Column) -> Column:
-    """Decoded JSON value text to DOUBLE, NaN and infinities included."""
-    return strict_double(_json_number_text(s))
+def json_double(t: Column) -> Column:
+    """DOUBLE, NaN and infinities included."""
+    return strict_double(t)

@@ -27,6 +27,15 @@ def strip(col: Column) -> Column:
     return F.when(ends.rlike(_SPACE_CHAR), F.regexp_replace(col, _EDGE_SPACE, "")).otherwise(col)
 
 
+# Runs of white space next to a comma or at an end; each run is looked at once, from its start.
+_CELL_SPACE = r"(?U)(?<=,)[\s\x1c-\x1f]++|(?<![\s\x1c-\x1f])[\s\x1c-\x1f]++(?=,|\z)|^[\s\x1c-\x1f]++"
+
+
+def strip_cells(line: Column) -> Column:
+    """Remove white space at both ends of every cell of a comma-separated line."""
+    return F.regexp_replace(line, _CELL_SPACE, "")
+
+
 def clean_text(col: Column) -> Column:
     """Strip a cell and turn the null sentinels (any case) into NULL."""
     s = strip(col)

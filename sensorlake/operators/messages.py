@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from .. import schemas
-from ..functions import json, numbers
+from ..functions import json, numbers, text
 
 
 def of_topic(messages: DataFrame, topic: str) -> DataFrame:
@@ -19,6 +19,18 @@ def with_fields(messages: DataFrame, names: list[str], keep_malformed: bool = Fa
     return json.explode_objects(messages, "payload", json.string_fields(names), "_obj", keep_malformed)
 
 
+def _typed(objects: DataFrame, keep: tuple, schema: T.StructType) -> DataFrame:
+    """The fields of ``_obj`` by the types of ``schema``. Each step is its own projection, so that no text is
+    unquoted or stripped more than once and the generated methods stay small enough to be compiled."""
+    kept = objects.select(*keep).columns
+    texts = objects.select(*keep, *[numbers.unquote_special(F.col("_obj")[f.name]).alias(f.name) for f in schema])
+    stripped = texts.select(*kept, *[F.col(f.name) if f.dataType == schemas.S else text.strip(F.col(f.name)).alias(f.name) for f in schema])
+    return stripped.select(*kept, *[_CONVERT[f.dataType](F.col(f.name)).alias(f.name) for f in schema])
+
+
+_CONVERT = {schemas.S: lambda c: c, schemas.I: numbers.json_int, schemas.L: numbers.json_bigint, schemas.D: numbers.json_double}
+
+
 def decode_motion(messages: DataFrame, keep: tuple = (), keep_malformed: bool = False) -> DataFrame:
     """Well-formed motion messages as the seven typed motion columns.
 
@@ -26,34 +38,13 @@ def decode_motion(messages: DataFrame, keep: tuple = (), keep_malformed: bool =
     integer fields truncate toward zero; NaN and Infinity tokens are doubles; values that do
     not convert are NULL; other keys are ignored. ``keep`` names input columns to carry along.
     """
-    df = with_fields(messages, schemas.MOTION_COLUMNS, keep_malformed)
-    o = F.col("_obj")
-    return df.select(
-        *keep,
-        numbers.unquote_special(o["sensor"]).alias("sensor"),
-        numbers.json_int(o["usid"]).alias("usid"),
-        numbers.unquote_special(o["action"]).alias("action"),
-        numbers.json_bigint(o["ts"]).alias("ts"),
-        numbers.json_double(o["x"]).alias("x"),
-        numbers.json_double(o["y"]).alias("y"),
-        numbers.json_double(o["z"]).alias("z"),
-    )
+    return _typed(with_fields(messages, schemas.MOTION_COLUMNS, keep_malformed), keep, schemas.MOTION)
 
 
 def decode_weather(messages: DataFrame, keep: tuple = (), keep_malformed: bool = False) -> DataFrame:
     """Well-formed weather messages as the eleven typed weather columns (same rules as motion;
     an empty object gives an all-NULL row)."""
-    df = with_fields(messages, schemas.WEATHER_COLUMNS, keep_malformed)
-    o = F.col("_obj")
-    cols = []
-    for name in schemas.WEATHER_COLUMNS:
-        if name in schemas.WEATHER_TEXT:
-            cols.append(numbers.unquote_special(o[name]).alias(name))
-        elif name in schemas.WEATHER_INT:
-            cols.append(numbers.json_int(o[name]).alias(name))
-        else:
-            cols.append(numbers.json_double(o[name]).alias(name))
-    return df.select(*keep, *cols)
+    return _typed(with_fields(messages, schemas.WEATHER_COLUMNS, keep_malformed), keep, schemas.WEATHER)
 
 
 DECODED, MALFORMED = "decoded", "malformed"

@@ -23,6 +23,11 @@ SENSOR_FOLDERS = {
 }
 _SENSOR_FILE = r"^raw/(phone|watch)/(accel|gyro)/[^/._][^/]*$"
 
+# An ordinary line: no white space or signs before integers, and numbers that fit their types. Most lines are, and skip
+# the rules for stripping and for special numbers.
+_NUMBER = r"-?[0-9]{1,15}(?:\.[0-9]{1,15})?"
+_ORDINARY = rf"^[0-9]{{1,9}},[!-+\--~]*+,[0-9]{{1,18}},{_NUMBER},{_NUMBER},{_NUMBER};?\z"
+
 BLANK, REJECTED, RECORD = "blank", "rejected", "record"
 
 
@@ -45,16 +50,19 @@ def classify(lines: DataFrame) -> DataFrame:
     a record. Each step is its own projection so that every regex runs once per line.
     """
     cols = lines.columns
-    df = lines.withColumn("_s", text.strip(F.col("value")))
+    plain = F.col("_plain")
+    df = lines.withColumn("_plain", F.coalesce(F.col("value").rlike(_ORDINARY), F.lit(False)))
+    df = df.withColumn("_s", F.when(plain, F.col("value")).otherwise(text.strip(F.col("value"))))
     body = F.when(F.col("_s").endswith(";"), F.expr("substring(_s, 1, length(_s) - 1)")).otherwise(F.col("_s"))
-    df = df.withColumn("_parts", F.split(body, ",", -1))
-    df = df.select(*cols, "_s", (F.size("_parts") == 6).alias("_six"),
-                   *[text.strip(F.get(F.col("_parts"), i)).alias(f"_f{i}") for i in range(6)])
+    df = df.withColumn("_body", body)
+    df = df.withColumn("_parts", F.split(F.when(plain, F.col("_body")).otherwise(text.strip_cells(F.col("_body"))), ",", -1))
+    df = df.select(*cols, "_plain", "_s", (F.size("_parts") == 6).alias("_six"), *[F.get(F.col("_parts"), i).alias(f"_f{i}") for i in range(6)])
     f = [F.col(f"_f{i}") for i in range(6)]
     df = df.select(*cols, "_s", "_six",
-                   numbers.strict_int(f[0]).alias("_usid"), f[1].alias("_action"),
-                   numbers.strict_bigint(f[2]).alias("_ts"),
-                   *[numbers.strict_double(f[i]).alias(f"_{a}") for i, a in zip((3, 4, 5), "xyz")])
+                   F.when(plain | f[0].rlike(numbers.INT_TEXT), numbers.try_cast(f[0], "int")).alias("_usid"), f[1].alias("_action"),
+                   F.when(plain | f[2].rlike(numbers.INT_TEXT), numbers.try_cast(f[2], "bigint")).alias("_ts"),
+                   *[F.when(plain | f[i].rlike(numbers.FLOAT_TEXT), numbers.special_or_double(f[i])).alias(f"_{a}")
+                     for i, a in zip((3, 4, 5), "xyz")])
     valid = (F.col("_six") & F.col("_usid").isNotNull() & F.col("_ts").isNotNull()
              & F.col("_x").isNotNull() & F.col("_y").isNotNull() & F.col("_z").isNotNull())
     kind = F.when(F.length("_s") <= 1, F.lit(BLANK)).when(valid, F.lit(RECORD)).otherwise(F.lit(REJECTED))
