@@ -54,7 +54,8 @@ def nearest(accel: DataFrame, gyro: DataFrame, reach: int = REACH, chunk_ticks:
 
 def six_axes(records: DataFrame) -> DataFrame:
     """One row per accelerometer record, with the nearest reading of the gyroscope file recorded beside it."""
-    timed = since_start(records)
+    # Written, as the table would otherwise stay dealt by activity and a long recording fill one task.
+    timed = written(since_start(records), "six_axis_timed")
     accel = (timed.where(F.col("sensor").endswith("_accel")).withColumn("file", F.col("path"))
              .withColumn("path", F.replace("path", F.lit("accel"), F.lit("gyro"))))
     found = nearest(accel, timed.where(F.col("sensor").endswith("_gyro")))
