@@ -9,6 +9,9 @@ stripped and the null sentinels become NULL; numeric cells go through ``weather_
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from .. import schemas
@@ -53,14 +56,18 @@ def weather_records(lines: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     The per-file header table is written first, so that the join is planned with its real size and
     the lines are not shuffled to meet a small table.
     """
-    names = [*KEPT_COLUMNS, *also]
-    as_text = [*schemas.WEATHER_TEXT, *also]
     positions = written(header_positions(lines, also).where(F.col("kept_columns") > 0)
-                        .select("path", *[_pos_col(n) for n in names]), "weather_headers")
+                        .select("path", *[_pos_col(n) for n in (*KEPT_COLUMNS, *also)]), "weather_headers")
     records = lines.where((F.col("line_no") > 1) & (F.col("value") != ""))
+    return clean_cells(records.join(positions, "path", "inner"), also)
+
+
+def clean_cells(records: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned values of record lines that carry the position of every wanted column in their file."""
+    names = [*KEPT_COLUMNS, *also]
+    as_text = [*schemas.WEATHER_TEXT, *also]
     # Only the kept cells are unquoted and cleaned, each once, in its own projection.
-    joined = records.join(positions, "path", "inner").withColumn("_cells", csv.raw_cells(F.col("value")))
-    raw = joined.select("path", "line_no", *[
+    raw = records.withColumn("_cells", csv.raw_cells(F.col("value"))).select("path", "line_no", *[
         F.get(F.col("_cells"), F.col(_pos_col(n)) - 1).alias(n) for n in names])
     picked = raw.select("path", "line_no", *[text.clean_text(csv.unquote(F.col(n))).alias(n) for n in names])
     dotted = picked.select("path", "line_no", *[
@@ -90,3 +97,48 @@ def line_shapes(lines: DataFrame) -> DataFrame:
               .groupBy("path", "place", F.when(F.col("place") == "record", F.size(csv.raw_cells(F.col("value")))).alias("cells"))
               .agg(F.count(F.lit(1)).alias("n")))
     return counts.join(header_positions(lines).select("path", "header_cells", "kept_columns"), "path", "left")
+
+
+# The lines of a file are dealt over this many groups, each of which keeps the file's header, so that no task
+# gets all lines of a large file. Neighbouring lines stay together, as small files then fill one group.
+FILE_PARTS = 16
+LINES_TOGETHER = 1000
+_STREAMED = "path string, line_no int, value string, places array<int>"
+
+
+def _meet_header(key, batches, state):
+    """Give the lines of one group the places that their file's header names; they wait until it has come."""
+    places, held = map(json.loads, state.get) if state.exists else (None, [])
+    known, waiting = places is not None, [pd.DataFrame(held, columns=["line_no", "value"])]
+    for lines in batches:
+        header = lines["line_no"] == 1
+        if places is None and header.any():
+            places = [None if p is None or p != p else int(p) for p in lines.loc[header, "places"].iloc[0]]
+        waiting.append(lines.loc[~header, ["line_no", "value"]])
+        if places is None:
+            continue
+        for rows in waiting:
+            if places and len(rows):
+                yield pd.DataFrame({"path": key[0], "line_no": rows["line_no"], "value": rows["value"], "places": [places] * len(rows)})
+        waiting = []
+    if places is None:
+        state.update(("null", pd.concat(waiting).to_json(orient="values")))
+    elif not known:
+        state.update((json.dumps(places), "[]"))
+
+
+def streamed_records(lines: DataFrame) -> DataFrame:
+    """``weather_records`` of a stream of lines, whichever of a file's lines come first.
+
+    The stream's state holds, for each file, where its header puts the kept columns, and the records that came
+    before it. So a micro-batch costs what its own lines cost, however many there were before."""
+    found = header_positions(lines)
+    places = F.when(F.col("kept_columns") > 0, F.array(*[_pos_col(n) for n in KEPT_COLUMNS])).otherwise(F.array().cast("array<int>"))
+    headers = found.select("path", F.explode(F.sequence(F.lit(0), F.lit(FILE_PARTS - 1))).alias("part"),
+                           F.lit(1).alias("line_no"), F.lit(None).cast("string").alias("value"), places.alias("places"))
+    records = lines.where((F.col("line_no") > 1) & (F.col("value") != "")).select(
+        "path", F.pmod(F.floor(F.col("line_no") / LINES_TOGETHER), F.lit(FILE_PARTS)).cast("int").alias("part"),
+        "line_no", "value", F.lit(None).cast("array<int>").alias("places"))
+    met = headers.unionByName(records).groupBy("path", "part").applyInPandasWithState(
+        _meet_header, _STREAMED, "places string, waiting string", "append", "NoTimeout")
+    return clean_cells(met.select("path", "line_no", "value", *[F.col("places")[i].alias(_pos_col(n)) for i, n in enumerate(KEPT_COLUMNS)]))

@@ -31,9 +31,11 @@ def write_topic(messages: DataFrame, target: str, fmt: str = "parquet", options:
 
 
 def read_topic_folder(spark: SparkSession, target: str, topic: str, fmt: str = "parquet") -> DataFrame:
-    """Payloads published to ``topic`` in a topic folder."""
-    return spark.read.format(fmt).load(f"{target}/topic={topic}").select(
-        F.lit(topic).alias("topic"), "payload")
+    """Payloads published to ``topic`` in a topic folder.
+
+    The folder is read as a whole, as only then does Spark leave out files of a stream's unfinished batches."""
+    return (spark.read.format(fmt).schema("payload binary, topic string").load(target)
+            .where(F.col("topic") == topic).select("topic", "payload"))
 
 
 def relay(messages: DataFrame, routes: dict[str, str]) -> DataFrame:

@@ -233,37 +233,16 @@ def stream_ingest_motion(spark: SparkSession, tables_dir: str, target: str | Non
     return msg.decode_motion(topics.read_topic_folder(spark, f"{root}/topics", schemas.MOTION_TOPIC))
 
 
-def weather_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Publish the records of one micro-batch of weather lines.
-
-    Headers seen so far are kept as committed batches in ``_headers``; a record whose file
-    header has not arrived yet waits in ``_pending`` for the next batch. Each of the three
-    outputs of batch N is committed once, so a retried batch adds nothing twice.
-    """
-    spark = batch.sparkSession
-    sink.commit_batch(batch.where(F.col("line_no") == 1), f"{root}/_headers", batch_id)
-    headers = sink.read_committed(spark, f"{root}/_headers", up_to=batch_id).select(*schemas.LINES.fieldNames())
-    records = batch.where(F.col("line_no") > 1)
-    waiting_before = sink.read_committed(spark, f"{root}/_pending", up_to=batch_id - 1) if batch_id > 0 else None
-    if waiting_before is not None:
-        last = waiting_before.where(F.col("batch_id") == batch_id - 1).select(*schemas.LINES.fieldNames())
-        records = records.unionByName(last)
-    clean = wc.clean_weather(headers.unionByName(records))
-    sink.commit_batch(topics.as_messages(clean, schemas.WEATHER_TOPIC, schemas.WEATHER_COLUMNS),
-                      f"{root}/topics", batch_id)
-    waiting = records.join(headers.select("path").distinct(), "path", "left_anti")
-    sink.commit_batch(waiting, f"{root}/_pending", batch_id)
+def start_ingest_weather(lines: DataFrame, root: str, live: bool = False):
+    out = topics.as_messages(wc.streamed_records(lines), schemas.WEATHER_TOPIC, schemas.WEATHER_COLUMNS)
+    return [append_stream(out, f"{root}/topics", f"{root}/_checkpoints/topics", live, partition_by=["topic"])]
 
 
 def stream_ingest_weather(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Clean weather CSV lines as their files land and publish the records to topic aemet."""
     root = target or run_folder(spark, "stream_ingest_weather")
-    lines = stream_table(spark, tables_dir, "weather_lines", FILES_PER_BATCH)
-    q = (lines.writeStream.option("checkpointLocation", f"{root}/_checkpoints/lines")
-         .foreachBatch(lambda b, i: weather_batch(b, i, root)).trigger(availableNow=True).start())
-    await_all(q)
-    published = sink.read_committed(spark, f"{root}/topics")
-    return msg.decode_weather(published.where(F.col("topic") == schemas.WEATHER_TOPIC))
+    await_all(*start_ingest_weather(stream_table(spark, tables_dir, "weather_lines", FILES_PER_BATCH), root))
+    return msg.decode_weather(topics.read_topic_folder(spark, f"{root}/topics", schemas.WEATHER_TOPIC))
 
 
 def run_all_streams(spark: SparkSession, tables_dir: str, live: bool = False, target: str | None = None) -> DataFrame:

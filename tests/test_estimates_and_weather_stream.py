@@ -2,11 +2,8 @@
 
 import tempfile
 
-from pyspark.sql import functions as F
-
 from sensorlake import schemas
 from sensorlake.plans import motion
-from sensorlake.sources.tables import stream_table
 from sensorlake.streaming import jobs
 
 
@@ -24,21 +21,27 @@ def test_approx_users_within_tolerance(spark, root):
                for r in both)
 
 
+def land(spark, landing, rows):
+    spark.createDataFrame(rows, schemas.LINES).coalesce(1).write.mode("append").parquet(f"{landing}/weather_lines.parquet")
+
+
 def test_weather_records_wait_for_their_header(spark):
     landing, root = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
-    # Invented station rows: the records of b.csv land one file before its header.
-    first = [("a.csv", 1, "indicativo,tmed"), ("a.csv", 2, 'S1,"1,5"'), ("b.csv", 2, "S9,7")]
-    second = [("b.csv", 1, "tmed,indicativo"), ("b.csv", 3, "8,S8")]
-    for rows in (first, second):
-        spark.createDataFrame(rows, schemas.LINES).coalesce(1).write.mode("append") \
-            .parquet(f"{landing}/weather_lines.parquet")
-    lines = stream_table(spark, landing, "weather_lines", max_files_per_trigger=1)
-    q = (lines.writeStream.option("checkpointLocation", f"{root}/_checkpoints/lines")
-         .foreachBatch(lambda b, i: jobs.weather_batch(b, i, root)).trigger(availableNow=True).start())
-    q.awaitTermination()
-    from sensorlake.sinks import tables as sink
-    published = sink.read_committed(spark, f"{root}/topics").where(F.col("topic") == "aemet")
-    from sensorlake.operators import messages as msg
-    got = sorted((r["indicativo"], r["tmed"]) for r in msg.decode_weather(published).collect())
+    # Invented station rows: the records of b.csv land before its header, and c.csv keeps no column.
+    batches = [
+        [("a.csv", 1, "indicativo,tmed"), ("a.csv", 2, 'S1,"1,5"'), ("b.csv", 2, "S9,7"), ("b.csv", 5000, "S8,6")],
+        [("b.csv", 3, "4,S7"), ("c.csv", 2, "x,y"), ("a.csv", 3, "")],
+        [("b.csv", 1, "tmed,indicativo"), ("b.csv", 4, "8,S8"), ("c.csv", 1, "this,that"), ("a.csv", 4, "S2")],
+    ]
     # b.csv's header puts tmed first, so its early record "S9,7" reads as indicativo 7, tmed NULL.
-    assert got == [("7", None), ("S1", 1.5), ("S8", 8.0)]
+    expected = [{("S1", 1.5)}, {("S1", 1.5)}, {("S1", 1.5), ("S2", None), ("7", None), ("6", None), ("S7", 4.0), ("S8", 8.0)}]
+    for rows, records in zip(batches, expected):  # a new start for each
+        land(spark, landing, rows)
+        got = [(r["indicativo"], r["tmed"]) for r in jobs.stream_ingest_weather(spark, landing, root).collect()]
+        assert len(got) == len(records) and set(got) == records
+
+
+def test_files_without_records_publish_nothing(spark):
+    landing, root = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
+    land(spark, landing, [("a.csv", 1, "indicativo,tmed")])
+    assert jobs.stream_ingest_weather(spark, landing, root).count() == 0
