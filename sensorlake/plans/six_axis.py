@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ..config import written
+from ..config import shuffle_partitions_for, written
 from ..operators import motion_lines as ml
 from ..sources.tables import read_table
 
 # Clock ticks (nanoseconds) that a gyroscope record may lie away: one step of a sensor that reads 20 times a second.
 REACH = 50_000_000
+# Rows that one task sorts, at about 500 bytes each.
+ROWS_PER_TASK = 250_000
 ACTIVITY = ["path", "usid", "action"]
 TICKS = "decimal(20,0)"
 
@@ -54,14 +56,15 @@ def nearest(accel: DataFrame, gyro: DataFrame, reach: int = REACH, chunk_ticks:
 
 def six_axes(records: DataFrame) -> DataFrame:
     """One row per accelerometer record, with the nearest reading of the gyroscope file recorded beside it."""
-    # Written, as the table would otherwise stay dealt by activity and a long recording fill one task.
-    timed = written(since_start(records), "six_axis_timed")
-    accel = (timed.where(F.col("sensor").endswith("_accel")).withColumn("file", F.col("path"))
-             .withColumn("path", F.replace("path", F.lit("accel"), F.lit("gyro"))))
-    found = nearest(accel, timed.where(F.col("sensor").endswith("_gyro")))
-    return accel.join(found, [*ACTIVITY, "elapsed"]).select(
-        F.col("file").alias("path"), "line_no", F.split_part("sensor", F.lit("_"), F.lit(1)).alias("device"), "usid", "action", "elapsed",
-        "x", "y", "z", *[F.col(f"gyro.{a}").alias(f"gyro_{a}") for a in "xyz"])
+    with shuffle_partitions_for(records.sparkSession, records.count(), ROWS_PER_TASK):
+        # Written, as the table would otherwise stay dealt by activity and a long recording fill one task.
+        timed = written(since_start(records), "six_axis_timed")
+        accel = (timed.where(F.col("sensor").endswith("_accel")).withColumn("file", F.col("path"))
+                 .withColumn("path", F.replace("path", F.lit("accel"), F.lit("gyro"))))
+        found = nearest(accel, timed.where(F.col("sensor").endswith("_gyro")))
+        return written(accel.join(found, [*ACTIVITY, "elapsed"]).select(
+            F.col("file").alias("path"), "line_no", F.split_part("sensor", F.lit("_"), F.lit(1)).alias("device"), "usid", "action", "elapsed",
+            "x", "y", "z", *[F.col(f"gyro.{a}").alias(f"gyro_{a}") for a in "xyz"]), "six_axis_readings")
 
 
 def six_axis_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

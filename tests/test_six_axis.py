@@ -1,6 +1,7 @@
 import random
 from decimal import Decimal
 
+from sensorlake.plans import six_axis
 from sensorlake.plans.six_axis import nearest, six_axes
 
 RECORD = "path string, line_no int, sensor string, usid int, action string, ts bigint, x double, y double, z double"
@@ -56,3 +57,13 @@ def test_chunks_give_the_brute_force_answer(spark):
         return min(near)[2] if near else None
 
     assert found == {t: best(t) for t, _ in moments}
+
+
+def test_larger_tables_are_dealt_over_more_tasks(spark, monkeypatch):
+    key, dealt, written = "spark.sql.shuffle.partitions", [], six_axis.written
+    before = spark.conf.get(key)
+    monkeypatch.setattr(six_axis, "ROWS_PER_TASK", 2, raising=False)
+    monkeypatch.setattr(six_axis, "written", lambda *a: dealt.append(spark.conf.get(key)) or written(*a))
+    rows = [accel(n, n) for n in range(30)] + [gyro(n, n) for n in range(11)]
+    assert len(joined(spark, rows)) == 30
+    assert dealt == ["21", "21"] and spark.conf.get(key) == before
