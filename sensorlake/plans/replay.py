@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import schemas
-from ..config import run_folder
+from ..config import run_folder, written
 from ..functions import json
 from ..operators import messages as msg, motion_lines as ml, weather_csv as wc, windows
 from ..sinks import tables as sink, topics
@@ -33,8 +33,9 @@ def replay(spark: SparkSession, root: str, target: str | None = None) -> DataFra
     publish_folders(spark, root, f"{target}/topics")
     smart = topics.read_topic_folder(spark, f"{target}/topics", schemas.MOTION_TOPIC)
     aemet = topics.read_topic_folder(spark, f"{target}/topics", schemas.WEATHER_TOPIC)
-    motion = windows.with_arrival_time(msg.decode_motion(smart))
-    weather = windows.with_arrival_time(msg.decode_weather(aemet))
+    # Written, so that the tables filled from them do not each decode the messages again.
+    motion = windows.with_arrival_time(written(msg.decode_motion(smart), "replay_motion"))
+    weather = windows.with_arrival_time(written(msg.decode_weather(aemet), "replay_weather"))
 
     motion.drop("arrival_time").write.mode("append").parquet(f"{target}/data")
     sink.upsert(windows.activity_counts(motion), f"{target}/activity_count", schemas.ACTIVITY_KEY)
@@ -44,8 +45,10 @@ def replay(spark: SparkSession, root: str, target: str | None = None) -> DataFra
     stamp(weather.drop("arrival_time")).write.mode("append").parquet(f"{target}/aemet")
     windows.province_stats(weather).write.mode("append").parquet(f"{target}/aemet_stats_por_provincia")
 
+    # Only documents without a body, such as those with NaN, are parsed again.
+    parsed = json.first_object(F.col("doc").cast("binary"), json.string_fields(["sensor"]))["sensor"]
     archived = spark.read.parquet(f"{target}/archive").withColumn(
-        "sensor", json.first_object(F.col("doc").cast("binary"), json.string_fields(["sensor"]))["sensor"])
+        "sensor", F.when(F.col("body").isNull(), parsed).otherwise(F.try_variant_get("body", "$.sensor", "string")))
     filled = {
         "data": (spark.read.parquet(f"{target}/data"), "sensor", F.lit(1)),
         "activity_count": (sink.read_latest(spark, f"{target}/activity_count", schemas.ACTIVITY_KEY), "sensor", F.col("cnt")),
