@@ -40,7 +40,8 @@ def population_std(c: str) -> Column:
     return F.when(alone, F.lit(0.0)).otherwise(F.stddev_pop(c))
 
 
-def signal_measures() -> list[Column]:
+def signal_measures(streaming: bool = False) -> list[Column]:
+    users = F.size(F.collect_set("usid")).cast("long") if streaming else F.count_distinct("usid")
     mag, sma = magnitude(), signal_magnitude_area()
     return [
         F.avg(mag).alias("avg_magnitude"),
@@ -51,15 +52,16 @@ def signal_measures() -> list[Column]:
         (F.max("x") - F.min("x")).alias("range_x"),
         (F.max("y") - F.min("y")).alias("range_y"),
         (F.max("z") - F.min("z")).alias("range_z"),
-        F.count_distinct("usid").alias("unique_users"),
+        users.alias("unique_users"),
         F.count(F.lit(1)).alias("sample_cnt"),
     ]
 
 
-def signal_stats(motion: DataFrame, time_col: str = "arrival_time", size: str = WINDOW) -> DataFrame:
-    """Ten signal measures per (sensor, action, window), labelled by window start."""
+def signal_stats(motion: DataFrame, time_col: str = "arrival_time", size: str = WINDOW, streaming: bool = False) -> DataFrame:
+    """Ten signal measures per (sensor, action, window), labelled by window start. With ``streaming`` users are
+    counted from the set of their ids, as Spark allows no distinct aggregates on streams."""
     agg = motion.groupBy("sensor", "action", minute_window(time_col, size).alias("w")) \
-        .agg(*signal_measures())
+        .agg(*signal_measures(streaming))
     return agg.select("sensor", "action", "avg_magnitude", "sma", "std_x", "std_y", "std_z",
                       "range_x", "range_y", "range_z", "unique_users", "sample_cnt",
                       F.col("w.start").alias("window_start"))
