@@ -20,7 +20,7 @@ Arrays travel as binary columns, about ten bytes a token in all.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..config import run_folder
-from .quality import token_pairs
-from .text import mix, pair_hash, release_memory, slices
+from .text import mix, pair_hash, release_memory, slices, token_pairs
 
 # Counts up to this are discounted after Good and Turing; larger ones give up a tenth of one count,
 # so that every context leaves something for tokens not seen after it.
@@ -59,13 +58,13 @@ def discounted(count: np.ndarray, kept: np.ndarray) -> np.ndarray:
     return np.where(count > CUTOFF, count - LARGE, count * kept[np.minimum(count, CUTOFF)])
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array, np.ndarray]]:
-    """Contexts, tokens, tokens of each text, ids and training flags of blocks of texts."""
+def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array, np.ndarray]]:
+    """Contexts, tokens, tokens of each text, ids with languages and training flags of blocks of texts."""
     held, tokens, docs = [], 0, 0
     for batch in batches:
         # Documents of a block are numbered in 16 bits.
         for part in (few for at in range(0, batch.num_rows, SLICE_DOCS) for few in slices(batch.slice(at, SLICE_DOCS), "text")):
-            held.append((*token_pairs(part["text"]), part["id"], part["learn"].to_numpy(zero_copy_only=False)))
+            held.append((*token_pairs(part["text"]), part["doc"], part["learn"].to_numpy(zero_copy_only=False)))
             tokens, docs = tokens + len(held[-1][0]), docs + part.num_rows
             if tokens > BLOCK_TOKENS or docs > BLOCK_DOCS:
                 yield tuple(pa.concat_arrays(x) if i == 3 else np.concatenate(x) for i, x in enumerate(zip(*held)))
@@ -78,27 +77,36 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
 
 
 def _count_words(batches):
-    for _, token, counts, _, learn in _blocks(batches):
+    for _, token, counts, _, learn in blocks(batches):
         word, n = np.unique(token[np.repeat(learn, counts)], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n.astype(np.int64))], ["word", "n"])
 
 
-_PART = pa.schema([("kind", pa.string()), ("part", pa.int64()), ("block", pa.int64()), ("ids", pa.list_(pa.int64())),
+PART = pa.schema([("kind", pa.string()), ("part", pa.int64()), ("block", pa.int64()), ("docs", pa.list_(pa.struct([("id", pa.int64()), ("lang", pa.string())]))),
                    *((c, pa.binary()) for c in "abcdef")])
-_PART_DDL = "kind string, part long, block long, ids array<long>, " + ", ".join(f"{c} binary" for c in "abcdef")
+PART_DDL = "kind string, part long, block long, docs array<struct<id: long, lang: string>>, " + ", ".join(f"{c} binary" for c in "abcdef")
 
 
-def _row(kind: str, part: int, block: int, *arrays: np.ndarray, ids=None) -> dict:
-    return {"kind": kind, "part": part, "block": block, "ids": ids} | {c: a.tobytes() for c, a in zip("abcdef", arrays)}
+def row(kind: str, part: int, block: int, *arrays: np.ndarray, docs=None) -> dict:
+    return {"kind": kind, "part": part, "block": block, "docs": docs} | {c: a.tobytes() for c, a in zip("abcdef", arrays)}
 
 
-def _cut(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
+def _packed(counts: np.ndarray) -> np.ndarray:
+    """Small counts, compressed more closely than Spark does it."""
+    return np.frombuffer(pa.compress(counts.tobytes(), codec="zstd", asbytes=True), np.uint8)
+
+
+def _unpacked(data: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, size * 4, codec="zstd", asbytes=True), np.uint32)
+
+
+def cut(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
     """Each value of a sorted array with its range."""
     start = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))[:len(keys)]
     return ((int(keys[i]), slice(i, j)) for i, j in zip(start, [*start[1:], len(keys)]))
 
 
-def _tidy(work):
+def tidy(work):
     def run(table: pa.Table) -> pa.Table:
         out = work(table)
         release_memory()
@@ -107,13 +115,13 @@ def _tidy(work):
     return run
 
 
-def _send_pairs(parts: int, frequent: np.ndarray):
+def send_pairs(parts: int, frequent: np.ndarray):
     """Step 2, first half: every pair of a block once, to its partition."""
     def work(batches):
         task = TaskContext.get().partitionId()
-        for number, (context, token, counts, ids, learn) in enumerate(_blocks(batches)):
+        for number, (context, token, counts, docs, learn) in enumerate(blocks(batches)):
             block = task << 32 | number
-            yield pa.RecordBatch.from_pylist([_row("docs", block % parts, block, learn, ids=ids.to_pylist())], _PART)
+            yield pa.RecordBatch.from_pylist([row("docs", block % parts, block, learn, counts.astype(np.uint32), docs=docs.to_pylist())], PART)
             words, code = np.unique(token, return_inverse=True)
             # Each text ends with the mark that the next one starts after.
             before = np.concatenate(([np.searchsorted(words, context[0])], code[:-1]))
@@ -127,19 +135,44 @@ def _send_pairs(parts: int, frequent: np.ndarray):
             times = np.diff(np.append(first, len(order)))
             trained = np.add.reduceat(learn[doc].astype(np.int64), first)
             pair = order[first]
-            for p, own in _cut(part[pair]):
+            for p, own in cut(part[pair]):
                 word = code[pair[own]]
                 start = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
                 near = context[pair[own]] & CONTEXT_BITS
                 end = first[own.stop] if own.stop < len(first) else len(order)
-                yield pa.RecordBatch.from_pylist([_row(
+                yield pa.RecordBatch.from_pylist([row(
                     "pairs", p, block, words[word[start]], np.diff(np.append(start, len(word))).astype(np.uint32),
                     near.astype(np.uint32), (near >> np.uint64(32)).astype(np.uint16),
-                    np.stack((times[own], trained[own])).astype(np.uint32), doc[first[own.start]:end])], _PART)
+                    _packed(np.stack((times[own], trained[own])).astype(np.uint32)), doc[first[own.start]:end])], PART)
 
     return work
 
 
+def unpack(rows: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Word and context of each pair of each row, and how often it occurs there, in all texts and in those of training."""
+    read = lambda c, kind: np.concatenate([np.frombuffer(r[c], kind) for r in rows])
+    context = read("c", np.uint32).astype(np.uint64) | read("d", np.uint16).astype(np.uint64) << np.uint64(32)
+    times, trained = np.concatenate([_unpacked(r["e"], len(r["c"]) // 2).reshape(2, -1) for r in rows], axis=1).astype(np.int64)
+    return np.repeat(read("a", np.uint64), read("b", np.uint32)), context, times, trained
+
+
+def places(rows: list[dict], times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the documents of each row begin among all documents here, and the pair and document of each place."""
+    docs = [np.frombuffer(r["f"], np.uint16) for r in rows]
+    shift = np.cumsum([0, *(int(d.max()) + 1 for d in docs)])
+    return shift, np.repeat(np.arange(len(times)), times), np.concatenate([d.astype(np.int64) + s for d, s in zip(docs, shift)])
+
+
+def send_backoffs(parts: int, rows: list[dict], shift: np.ndarray, near: np.ndarray, doc: np.ndarray) -> list[dict]:
+    """Tokens that back off, to the partition of their context ``near``, with their block and document."""
+    of_block = np.searchsorted(shift, doc, "right") - 1
+    target = (mix(near) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(target, kind="stable")
+    blocks = np.array([r["block"] for r in rows], np.int64)
+    return [row("backoffs", p, -1, near[own], (doc[own] - shift[of_block[own]]).astype(np.uint16), of_block[own].astype(np.uint32), blocks)
+            for p, own in ((p, order[x]) for p, x in cut(target[order]))]
+
+
 def _look_up(parts: int, frequent: dict[int, int], total: int, kinds: int, kept: np.ndarray, unknown: float):
     """Step 2, second half: scores of the tokens of one partition, and what their contexts need to know."""
     def work(table: pa.Table) -> pa.Table:
@@ -147,13 +180,8 @@ def _look_up(parts: int, frequent: dict[int, int], total: int, kinds: int, kept:
         out = [r for r in rows if r["kind"] == "docs"]
         rows = [r for r in rows if r["kind"] == "pairs"]
         if not rows:
-            return pa.Table.from_pylist(out, _PART)
-        read = lambda c, kind: [np.frombuffer(r[c], kind) for r in rows]
-        word = np.repeat(np.concatenate(read("a", np.uint64)), np.concatenate(read("b", np.uint32)))
-        context = np.concatenate(read("c", np.uint32)).astype(np.uint64) | np.concatenate(read("d", np.uint16)).astype(np.uint64) << np.uint64(32)
-        times, trained = np.concatenate([x.reshape(2, -1) for x in read("e", np.uint32)], axis=1).astype(np.int64)
-        docs = read("f", np.uint16)
-
+            return pa.Table.from_pylist(out, PART)
+        word, context, times, trained = unpack(rows)
         words, of_word = np.unique(word, return_inverse=True)
         c_word = np.bincount(of_word, trained, len(words)).astype(np.int64)
         for i in np.flatnonzero(np.isin(words, np.array(list(frequent), np.uint64))):
@@ -163,10 +191,7 @@ def _look_up(parts: int, frequent: dict[int, int], total: int, kinds: int, kept:
         c_pair = np.bincount(of_pair, trained, len(at)).astype(np.int64)
 
         # Places of each pair of each block, and the document of each place among all documents here.
-        size = [int(d.max()) + 1 for d in docs]
-        shift = np.cumsum([0, *size])
-        place = np.repeat(np.arange(len(times)), times)
-        doc = np.concatenate([d.astype(np.int64) + s for d, s in zip(docs, shift)])
+        shift, place, doc = places(rows, times)
         c, seen = c_word[of_word], c_pair[of_pair]
         value = np.where(seen > CUTOFF, np.log10(np.maximum(seen, 1) - LARGE), 0.0)
         value += np.where(seen == 0, np.log10(chance[of_word]), 0.0) - np.log10(np.maximum(c, 1))
@@ -177,10 +202,10 @@ def _look_up(parts: int, frequent: dict[int, int], total: int, kinds: int, kept:
         sums = [np.bincount(at_key, x[place], len(key)).astype(np.float32) for x in (value, base)]  # of a few tokens each
         number = np.bincount(at_key, minlength=len(key))
         number = number.astype(np.uint8 if number.max() < 1 << 8 else np.uint32)
-        cut = np.searchsorted(key, shift * GROUPS)
+        ends = np.searchsorted(key, shift * GROUPS)
         # Documents are sent as steps from one to the next, which are small and so take little room once compressed.
-        out += [_row("sums", -1, r["block"], np.diff(key[i:j] // GROUPS - s, prepend=0).astype(np.uint16), (key[i:j] % GROUPS).astype(np.uint8), number[i:j],
-                     *(x[i:j] for x in sums)) for r, s, i, j in zip(rows, shift, cut, cut[1:])]
+        out += [row("sums", -1, r["block"], np.diff(key[i:j] // GROUPS - s, prepend=0).astype(np.uint16), (key[i:j] % GROUPS).astype(np.uint8), number[i:j],
+                     *(x[i:j] for x in sums)) for r, s, i, j in zip(rows, shift, ends, ends[1:])]
 
         # Of each context: how many pairs have each count, and the chance of its partners on their own.
         pairs = at[c_pair > 0]
@@ -190,35 +215,29 @@ def _look_up(parts: int, frequent: dict[int, int], total: int, kinds: int, kept:
         partners = np.bincount(index, chance[of_word[pairs]], len(contexts))
         target = (mix(contexts) % np.uint64(parts)).astype(np.int64)
         order = np.argsort(target, kind="stable")
-        out += [_row("contexts", p, -1, contexts[own], numbers[own].astype(np.uint32), partners[own].astype(np.float32))
-                for p, own in ((p, order[s]) for p, s in _cut(target[order]))]
-        out.append(_row("numbers", -1, -1, np.bincount(np.minimum(c_pair, CUTOFF + 2), minlength=CUTOFF + 3).astype(np.int64)))
+        out += [row("contexts", p, -1, contexts[own], numbers[own].astype(np.uint32), partners[own].astype(np.float32))
+                for p, own in ((p, order[s]) for p, s in cut(target[order]))]
+        out.append(row("numbers", -1, -1, np.bincount(np.minimum(c_pair, CUTOFF + 2), minlength=CUTOFF + 3).astype(np.int64)))
 
-        # Tokens that back off: their context, block and document.
         back = np.flatnonzero(seen[place] == 0)
-        near = context[place[back]]
-        of_block = np.searchsorted(shift, doc[back], "right") - 1
-        target = (mix(near) % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(target, kind="stable")
-        blocks = np.array([r["block"] for r in rows], np.int64)
-        out += [_row("backoffs", p, -1, near[own], (doc[back[own]] - shift[of_block[own]]).astype(np.uint16), of_block[own].astype(np.uint32), blocks)
-                for p, own in ((p, order[x]) for p, x in _cut(target[order]))]
-        return pa.Table.from_pylist(out, _PART)
+        out += send_backoffs(parts, rows, shift, context[place[back]], doc[back])
+        return pa.Table.from_pylist(out, PART)
 
-    return _tidy(work)
+    return tidy(work)
 
 
-def _weigh(kept: np.ndarray):
-    """Step 3: add the weights of contexts to the documents that back off from them."""
+def weigh(freed_by: Callable[[bytes], np.ndarray]):
+    """Step 3: add the weights of contexts to the documents that back off from them. ``freed_by`` gives what the
+    counts of each context of a row gave up. Rows of other kinds are passed on."""
     def work(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         known = [r for r in rows if r["kind"] == "contexts"]
         events = [r for r in rows if r["kind"] == "backoffs"]
+        out = [r for r in rows if r["kind"] not in ("contexts", "backoffs")]
         if not known or not events:
-            return _PART.empty_table()
+            return pa.Table.from_pylist(out, PART)
         contexts, index = np.unique(np.concatenate([np.frombuffer(r["a"], np.uint64) for r in known]), return_inverse=True)
-        numbers = np.concatenate([np.frombuffer(r["b"], np.uint32).reshape(-1, CUTOFF + 2) for r in known])
-        freed = numbers @ np.append(np.arange(CUTOFF + 1) * (1 - kept), LARGE)
+        freed = np.concatenate([freed_by(r["b"]) for r in known])
         partners = np.bincount(index, np.concatenate([np.frombuffer(r["c"], np.float32) for r in known]))
         # The weight times the context's count, which step 2 has divided by already.
         weight = np.log10(np.bincount(index, freed)) - np.log10(1 - partners)
@@ -227,10 +246,10 @@ def _weigh(kept: np.ndarray):
         at = np.minimum(np.searchsorted(contexts, near), len(contexts) - 1)
         value = np.where(contexts[at] == near, weight[at], 0.0)
         order = np.argsort(block, kind="stable")
-        out = [_row("weights", -1, b, np.bincount(doc[order[own]], value[order[own]])) for b, own in _cut(block[order])]
-        return pa.Table.from_pylist(out, _PART)
+        out += [row("weights", -1, b, np.bincount(doc[order[own]], value[order[own]])) for b, own in cut(block[order])]
+        return pa.Table.from_pylist(out, PART)
 
-    return _tidy(work)
+    return tidy(work)
 
 
 def _add_up(kept: np.ndarray):
@@ -239,7 +258,7 @@ def _add_up(kept: np.ndarray):
 
     def work(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        ids = next(r["ids"] for r in rows if r["kind"] == "docs")
+        ids = [d["id"] for r in rows if r["kind"] == "docs" for d in r["docs"]]
         sums, counts = np.zeros((2, len(ids))), np.zeros(len(ids) * GROUPS, np.int64)
         for r in rows:
             if r["kind"] == "weights":
@@ -271,7 +290,7 @@ def score_texts(docs: DataFrame, held_out: Column, tokens_per_part: int = 1_000_
     """
     spark = docs.sparkSession
     root = run_folder(spark, "backoff")
-    slim = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"),
+    slim = docs.select(F.struct(F.col(id_col).cast("long").alias("id"), F.lit(None).cast("string").alias("lang")).alias("doc"), F.col(text_col).cast("string").alias("text"),
                        F.coalesce(~held_out, F.lit(True)).alias("learn"))
     slim.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(f"{root}/words")
     words = spark.read.parquet(f"{root}/words")
@@ -285,14 +304,16 @@ def score_texts(docs: DataFrame, held_out: Column, tokens_per_part: int = 1_000_
     # Four for each partition at most.
     frequent = {r["word"] % (1 << 64): r["n"] for r in words.where(F.col("n") * 4 * parts > total).collect()}
 
-    (slim.mapInArrow(_send_pairs(parts, np.array(list(frequent), np.uint64)), _PART_DDL).groupBy("part")
-     .applyInArrow(_look_up(parts, frequent, max(total, 1), kinds, kept, unknown), _PART_DDL).write.parquet(f"{root}/parts"))
+    (slim.mapInArrow(send_pairs(parts, np.array(list(frequent), np.uint64)), PART_DDL).groupBy("part")
+     .applyInArrow(_look_up(parts, frequent, max(total, 1), kinds, kept, unknown), PART_DDL).write.parquet(f"{root}/parts"))
     partial = spark.read.parquet(f"{root}/parts")
     numbers = np.zeros(CUTOFF + 3, np.int64)
     for r in partial.where("kind = 'numbers'").select("a").toLocalIterator():
         numbers += np.frombuffer(r["a"], np.int64)
     kept_pairs = katz_discounts(dict(enumerate(numbers)))
-    weights = partial.where("kind in ('contexts', 'backoffs')").groupBy("part").applyInArrow(_weigh(kept_pairs), _PART_DDL)
+    off = np.append(np.arange(CUTOFF + 1) * (1 - kept_pairs), LARGE)
+    freed_by = lambda counts: np.frombuffer(counts, np.uint32).reshape(-1, CUTOFF + 2) @ off
+    weights = partial.where("kind in ('contexts', 'backoffs')").groupBy("part").applyInArrow(weigh(freed_by), PART_DDL)
     return (partial.where("kind in ('docs', 'sums')").unionByName(weights).groupBy("block")
             .applyInArrow(_add_up(kept_pairs), "id long, n_tokens long, n_known long, base_score double, score double")
             .select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"))

@@ -271,18 +271,52 @@ def test_quality_limits_follow_each_language(spark):
 
 def test_trusted_texts_are_learned_whole_or_not_at_all(spark, monkeypatch):
     noise = lambda n: " ".join("".join(map(chr, RNG.integers(97, 123, 7))) for _ in range(n))
-    rows = [(i, prose(200), "en", 1) for i in range(60)] + [(60, prose(40_000), "en", 1), (61, noise(3000), "en", 0)]
+    rows = [(i, prose(200), "en", 1) for i in range(60)] + [(64, prose(40_000), "en", 1), (61, noise(3000), "en", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
     learned = []
-    train = quality.train
-    monkeypatch.setattr(quality, "train", lambda texts: learned.extend(r["text"] for r in texts.collect()) or train(texts))
-    judge = lambda rows: quality.judge_quality(rows.drop("quality"), rows.select("doc_id", "quality"), max_bytes=40_000).collect()
-    assert {r["doc_id"] for r in judge(docs) if not r["kept"]} == {61}
-    assert len(learned) > 20 and set(learned) <= {r[1] for r in rows[:60]}
+    score = quality.perplexities
+    monkeypatch.setattr(quality, "perplexities", lambda marked: learned.extend((r["doc_id"], r["text"]) for r in marked.where("learn").collect()) or score(marked))
+    judge = lambda rows: quality.judge_quality(rows.drop("quality"), rows.select("doc_id", "quality")).collect()
+    found = judge(docs)
+    assert {r["doc_id"] for r in found if not r["kept"]} == {61}
+    turn = {r["doc_id"]: r["turn"] for r in docs.select("doc_id", F.expr("pmod(xxhash64('train', doc_id), 3)").alias("turn")).collect()}
+    assert turn[64] and sorted(learned) == [r[:2] for r in rows[:61] if turn[r[0]]]  # two in three, however long
     with pytest.raises(ValueError):
         judge(docs.where("doc_id >= 60"))
 
 
+def test_perplexities_match_a_plain_kneser_ney_model(spark, docs, texts):
+    learn = lambda i: i is not None and i % 3 != 0
+    marked = docs.select("doc_id", F.lit("en").alias("lang"), "text", F.coalesce(F.col("doc_id") % 3 != 0, F.lit(False)).alias("learn"))
+    rows = {r["doc_id"]: r for r in quality.perplexities(marked, bytes_per_part=9000).collect()}
+    split = lambda t: re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in t or "")) + [""]
+    pairs = lambda t: list(zip(["", *split(t)], split(t)))
+    two = Counter(p for i, t, *_ in texts if learn(i) for p in pairs(t))
+    contexts = Counter(w for _, w in two)
+    after = Counter()
+    for (a, _), n in two.items():
+        after[a] += n
+    off, low = (quality.modified_discounts(Counter(c.values())) for c in (two, contexts))
+    lost = lambda n, d: d[min(n, 3) - 1]
+    unknown = sum(lost(k, low) for k in contexts.values()) / len(two) / (len(contexts) + 1)
+    alone = {w: (k - lost(k, low)) / len(two) + unknown for w, k in contexts.items()}
+
+    def chance(a, w):
+        if (a, w) in two:
+            return (two[a, w] - lost(two[a, w], off)) / after[a]
+        if a not in after:
+            return alone.get(w, unknown)
+        seen = [x for b, x in two if b == a]
+        return sum(lost(two[a, x], off) for x in seen) / after[a] / (1 - sum(alone[x] for x in seen)) * alone.get(w, unknown)
+
+    for a in ("", WORDS[0], "never"):
+        assert sum(chance(a, w) for w in contexts) + chance(a, None) == pytest.approx(1)
+    assert len(rows) == len(texts)
+    for i, t, *_ in texts:
+        assert (rows[i]["n_tokens"], rows[i]["learned"], rows[i]["lang"]) == (len(split(t)), learn(i), "en")
+        assert math.log10(rows[i]["perplexity"]) == pytest.approx(-sum(math.log10(chance(*p)) for p in pairs(t)) / len(split(t)), rel=1e-4)
+
+
 def test_sentences_add_up_as_in_training(spark):
     model = toxicity.SentenceModel(toxicity.Words(pa.array(["zorg"]), toxicity.ALNUM).hashes(), np.full(1, 4.0), -5.0)
     counts = [0, 1, 2, 20]
