@@ -15,7 +15,7 @@ Neither the counts nor the texts fit one machine, so both meet in tables partiti
    with it.
 4. The parts of each document's score are added up, block by block.
 
-Arrays travel as binary columns, about ten bytes a token in all.
+Arrays travel as compressed binary columns, in which common words are two-byte codes.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..config import run_folder
-from .text import mix, pair_hash, release_memory, slices, token_pairs
+from .text import BORDER, mix, pair_hash, release_memory, slices, token_pairs
 
 # Counts up to this are discounted after Good and Turing; larger ones give up a tenth of one count,
 # so that every context leaves something for tokens not seen after it.
@@ -37,6 +37,8 @@ BLOCK_TOKENS, BLOCK_DOCS, SLICE_DOCS = 1_000_000, 50_000, 10_000
 # Kinds of tokens by how often their pair was seen, up to beyond CUTOFF, and by whether the word is known.
 GROUPS = (CUTOFF + 2) * 2
 CONTEXT_BITS = np.uint64((1 << 48) - 1)
+# Words that travel as a code of two bytes; code 0 stands for all others.
+CODES = (1 << 16) - 1
 
 
 def katz_discounts(number: dict[int, int]) -> np.ndarray:
@@ -87,17 +89,40 @@ PART = pa.schema([("kind", pa.string()), ("part", pa.int64()), ("block", pa.int6
 PART_DDL = "kind string, part long, block long, docs array<struct<id: long, lang: string>>, " + ", ".join(f"{c} binary" for c in "abcdef")
 
 
+def pack(values: np.ndarray) -> bytes:
+    """An array, compressed more closely than Spark does it: the first bytes of all values stand together, and so on."""
+    planes = np.ascontiguousarray(values.reshape(-1, 1).view(np.uint8).T)
+    return planes.size.to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def read(data: bytes, kind: type) -> np.ndarray:
+    """The array of type ``kind`` that ``pack`` was given."""
+    planes = np.frombuffer(pa.decompress(memoryview(data)[8:], int.from_bytes(data[:8], "little"), codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).reshape(-1).view(kind)
+
+
 def row(kind: str, part: int, block: int, *arrays: np.ndarray, docs=None) -> dict:
-    return {"kind": kind, "part": part, "block": block, "docs": docs} | {c: a.tobytes() for c, a in zip("abcdef", arrays)}
+    return {"kind": kind, "part": part, "block": block, "docs": docs} | {c: pack(a) for c, a in zip("abcdef", arrays)}
+
+
+def common_words(counts: DataFrame) -> np.ndarray:
+    """The words of ``counts`` (word, n) that have a code, those with the shortest codes first."""
+    found = counts.where("word is not null").orderBy(F.desc("n")).limit(CODES - 1).collect()
+    return np.array([int(BORDER), *(r["word"] % (1 << 64) for r in found)], np.uint64)
 
 
-def _packed(counts: np.ndarray) -> np.ndarray:
-    """Small counts, compressed more closely than Spark does it."""
-    return np.frombuffer(pa.compress(counts.tobytes(), codec="zstd", asbytes=True), np.uint8)
+def encode(words: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The code of each word, 0 for those that are not common."""
+    order = np.argsort(common)
+    at = order[np.minimum(np.searchsorted(common, words, sorter=order), len(common) - 1)]
+    return np.where(common[at] == words, at + 1, 0).astype(np.uint16)
 
 
-def _unpacked(data: bytes, size: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, size * 4, codec="zstd", asbytes=True), np.uint32)
+def decode(code: np.ndarray, others: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Words by their codes; ``others`` are those with code 0, in order."""
+    words = common[code.astype(np.int64) - 1]
+    words[code == 0] = others
+    return words
 
 
 def cut(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
@@ -115,7 +140,7 @@ def tidy(work):
     return run
 
 
-def send_pairs(parts: int, frequent: np.ndarray):
+def send_pairs(parts: int, frequent: np.ndarray, common: np.ndarray):
     """Step 2, first half: every pair of a block once, to its partition."""
     def work(batches):
         task = TaskContext.get().partitionId()
@@ -123,6 +148,7 @@ def send_pairs(parts: int, frequent: np.ndarray):
             block = task << 32 | number
             yield pa.RecordBatch.from_pylist([row("docs", block % parts, block, learn, counts.astype(np.uint32), docs=docs.to_pylist())], PART)
             words, code = np.unique(token, return_inverse=True)
+            short = encode(words, common)
             # Each text ends with the mark that the next one starts after.
             before = np.concatenate(([np.searchsorted(words, context[0])], code[:-1]))
             part = (mix(words) % np.uint64(parts)).astype(np.int64)[code]
@@ -138,42 +164,50 @@ def send_pairs(parts: int, frequent: np.ndarray):
             for p, own in cut(part[pair]):
                 word = code[pair[own]]
                 start = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
-                near = context[pair[own]] & CONTEXT_BITS
+                first_of, near = word[start], before[pair[own]]
+                others = np.concatenate((words[first_of[short[first_of] == 0]], words[near[short[near] == 0]] & CONTEXT_BITS))
                 end = first[own.stop] if own.stop < len(first) else len(order)
                 yield pa.RecordBatch.from_pylist([row(
-                    "pairs", p, block, words[word[start]], np.diff(np.append(start, len(word))).astype(np.uint32),
-                    near.astype(np.uint32), (near >> np.uint64(32)).astype(np.uint16),
-                    _packed(np.stack((times[own], trained[own])).astype(np.uint32)), doc[first[own.start]:end])], PART)
+                    "pairs", p, block, short[first_of], np.diff(np.append(start, len(word))).astype(np.uint32), short[near], others,
+                    np.concatenate((times[own], trained[own])).astype(np.uint32), doc[first[own.start]:end])], PART)
 
     return work
 
 
-def unpack(rows: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def unpack(rows: list[dict], common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Word and context of each pair of each row, and how often it occurs there, in all texts and in those of training."""
-    read = lambda c, kind: np.concatenate([np.frombuffer(r[c], kind) for r in rows])
-    context = read("c", np.uint32).astype(np.uint64) | read("d", np.uint16).astype(np.uint64) << np.uint64(32)
-    times, trained = np.concatenate([_unpacked(r["e"], len(r["c"]) // 2).reshape(2, -1) for r in rows], axis=1).astype(np.int64)
-    return np.repeat(read("a", np.uint64), read("b", np.uint32)), context, times, trained
+    found = []
+    for r in rows:
+        word, near, others = read(r["a"], np.uint16), read(r["c"], np.uint16), read(r["d"], np.uint64)
+        own = np.count_nonzero(word == 0)
+        found.append((np.repeat(decode(word, others[:own], common), read(r["b"], np.uint32)), decode(near, others[own:], common) & CONTEXT_BITS,
+                      *read(r["e"], np.uint32).reshape(2, -1).astype(np.int64)))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def places(rows: list[dict], times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where the documents of each row begin among all documents here, and the pair and document of each place."""
-    docs = [np.frombuffer(r["f"], np.uint16) for r in rows]
+    docs = [read(r["f"], np.uint16) for r in rows]
     shift = np.cumsum([0, *(int(d.max()) + 1 for d in docs)])
     return shift, np.repeat(np.arange(len(times)), times), np.concatenate([d.astype(np.int64) + s for d, s in zip(docs, shift)])
 
 
-def send_backoffs(parts: int, rows: list[dict], shift: np.ndarray, near: np.ndarray, doc: np.ndarray) -> list[dict]:
+def send_backoffs(parts: int, rows: list[dict], shift: np.ndarray, near: np.ndarray, doc: np.ndarray, common: np.ndarray) -> list[dict]:
     """Tokens that back off, to the partition of their context ``near``, with their block and document."""
     of_block = np.searchsorted(shift, doc, "right") - 1
     target = (mix(near) % np.uint64(parts)).astype(np.int64)
     order = np.argsort(target, kind="stable")
     blocks = np.array([r["block"] for r in rows], np.int64)
-    return [row("backoffs", p, -1, near[own], (doc[own] - shift[of_block[own]]).astype(np.uint16), of_block[own].astype(np.uint32), blocks)
-            for p, own in ((p, order[x]) for p, x in cut(target[order]))]
+    short = encode(near, common & CONTEXT_BITS)
+    out = []
+    for p, own in ((p, order[x]) for p, x in cut(target[order])):
+        used, block = np.unique(of_block[own], return_inverse=True)
+        out.append(row("backoffs", p, -1, short[own], near[own[short[own] == 0]], (doc[own] - shift[of_block[own]]).astype(np.uint16),
+                       block.astype(np.uint32), blocks[used]))
+    return out
 
 
-def _look_up(parts: int, frequent: dict[int, int], total: int, kinds: int, kept: np.ndarray, unknown: float):
+def _look_up(parts: int, frequent: dict[int, int], common: np.ndarray, total: int, kinds: int, kept: np.ndarray, unknown: float):
     """Step 2, second half: scores of the tokens of one partition, and what their contexts need to know."""
     def work(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
@@ -181,7 +215,7 @@ def _look_up(parts: int, frequent: dict[int, int], total: int, kinds: int, kept:
         rows = [r for r in rows if r["kind"] == "pairs"]
         if not rows:
             return pa.Table.from_pylist(out, PART)
-        word, context, times, trained = unpack(rows)
+        word, context, times, trained = unpack(rows, common)
         words, of_word = np.unique(word, return_inverse=True)
         c_word = np.bincount(of_word, trained, len(words)).astype(np.int64)
         for i in np.flatnonzero(np.isin(words, np.array(list(frequent), np.uint64))):
@@ -200,8 +234,7 @@ def _look_up(parts: int, frequent: dict[int, int], total: int, kinds: int, kept:
         group = np.minimum(seen, CUTOFF + 1) * 2 + (c > 0)
         key, at_key = np.unique(doc * GROUPS + group[place], return_inverse=True)
         sums = [np.bincount(at_key, x[place], len(key)).astype(np.float32) for x in (value, base)]  # of a few tokens each
-        number = np.bincount(at_key, minlength=len(key))
-        number = number.astype(np.uint8 if number.max() < 1 << 8 else np.uint32)
+        number = np.bincount(at_key, minlength=len(key)).astype(np.uint32)
         ends = np.searchsorted(key, shift * GROUPS)
         # Documents are sent as steps from one to the next, which are small and so take little room once compressed.
         out += [row("sums", -1, r["block"], np.diff(key[i:j] // GROUPS - s, prepend=0).astype(np.uint16), (key[i:j] % GROUPS).astype(np.uint8), number[i:j],
@@ -220,13 +253,13 @@ def _look_up(parts: int, frequent: dict[int, int], total: int, kinds: int, kept:
         out.append(row("numbers", -1, -1, np.bincount(np.minimum(c_pair, CUTOFF + 2), minlength=CUTOFF + 3).astype(np.int64)))
 
         back = np.flatnonzero(seen[place] == 0)
-        out += send_backoffs(parts, rows, shift, context[place[back]], doc[back])
+        out += send_backoffs(parts, rows, shift, context[place[back]], doc[back], common)
         return pa.Table.from_pylist(out, PART)
 
     return tidy(work)
 
 
-def weigh(freed_by: Callable[[bytes], np.ndarray]):
+def weigh(common: np.ndarray, freed_by: Callable[[bytes], np.ndarray]):
     """Step 3: add the weights of contexts to the documents that back off from them. ``freed_by`` gives what the
     counts of each context of a row gave up. Rows of other kinds are passed on."""
     def work(table: pa.Table) -> pa.Table:
@@ -236,13 +269,14 @@ def weigh(freed_by: Callable[[bytes], np.ndarray]):
         out = [r for r in rows if r["kind"] not in ("contexts", "backoffs")]
         if not known or not events:
             return pa.Table.from_pylist(out, PART)
-        contexts, index = np.unique(np.concatenate([np.frombuffer(r["a"], np.uint64) for r in known]), return_inverse=True)
+        contexts, index = np.unique(np.concatenate([read(r["a"], np.uint64) for r in known]), return_inverse=True)
         freed = np.concatenate([freed_by(r["b"]) for r in known])
-        partners = np.bincount(index, np.concatenate([np.frombuffer(r["c"], np.float32) for r in known]))
+        partners = np.bincount(index, np.concatenate([read(r["c"], np.float32) for r in known]))
         # The weight times the context's count, which step 2 has divided by already.
         weight = np.log10(np.bincount(index, freed)) - np.log10(1 - partners)
-        near, doc = (np.concatenate([np.frombuffer(r[c], kind) for r in events]) for c, kind in (("a", np.uint64), ("b", np.uint16)))
-        block = np.concatenate([np.frombuffer(r["d"], np.int64)[np.frombuffer(r["c"], np.uint32)] for r in events])
+        near = np.concatenate([decode(read(r["a"], np.uint16), read(r["b"], np.uint64), common & CONTEXT_BITS) for r in events])
+        doc = np.concatenate([read(r["c"], np.uint16) for r in events])
+        block = np.concatenate([read(r["e"], np.int64)[read(r["d"], np.uint32)] for r in events])
         at = np.minimum(np.searchsorted(contexts, near), len(contexts) - 1)
         value = np.where(contexts[at] == near, weight[at], 0.0)
         order = np.argsort(block, kind="stable")
@@ -262,12 +296,12 @@ def _add_up(kept: np.ndarray):
         sums, counts = np.zeros((2, len(ids))), np.zeros(len(ids) * GROUPS, np.int64)
         for r in rows:
             if r["kind"] == "weights":
-                own = np.frombuffer(r["a"], float)
+                own = read(r["a"], float)
                 sums[0, :len(own)] += own
             elif r["kind"] == "sums":
-                step, group, *values = (np.frombuffer(r[c], kind) for c, kind in zip("abde", (np.uint16, np.uint8, np.float32, np.float32)))
+                step, group, *values = (read(r[c], kind) for c, kind in zip("abde", (np.uint16, np.uint8, np.float32, np.float32)))
                 doc = np.cumsum(step, dtype=np.int64)
-                counts[doc * GROUPS + group] += np.frombuffer(r["c"], f"u{len(r['c']) // len(doc)}")  # each pair of both occurs once in a row
+                counts[doc * GROUPS + group] += read(r["c"], np.uint32)  # each pair of both occurs once in a row
                 for total, value in zip(sums, values):
                     total += np.bincount(doc, value, len(ids))
         counts = counts.reshape(-1, CUTOFF + 2, 2)
@@ -303,17 +337,18 @@ def score_texts(docs: DataFrame, held_out: Column, tokens_per_part: int = 1_000_
     parts = max(1, -(-total // tokens_per_part))
     # Four for each partition at most.
     frequent = {r["word"] % (1 << 64): r["n"] for r in words.where(F.col("n") * 4 * parts > total).collect()}
+    common = common_words(words)
 
-    (slim.mapInArrow(send_pairs(parts, np.array(list(frequent), np.uint64)), PART_DDL).groupBy("part")
-     .applyInArrow(_look_up(parts, frequent, max(total, 1), kinds, kept, unknown), PART_DDL).write.parquet(f"{root}/parts"))
+    (slim.mapInArrow(send_pairs(parts, np.array(list(frequent), np.uint64), common), PART_DDL).groupBy("part")
+     .applyInArrow(_look_up(parts, frequent, common, max(total, 1), kinds, kept, unknown), PART_DDL).write.parquet(f"{root}/parts"))
     partial = spark.read.parquet(f"{root}/parts")
     numbers = np.zeros(CUTOFF + 3, np.int64)
     for r in partial.where("kind = 'numbers'").select("a").toLocalIterator():
-        numbers += np.frombuffer(r["a"], np.int64)
+        numbers += read(r["a"], np.int64)
     kept_pairs = katz_discounts(dict(enumerate(numbers)))
     off = np.append(np.arange(CUTOFF + 1) * (1 - kept_pairs), LARGE)
-    freed_by = lambda counts: np.frombuffer(counts, np.uint32).reshape(-1, CUTOFF + 2) @ off
-    weights = partial.where("kind in ('contexts', 'backoffs')").groupBy("part").applyInArrow(weigh(freed_by), PART_DDL)
+    freed_by = lambda counts: read(counts, np.uint32).reshape(-1, CUTOFF + 2) @ off
+    weights = partial.where("kind in ('contexts', 'backoffs')").groupBy("part").applyInArrow(weigh(common, freed_by), PART_DDL)
     return (partial.where("kind in ('docs', 'sums')").unionByName(weights).groupBy("block")
             .applyInArrow(_add_up(kept_pairs), "id long, n_tokens long, n_known long, base_score double, score double")
             .select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"))

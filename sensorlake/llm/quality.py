@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from ..config import written
-from .backoff_lm import PART, PART_DDL, blocks, cut, places, row, send_backoffs, send_pairs, tidy, unpack, weigh
+from .backoff_lm import CODES, PART, PART_DDL, blocks, common_words, cut, places, read, row, send_backoffs, send_pairs, tidy, unpack, weigh
 from .text import mix, pair_hash
 
 # How much log10 perplexity varies between texts of any length, beside the variance of single words.
@@ -57,18 +57,21 @@ def taken(count: np.ndarray, discounts: list[float]) -> np.ndarray:
     return np.array([0.0, *discounts])[np.minimum(count, 3)]
 
 
-def _frequent_words(docs: DataFrame, parts: int) -> np.ndarray:
-    """All words that make up more than a quarter of a partition's share of the tokens, and few others."""
+def _frequent_words(docs: DataFrame, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """All words that make up more than a quarter of a partition's share of the tokens, and few others; and the words
+    that are common enough for a code."""
     def count(batches):
         for _, token, *_ in blocks(batches):
             word, n = np.unique(token, return_counts=True)
-            often = n * 8 * parts > len(token)  # true in blocks that hold at least half of a frequent word's tokens
+            # The first is true in blocks that hold at least half of a frequent word's tokens.
+            often = (n * 8 * parts > len(token)) | (n * 2 * CODES > len(token))
             yield pa.RecordBatch.from_arrays([pa.array([*word[often].view(np.int64).tolist(), None], pa.int64()),
                                               pa.array([*n[often].tolist(), len(token)], pa.int64())], ["word", "n"])
 
     found = written(docs.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "quality")
     total = found.where("word is null").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    return np.array([r["word"] for r in found.where(F.col("word").isNotNull() & (F.col("n") * 8 * parts > total)).collect()], np.int64).view(np.uint64)
+    frequent = found.where(F.col("word").isNotNull() & (F.col("n") * 8 * parts > total)).collect()
+    return np.array([r["word"] for r in frequent], np.int64).view(np.uint64), common_words(found)
 
 
 def _trained(word: np.ndarray, context: np.ndarray, trained: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -80,11 +83,11 @@ def _trained(word: np.ndarray, context: np.ndarray, trained: np.ndarray) -> tupl
     return words, of_word, of_pair, at, n, c, np.bincount(of_word[at[c > 0]], minlength=len(words))
 
 
-def _count_counts(frequent: np.ndarray):
+def _count_counts(frequent: np.ndarray, common: np.ndarray):
     """How many pairs have each count, and words each number of contexts, up to 5. Frequent words, which are in
     several partitions, come with their own figures."""
     def work(table: pa.Table) -> pa.Table:
-        words, _, _, _, n, c, k = _trained(*(x for i, x in enumerate(unpack(table.to_pylist())) if i != 2))
+        words, _, _, _, n, c, k = _trained(*(x for i, x in enumerate(unpack(table.to_pylist(), common)) if i != 2))
         often = np.isin(words, frequent)
         rows = [("pairs", r, x, 0) for r, x in enumerate(np.bincount(np.minimum(c, 5), minlength=6).tolist()) if r]
         rows += [("words", r, x, 0) for r, x in enumerate(np.bincount(np.minimum(k[~often], 5), minlength=6).tolist()) if r]
@@ -94,10 +97,10 @@ def _count_counts(frequent: np.ndarray):
     return tidy(work)
 
 
-def smoothing(docs: DataFrame, parts: int, frequent: np.ndarray) -> Smoothing:
+def smoothing(docs: DataFrame, parts: int, frequent: np.ndarray, common: np.ndarray) -> Smoothing:
     """Fit the discounts on the rows of ``docs`` (doc, text, learn) to learn from."""
-    pairs = docs.where("learn").mapInArrow(send_pairs(parts, frequent), PART_DDL).where("kind = 'pairs'").select("part", *"abcde")
-    rows = (pairs.groupBy("part").applyInArrow(_count_counts(frequent), "kind string, key long, n long, k long")
+    pairs = docs.where("learn").mapInArrow(send_pairs(parts, frequent, common), PART_DDL).where("kind = 'pairs'").select("part", *"abcde")
+    rows = (pairs.groupBy("part").applyInArrow(_count_counts(frequent, common), "kind string, key long, n long, k long")
             .groupBy("kind", "key").agg(F.sum("n").alias("n"), F.sum("k").alias("k")).collect())
     of = {kind: {r["key"]: r["n"] for r in rows if r["kind"] == kind} for kind in ("pairs", "words")}
     known = {r["key"] % (1 << 64): (r["n"], r["k"]) for r in rows if r["kind"] == "frequent"}
@@ -108,15 +111,18 @@ def smoothing(docs: DataFrame, parts: int, frequent: np.ndarray) -> Smoothing:
     return Smoothing(modified_discounts(of["pairs"]), low, total, freed / total / (kinds + 1) if total else 1.0, known)
 
 
-def _look_up(parts: int, model: Smoothing):
+def _look_up(parts: int, model: Smoothing, common: np.ndarray):
     """Scores of the tokens of one partition, and what their contexts need to know."""
+    # Tokens that back off are far fewer, so they meet in fewer partitions, each of which adds a weight to most documents.
+    fewer = parts // 4 + 1
+
     def work(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         out = [r for r in rows if r["kind"] == "docs"]
         rows = [r for r in rows if r["kind"] == "pairs"]
         if not rows:
             return pa.Table.from_pylist(out, PART)
-        word, context, times, trained = unpack(rows)
+        word, context, times, trained = unpack(rows, common)
         words, of_word, of_pair, at, n, c, k = _trained(word, context, trained)
         for i in np.flatnonzero(np.isin(words, np.array(list(model.frequent), np.uint64))):
             n[i], k[i] = model.frequent[int(words[i])]
@@ -133,11 +139,11 @@ def _look_up(parts: int, model: Smoothing):
         pairs = at[c > 0]
         contexts, index = np.unique(context[pairs], return_inverse=True)
         freed, partners = (np.bincount(index, x, len(contexts)).astype(np.float32) for x in (taken(c[c > 0], model.pairs), alone[of_word[pairs]]))
-        target = (mix(contexts) % np.uint64(parts)).astype(np.int64)
+        target = (mix(contexts) % np.uint64(fewer)).astype(np.int64)
         order = np.argsort(target, kind="stable")
         out += [row("contexts", p, -1, contexts[own], freed[own], partners[own]) for p, own in ((p, order[s]) for p, s in cut(target[order]))]
         back = np.flatnonzero(seen[place] == 0)
-        out += send_backoffs(parts, rows, shift, context[place[back]], doc[back])
+        out += send_backoffs(fewer, rows, shift, context[place[back]], doc[back], common)
         return pa.Table.from_pylist(out, PART)
 
     return tidy(work)
@@ -147,15 +153,15 @@ def _add_up(table: pa.Table) -> pa.Table:
     """Perplexities of the documents of one block."""
     rows = table.to_pylist()
     head = next(r for r in rows if r["kind"] == "docs")
-    total, counts = np.zeros(len(head["docs"])), np.frombuffer(head["b"], np.uint32)
+    total, counts = np.zeros(len(head["docs"])), read(head["b"], np.uint32)
     for r in rows:
         if r["kind"] == "weights":
-            own = np.frombuffer(r["a"], float)
+            own = read(r["a"], float)
             total[:len(own)] += own
         elif r["kind"] == "sums":
-            total[np.cumsum(np.frombuffer(r["a"], np.uint16), dtype=np.int64)] += np.frombuffer(r["b"], np.float32)
+            total[np.cumsum(read(r["a"], np.uint16), dtype=np.int64)] += read(r["b"], np.float32)
     return pa.table([pa.array([d["id"] for d in head["docs"]], pa.int64()), pa.array([d["lang"] for d in head["docs"]], pa.string()),
-                     pa.array(counts.astype(np.int64)), pa.array(10 ** (-total / counts)), pa.array(np.frombuffer(head["a"], bool))],
+                     pa.array(counts.astype(np.int64)), pa.array(10 ** (-total / counts)), pa.array(read(head["a"], bool))],
                     ["doc_id", "lang", "n_tokens", "perplexity", "learned"])
 
 
@@ -167,11 +173,11 @@ def perplexities(docs: DataFrame, bytes_per_part: int = 6 << 20) -> DataFrame:
                        F.col("text").cast("string").alias("text"), "learn")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // bytes_per_part + 1
-    frequent = _frequent_words(slim, parts)
-    model = smoothing(slim, parts, frequent)
-    return (slim.mapInArrow(send_pairs(parts, frequent), PART_DDL)
-            .groupBy("part").applyInArrow(_look_up(parts, model), PART_DDL)
-            .groupBy("part").applyInArrow(weigh(lambda freed: np.frombuffer(freed, np.float32)), PART_DDL)
+    frequent, common = _frequent_words(slim, parts)
+    model = smoothing(slim, parts, frequent, common)
+    return (slim.mapInArrow(send_pairs(parts, frequent, common), PART_DDL)
+            .groupBy("part").applyInArrow(_look_up(parts, model, common), PART_DDL)
+            .groupBy("part").applyInArrow(weigh(common, lambda freed: read(freed, np.float32)), PART_DDL)
             .groupBy("block").applyInArrow(_add_up, "doc_id long, lang string, n_tokens long, perplexity double, learned boolean"))
 
 

@@ -335,6 +335,25 @@ def test_short_items_and_texts_without_spaces_are_found(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(10, 1), (10, 4), (11, 5), (12, 2), (12, 3)}
 
 
+def test_word_pairs_travel_in_few_bytes(spark):
+    words = np.array([a + b + c for a in WORDS for b in WORDS for c in ("", "t", "s")])
+    texts = [" ".join(words[np.minimum(RNG.zipf(1.3, 300), len(words)) - 1]) for _ in range(200)]
+    docs = spark.createDataFrame([(i, t, "en", 1) for i, t in enumerate(texts)], "doc_id long, text string, lang string, learn int")
+    slim = docs.select(F.struct("doc_id", "lang").alias("doc"), "text", F.col("learn").cast("boolean").alias("learn")).coalesce(1)
+    common = np.unique(backoff_lm.token_pairs(pa.array(texts))[1])
+    sent = slim.mapInArrow(backoff_lm.send_pairs(1, common[:0], common), backoff_lm.PART_DDL).where("kind = 'pairs'")
+    size = sent.select(F.sum(sum(F.octet_length(c) for c in "abcdef"))).first()[0]
+    assert size < 5 * 301 * len(texts)
+
+
+def test_arrays_and_words_survive_packing():
+    common, words = np.arange(9, 1, -1, dtype=np.uint64), RNG.integers(0, 20, 500).astype(np.uint64)
+    code = backoff_lm.encode(words, common)
+    assert 0 < np.count_nonzero(code) < 500 and (backoff_lm.decode(code, words[code == 0], common) == words).all()
+    for values in (words, code, words.astype(np.float32) / 3, words > 4, words[:0]):
+        assert np.array_equal(backoff_lm.read(backoff_lm.pack(values), values.dtype), values)
+
+
 def test_backoff_scores_do_not_depend_on_batches(spark, docs, monkeypatch):
     monkeypatch.setattr(backoff_lm, "SLICE_DOCS", 7)
     scores = lambda: {r["doc_id"]: tuple(r)[1:] for r in backoff_lm.score_texts(docs, F.col("doc_id") % 7 == 2, tokens_per_part=2000).collect()}
