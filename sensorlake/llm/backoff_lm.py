@@ -140,8 +140,16 @@ def tidy(work):
     return run
 
 
-def send_pairs(parts: int, frequent: np.ndarray, common: np.ndarray):
-    """Step 2, first half: every pair of a block once, to its partition."""
+def pair_row(part: int, block: int, words: np.ndarray, number: np.ndarray, near: np.ndarray, others: np.ndarray, times: np.ndarray,
+             trained: np.ndarray, docs: np.ndarray) -> dict:
+    """Pairs by word: codes of words, the number of pairs of each, codes of contexts, the words and contexts without a code, how often
+    each pair occurs in ``docs`` and in training, and the document of each place."""
+    return row("pairs", part, block, words, number.astype(np.uint32), near, others, np.concatenate((times, trained)).astype(np.uint32), docs)
+
+
+def send_pairs(parts: int, frequent: np.ndarray, common: np.ndarray, count: bool = True, place: bool = True):
+    """Step 2, first half: every pair of a block once, to its partition. Without ``count`` none counts as training, without
+    ``place`` the places are left out."""
     def work(batches):
         task = TaskContext.get().partitionId()
         for number, (context, token, counts, docs, learn) in enumerate(blocks(batches)):
@@ -159,7 +167,7 @@ def send_pairs(parts: int, frequent: np.ndarray, common: np.ndarray):
             doc = np.repeat(np.arange(len(counts), dtype=np.uint16), counts)[order]
             first = np.flatnonzero(np.concatenate(([True], np.diff(key[order]) != 0)))
             times = np.diff(np.append(first, len(order)))
-            trained = np.add.reduceat(learn[doc].astype(np.int64), first)
+            trained = np.add.reduceat(learn[doc].astype(np.int64), first) if count else np.zeros_like(times)
             pair = order[first]
             for p, own in cut(part[pair]):
                 word = code[pair[own]]
@@ -167,9 +175,9 @@ def send_pairs(parts: int, frequent: np.ndarray, common: np.ndarray):
                 first_of, near = word[start], before[pair[own]]
                 others = np.concatenate((words[first_of[short[first_of] == 0]], words[near[short[near] == 0]] & CONTEXT_BITS))
                 end = first[own.stop] if own.stop < len(first) else len(order)
-                yield pa.RecordBatch.from_pylist([row(
-                    "pairs", p, block, short[first_of], np.diff(np.append(start, len(word))).astype(np.uint32), short[near], others,
-                    np.concatenate((times[own], trained[own])).astype(np.uint32), doc[first[own.start]:end])], PART)
+                yield pa.RecordBatch.from_pylist([pair_row(
+                    p, block, short[first_of], np.diff(np.append(start, len(word))), short[near], others,
+                    times[own] * place, trained[own], doc[first[own.start]:end if place else first[own.start]])], PART)
 
     return work
 
@@ -188,7 +196,7 @@ def unpack(rows: list[dict], common: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def places(rows: list[dict], times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where the documents of each row begin among all documents here, and the pair and document of each place."""
     docs = [read(r["f"], np.uint16) for r in rows]
-    shift = np.cumsum([0, *(int(d.max()) + 1 for d in docs)])
+    shift = np.cumsum([0, *(int(d.max(initial=0)) + 1 for d in docs)])
     return shift, np.repeat(np.arange(len(times)), times), np.concatenate([d.astype(np.int64) + s for d, s in zip(docs, shift)])
 
 

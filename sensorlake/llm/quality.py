@@ -3,7 +3,8 @@
 A bigram model with modified Kneser-Ney smoothing is trained on texts known to be good: a word seen
 after its context has the share that its discounted count leaves it, any other backs off to the share
 of contexts in which it was seen at all. Counts are kept in partitions by word, where the word pairs of
-all documents meet them, so neither the model nor the texts need to fit one machine. Documents less
+all documents meet them, so neither the model nor the texts need to fit one machine. The documents come
+in a few rounds, so that only the pairs of one round are on disk at a time. Documents less
 predictable than nearly all trusted text of their language are rejected.
 """
 
@@ -15,14 +16,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from ..config import written
-from .backoff_lm import CODES, PART, PART_DDL, blocks, common_words, cut, places, read, row, send_backoffs, send_pairs, tidy, unpack, weigh
+from ..config import brief_shuffles, run_folder, written
+from .backoff_lm import (
+    CODES, CONTEXT_BITS, PART, PART_DDL, blocks, common_words, cut, encode, pair_row, places, read, row, send_backoffs, send_pairs, tidy, unpack, weigh,
+)
 from .text import mix, pair_hash
 
 # How much log10 perplexity varies between texts of any length, beside the variance of single words.
 UNIT_VARIANCE = 0.01
 # How far good texts lie above the median of their language, in units, where too few are known to tell.
 USUAL_SPREAD = 3.3
+# Large tables are scored in so many rounds. Each reads the counts anew, which are small against the word pairs of all documents.
+ROUNDS = 4
 
 
 def modified_discounts(number: dict[int, int]) -> list[float]:
@@ -83,24 +88,43 @@ def _trained(word: np.ndarray, context: np.ndarray, trained: np.ndarray) -> tupl
     return words, of_word, of_pair, at, n, c, np.bincount(of_word[at[c > 0]], minlength=len(words))
 
 
+def _merge(common: np.ndarray):
+    """The training counts of one partition as a single row, each pair once."""
+    def work(table: pa.Table) -> pa.Table:
+        word, context, _, trained = unpack(table.to_pylist(), common)
+        order = np.lexsort((context, word))
+        word, context = word[order], context[order]
+        new = np.concatenate(([True], word[1:] != word[:-1]))
+        first = np.flatnonzero(new | np.concatenate(([True], context[1:] != context[:-1])))
+        start, near = np.flatnonzero(new[first]), context[first]
+        words = word[first][start]
+        short, short_near = encode(words, common), encode(near, common & CONTEXT_BITS)
+        counts = np.add.reduceat(trained[order], first)
+        return pa.Table.from_pylist([pair_row(
+            table["part"][0].as_py(), -1, short, np.diff(np.append(start, len(first))), short_near,
+            np.concatenate((words[short == 0], near[short_near == 0])), np.zeros_like(counts), counts, np.zeros(0, np.uint16))], PART)
+
+    return tidy(work)
+
+
 def _count_counts(frequent: np.ndarray, common: np.ndarray):
     """How many pairs have each count, and words each number of contexts, up to 5. Frequent words, which are in
     several partitions, come with their own figures."""
-    def work(table: pa.Table) -> pa.Table:
-        words, _, _, _, n, c, k = _trained(*(x for i, x in enumerate(unpack(table.to_pylist(), common)) if i != 2))
-        often = np.isin(words, frequent)
-        rows = [("pairs", r, x, 0) for r, x in enumerate(np.bincount(np.minimum(c, 5), minlength=6).tolist()) if r]
-        rows += [("words", r, x, 0) for r, x in enumerate(np.bincount(np.minimum(k[~often], 5), minlength=6).tolist()) if r]
-        rows += zip(["frequent"] * int(often.sum()), words[often].view(np.int64).tolist(), n[often].tolist(), k[often].tolist())
-        return pa.table([pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.string(), *[pa.int64()] * 3))], ["kind", "key", "n", "k"])
+    def work(batches):
+        for r in (r for batch in batches for r in batch.to_pylist()):
+            words, _, _, _, n, c, k = _trained(*(x for i, x in enumerate(unpack([r], common)) if i != 2))
+            often = np.isin(words, frequent)
+            rows = [("pairs", r, x, 0) for r, x in enumerate(np.bincount(np.minimum(c, 5), minlength=6).tolist()) if r]
+            rows += [("words", r, x, 0) for r, x in enumerate(np.bincount(np.minimum(k[~often], 5), minlength=6).tolist()) if r]
+            rows += zip(["frequent"] * int(often.sum()), words[often].view(np.int64).tolist(), n[often].tolist(), k[often].tolist())
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.string(), *[pa.int64()] * 3))], ["kind", "key", "n", "k"])
 
-    return tidy(work)
+    return work
 
 
-def smoothing(docs: DataFrame, parts: int, frequent: np.ndarray, common: np.ndarray) -> Smoothing:
-    """Fit the discounts on the rows of ``docs`` (doc, text, learn) to learn from."""
-    pairs = docs.where("learn").mapInArrow(send_pairs(parts, frequent, common), PART_DDL).where("kind = 'pairs'").select("part", *"abcde")
-    rows = (pairs.groupBy("part").applyInArrow(_count_counts(frequent, common), "kind string, key long, n long, k long")
+def smoothing(counts: DataFrame, frequent: np.ndarray, common: np.ndarray) -> Smoothing:
+    """Fit the discounts on the training counts of all partitions."""
+    rows = (counts.mapInArrow(_count_counts(frequent, common), "kind string, key long, n long, k long")
             .groupBy("kind", "key").agg(F.sum("n").alias("n"), F.sum("k").alias("k")).collect())
     of = {kind: {r["key"]: r["n"] for r in rows if r["kind"] == kind} for kind in ("pairs", "words")}
     known = {r["key"] % (1 << 64): (r["n"], r["k"]) for r in rows if r["kind"] == "frequent"}
@@ -111,21 +135,47 @@ def smoothing(docs: DataFrame, parts: int, frequent: np.ndarray, common: np.ndar
     return Smoothing(modified_discounts(of["pairs"]), low, total, freed / total / (kinds + 1) if total else 1.0, known)
 
 
-def _look_up(parts: int, model: Smoothing, common: np.ndarray):
-    """Scores of the tokens of one partition, and what their contexts need to know."""
-    # Tokens that back off are far fewer, so they meet in fewer partitions, each of which adds a weight to most documents.
-    fewer = parts // 4 + 1
+def _known(rows: list[dict], model: Smoothing, common: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Context and frequency of each pair of each row, then as ``_trained``, with frequent words by all their partitions."""
+    word, context, times, trained = unpack(rows, common)
+    words, of_word, of_pair, at, n, c, k = _trained(word, context, trained)
+    for i in np.flatnonzero(np.isin(words, np.array(list(model.frequent), np.uint64))):
+        n[i], k[i] = model.frequent[int(words[i])]
+    return context, times, of_word, of_pair, at, n, c, k
 
+
+def _send_contexts(parts: int, model: Smoothing, common: np.ndarray):
+    """What the counts of each context gave up, and the chance of its partners on their own, to the context's partition."""
+    def work(batches):
+        for r in (r for batch in batches for r in batch.to_pylist()):
+            context, _, of_word, _, at, _, c, k = _known([r], model, common)
+            contexts, index = np.unique(context[at], return_inverse=True)
+            freed, partners = (np.bincount(index, x).astype(np.float32) for x in (taken(c, model.pairs), model.alone(k)[of_word[at]]))
+            target = (mix(contexts) % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(target, kind="stable")
+            for p, own in ((p, order[s]) for p, s in cut(target[order])):
+                yield pa.RecordBatch.from_pylist([row("contexts", p, -1, contexts[own], freed[own], partners[own])], PART)
+
+    return work
+
+
+def _merge_contexts(table: pa.Table) -> pa.Table:
+    """The contexts of one partition as a single row, each once."""
+    rows = table.to_pylist()
+    contexts, index = np.unique(np.concatenate([read(r["a"], np.uint64) for r in rows]), return_inverse=True)
+    sums = (np.bincount(index, np.concatenate([read(r[x], np.float32) for r in rows])).astype(np.float32) for x in "bc")
+    return pa.Table.from_pylist([row("contexts", rows[0]["part"], -1, contexts, *sums)], PART)
+
+
+def _look_up(parts: int, fewer: int, model: Smoothing, common: np.ndarray):
+    """Scores of the tokens of one partition. Those that back off go on to one of ``fewer`` partitions by context."""
     def work(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         out = [r for r in rows if r["kind"] == "docs"]
         rows = [r for r in rows if r["kind"] == "pairs"]
-        if not rows:
+        if all(r["block"] < 0 for r in rows):  # counts that no document asks for
             return pa.Table.from_pylist(out, PART)
-        word, context, times, trained = unpack(rows, common)
-        words, of_word, of_pair, at, n, c, k = _trained(word, context, trained)
-        for i in np.flatnonzero(np.isin(words, np.array(list(model.frequent), np.uint64))):
-            n[i], k[i] = model.frequent[int(words[i])]
+        context, times, of_word, of_pair, _, n, c, k = _known(rows, model, common)
         alone, seen = model.alone(k), c[of_pair]
         # A text's words are also its contexts, so each is divided by its own count instead of that of the word before.
         value = np.log10(np.where(seen > 0, seen - taken(seen, model.pairs), alone[of_word])) - np.log10(np.maximum(n, 1))[of_word]
@@ -134,14 +184,7 @@ def _look_up(parts: int, model: Smoothing, common: np.ndarray):
         touched = np.unique(doc)
         ends = np.searchsorted(touched, shift)
         out += [row("sums", r["block"] % parts, r["block"], np.diff(touched[i:j] - s, prepend=0).astype(np.uint16), sums[touched[i:j]].astype(np.float32))
-                for r, s, i, j in zip(rows, shift, ends, ends[1:])]
-
-        pairs = at[c > 0]
-        contexts, index = np.unique(context[pairs], return_inverse=True)
-        freed, partners = (np.bincount(index, x, len(contexts)).astype(np.float32) for x in (taken(c[c > 0], model.pairs), alone[of_word[pairs]]))
-        target = (mix(contexts) % np.uint64(fewer)).astype(np.int64)
-        order = np.argsort(target, kind="stable")
-        out += [row("contexts", p, -1, contexts[own], freed[own], partners[own]) for p, own in ((p, order[s]) for p, s in cut(target[order]))]
+                for r, s, i, j in zip(rows, shift, ends, ends[1:]) if i < j]
         back = np.flatnonzero(seen[place] == 0)
         out += send_backoffs(fewer, rows, shift, context[place[back]], doc[back], common)
         return pa.Table.from_pylist(out, PART)
@@ -169,16 +212,31 @@ def perplexities(docs: DataFrame, bytes_per_part: int = 6 << 20) -> DataFrame:
     """doc_id, lang, n_tokens (words and the end), perplexity and ``learned`` of every row of ``docs`` (doc_id, lang, text,
     learn) under a model of all texts with ``learn``; empty texts are an end alone. Each task holds about
     ``bytes_per_part`` of text at some 25 times its size."""
+    spark = docs.sparkSession
     slim = docs.select(F.struct(F.col("doc_id").cast("long").alias("id"), F.col("lang").cast("string").alias("lang")).alias("doc"),
                        F.col("text").cast("string").alias("text"), "learn")
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = size // bytes_per_part + 1
-    frequent, common = _frequent_words(slim, parts)
-    model = smoothing(slim, parts, frequent, common)
-    return (slim.mapInArrow(send_pairs(parts, frequent, common), PART_DDL)
-            .groupBy("part").applyInArrow(_look_up(parts, model, common), PART_DDL)
-            .groupBy("part").applyInArrow(weigh(common, lambda freed: read(freed, np.float32)), PART_DDL)
-            .groupBy("block").applyInArrow(_add_up, "doc_id long, lang string, n_tokens long, perplexity double, learned boolean"))
+    length = F.octet_length("text")
+    size, learned = (x or 0 for x in slim.agg(F.sum(length), F.sum(F.when(F.col("learn"), length))).first())
+    rounds = min(ROUNDS, size // (4 * bytes_per_part) + 1)
+    parts = (learned + size // rounds) // bytes_per_part + 1
+    # Tokens that back off are far fewer, so they meet in fewer partitions, each of which adds a weight to most documents.
+    fewer = parts // 4 + 1
+    root = run_folder(spark, "perplexities")
+    with brief_shuffles(spark):
+        frequent, common = _frequent_words(slim, parts)
+        pairs = slim.where("learn").mapInArrow(send_pairs(parts, frequent, common, place=False), PART_DDL).where("kind = 'pairs'")
+        counts = written(pairs.groupBy("part").applyInArrow(_merge(common), PART_DDL), "quality")
+        model = smoothing(counts, frequent, common)
+        contexts = written(counts.mapInArrow(_send_contexts(fewer, model, common), PART_DDL)
+                           .groupBy("part").applyInArrow(tidy(_merge_contexts), PART_DDL), "quality")
+        turn = F.pmod(F.xxhash64("doc", "text"), F.lit(rounds))
+        for number in range(rounds):
+            (slim.where(turn == number).mapInArrow(send_pairs(parts, frequent, common, count=False), PART_DDL).unionByName(counts)
+             .groupBy("part").applyInArrow(_look_up(parts, fewer, model, common), PART_DDL).unionByName(contexts)
+             .groupBy("part").applyInArrow(weigh(common, lambda freed: read(freed, np.float32)), PART_DDL)
+             .groupBy("block").applyInArrow(_add_up, "doc_id long, lang string, n_tokens long, perplexity double, learned boolean")
+             .write.parquet(f"{root}/{number}"))
+    return spark.read.parquet(*(f"{root}/{number}" for number in range(rounds)))
 
 
 def _limits(texts: DataFrame, quantile: float, margin: float, prior: int) -> DataFrame:
@@ -227,7 +285,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, m
         raise ValueError("too few trusted texts to train on: some language needs two at least")
     # Only ids are copied to all tasks, some bytes for each text, so that the texts themselves need not be moved.
     marked = docs.select("doc_id", "lang", "text").join(F.broadcast(chosen.withColumn("learn", F.lit(True))), "doc_id", "left")
-    scores = written(perplexities(marked.withColumn("learn", F.coalesce("learn", F.lit(False)))), "quality")
+    scores = perplexities(marked.withColumn("learn", F.coalesce("learn", F.lit(False))))
     limits = _limits(scores.where("not learned").join(trusted, "doc_id", "left_semi"), quantile, margin, prior)
     unit = F.sqrt(1 / F.col("n_tokens") + UNIT_VARIANCE + F.col("blur"))
     limit = F.pow(F.lit(10.0), F.col("centre") + F.col("farthest") * unit)

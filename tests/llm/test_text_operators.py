@@ -3,6 +3,7 @@
 import math
 import os
 import textwrap
+import time
 import re
 from collections import Counter
 from itertools import combinations
@@ -317,6 +318,22 @@ def test_perplexities_match_a_plain_kneser_ney_model(spark, docs, texts):
         assert math.log10(rows[i]["perplexity"]) == pytest.approx(-sum(math.log10(chance(*p)) for p in pairs(t)) / len(split(t)), rel=1e-4)
 
 
+def test_word_pairs_leave_the_disk_round_by_round(spark, docs, monkeypatch):
+    marked = docs.select("doc_id", F.lit("en").alias("lang"), "text", F.coalesce(F.col("doc_id") % 3 != 0, F.lit(False)).alias("learn"))
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: set(re.findall(r"shuffle_\d+_\d+_\d+\.data", disk.getAllFiles().mkString(" ")))
+    before = shuffled()
+    score = lambda: {r["doc_id"]: math.log(r["perplexity"]) for r in quality.perplexities(marked, bytes_per_part=2000).collect()}
+    found = score()
+    for _ in range(50):  # files are removed in the background
+        if not shuffled() - before:
+            break
+        time.sleep(0.2)
+    assert not shuffled() - before
+    monkeypatch.setattr(quality, "ROUNDS", 1)
+    assert found == pytest.approx(score(), rel=1e-5)
+
+
 def test_sentences_add_up_as_in_training(spark):
     model = toxicity.SentenceModel(toxicity.Words(pa.array(["zorg"]), toxicity.ALNUM).hashes(), np.full(1, 4.0), -5.0)
     counts = [0, 1, 2, 20]
